@@ -58,8 +58,8 @@ def dedup_exact(df: DataFrame, ignore: Sequence[str] = CONTACT_IGNORE, order_by:
 
     Nulls equal nulls and NaN equals NaN, as in any Spark grouping.
     """
-    require_columns(df, [order_by, *ignore])
-    content = [F.col(c) for c in df.columns if c not in ignore]
+    require_columns(df, [order_by])
+    content = [F.col(c) for c in df.columns if c not in ignore and c != order_by]
     if not content:
         raise ValueError("every column is ignored; nothing to compare")
     return _keep_first(df, content, order_by)
@@ -94,8 +94,8 @@ def mark_duplicates(df: DataFrame, key: str = "id", ignore: Sequence[str] = CONT
     which adaptive execution splits when one group is hot); the copies are then
     restored with ``explode``.
     """
-    require_columns(df, [key, match_col, *ignore])
-    content = [c for c in df.columns if c not in ignore]
+    require_columns(df, [key, match_col])
+    content = [c for c in df.columns if c not in ignore and c != key]
     distinct_rows = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.min(F.struct(*[F.col(c) for c in df.columns if c != key])).alias("_row"),

@@ -315,43 +315,38 @@ def integrity_score(spark, base_dir):
 
 
 def quality_scorecard(spark, base_dir):
-    """Issues and scores of each scenario before and after its cleanup job."""
+    """Issues and scores of each scenario before and after its cleanup job.
+
+    Each number is a single-row aggregate; the three result rows are assembled
+    from those numbers.
+    """
     people, contacts, accounts, purchases = _read(spark, base_dir, "people", "contacts", "accounts", "purchases")
     clean_people = completeness_cleanup(spark, base_dir)
     clean_contacts = consistency_cleanup(spark, base_dir)
     _, _, clean_accounts, clean_purchases = _integrity_outputs(spark, base_dir)
-    before = quality.remaining_issues(people, contacts, accounts, purchases)
-    after = quality.remaining_issues(clean_people, clean_contacts, clean_accounts, clean_purchases)
-
-    def issues(df, scenario):
-        return df.filter(F.col("scenario") == scenario).select("issues_remaining").scalar()
-
+    before = {r.scenario: r.issues_remaining
+              for r in quality.remaining_issues(people, contacts, accounts, purchases).collect()}
+    after = {r.scenario: r.issues_remaining
+             for r in quality.remaining_issues(clean_people, clean_contacts, clean_accounts,
+                                               clean_purchases).collect()}
     scores = {
         "completeness": (
-            quality.completeness_score(people, people).select("total_score").limit(1).scalar(),
-            quality.completeness_score(people, clean_people).select("total_score").limit(1).scalar(),
+            quality.completeness_score(people, people).first().total_score,
+            quality.completeness_score(people, clean_people).first().total_score,
         ),
         "consistency": (
-            quality.consistency_score(contacts, contacts).select("total_score").scalar(),
-            quality.consistency_score(contacts, clean_contacts).select("total_score").scalar(),
+            quality.consistency_score(contacts, contacts).first().total_score,
+            quality.consistency_score(contacts, clean_contacts).first().total_score,
         ),
         "integrity": (
-            quality.integrity_score(accounts, purchases, accounts, purchases).select("total_score").scalar(),
-            quality.integrity_score(accounts, purchases, clean_accounts, clean_purchases).select(
-                "total_score").scalar(),
+            quality.integrity_score(accounts, purchases, accounts, purchases).first().total_score,
+            quality.integrity_score(accounts, purchases, clean_accounts, clean_purchases).first().total_score,
         ),
     }
-    rows = [
-        F.struct(
-            F.lit(s).alias("scenario"),
-            issues(before, s).alias("issues_before"),
-            issues(after, s).alias("issues_after"),
-            sb.alias("score_before"),
-            sa.alias("score_after"),
-        )
-        for s, (sb, sa) in scores.items()
-    ]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    rows = [(s, before[s], after[s], float(sb), float(sa)) for s, (sb, sa) in scores.items()]
+    return spark.createDataFrame(
+        rows, "scenario string, issues_before bigint, issues_after bigint, score_before double, score_after double"
+    )
 
 
 def cleaning_audit(spark, base_dir):

@@ -3,7 +3,8 @@
 ``apply_steps`` chains operators into one lazy plan per table; nothing runs
 until a result is written or counted. ``cleaning_audit`` checkpoints each
 step's tables, so measuring step n reads step n's saved table and never
-recomputes the steps before it.
+recomputes the steps before it; each step is measured by a few single-row
+aggregates, and only those numbers (three per step) reach the driver.
 """
 
 from __future__ import annotations
@@ -100,39 +101,28 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _row(spark, scenario: str, step_no: int, action: str, rows, issues, score) -> DataFrame:
-    return spark.range(1).select(
-        F.lit(scenario).alias("scenario"),
-        F.lit(step_no).cast("int").alias("step_no"),
-        F.lit(action).alias("action"),
-        rows.cast("bigint").alias("row_count"),
-        issues.cast("bigint").alias("issues_remaining"),
-        F.round(score, 4).cast("double").alias("score"),
-    )
+AUDIT_SCHEMA = (
+    "scenario string, step_no int, action string, row_count bigint, issues_remaining bigint, score double"
+)
 
 
-def _count(df: DataFrame):
-    return df.agg(F.count(F.lit(1))).scalar()
-
-
-def _completeness_audit(people: DataFrame) -> list[DataFrame]:
-    spark = people.sparkSession
+def _completeness_audit(people: DataFrame) -> list[tuple]:
     out = []
     current = people
+    before_missing = _saved(quality.initially_missing(people))
     steps = [("start", None)] + [(f"fill_{c}", c) for c in quality.TRACKED]
     for no, (action, column) in enumerate(steps):
         if column is not None:
             current = _saved(nulls.fill_nulls(current, column, nulls.PEOPLE_DEFAULTS[column]))
-        missing = quality.completeness_counts(current).select(
-            sum((F.col(c) for c in quality.TRACKED), F.lit(0))
-        ).scalar()
-        score = quality.completeness_score(people, current).select("total_score").limit(1).scalar()
-        out.append(_row(spark, "completeness", no, action, _count(current), missing, score))
+        counts = quality.completeness_counts(current).first()
+        rows = current.count()
+        missing = sum(counts[c] for c in quality.TRACKED)
+        score = quality.completeness_score(people, current, before_missing=before_missing).first().total_score
+        out.append(("completeness", no, action, rows, missing, score))
     return out
 
 
-def _consistency_audit(contacts: DataFrame) -> list[DataFrame]:
-    spark = contacts.sparkSession
+def _consistency_audit(contacts: DataFrame) -> list[tuple]:
     steps = [
         ("start", None),
         ("dedup_exact", lambda df: dedup.dedup_exact(df)),
@@ -142,20 +132,17 @@ def _consistency_audit(contacts: DataFrame) -> list[DataFrame]:
     ]
     out = []
     current = contacts
+    before = _saved(quality.consistency_counts(contacts))
     for no, (action, fn) in enumerate(steps):
         if fn is not None:
             current = _saved(fn(current))
-        issues = quality.consistency_counts(current).select(
-            F.col("exact_duplicates") + F.col("bad_dates") + F.col("bad_phones")
-        ).scalar()
-        score = quality.consistency_score(contacts, current).select("total_score").scalar()
-        out.append(_row(spark, "consistency", no, action, _count(current), issues, score))
+        c = quality.consistency_counts(current).first()
+        score = quality.consistency_score(contacts, current, before_counts=before).first().total_score
+        out.append(("consistency", no, action, c.row_count, c.exact_duplicates + c.bad_dates + c.bad_phones, score))
     return out
 
 
-def _integrity_audit(accounts: DataFrame, purchases: DataFrame, fixes: DataFrame) -> list[DataFrame]:
-    spark = accounts.sparkSession
-
+def _integrity_audit(accounts: DataFrame, purchases: DataFrame, fixes: DataFrame) -> list[tuple]:
     def fix_only(column):
         def run(acc, pur):
             valid, _ = split_fixes(acc, fixes, (column,))
@@ -173,26 +160,22 @@ def _integrity_audit(accounts: DataFrame, purchases: DataFrame, fixes: DataFrame
     ]
     out = []
     acc, pur = accounts, purchases
+    before = _saved(quality.integrity_baseline(accounts, purchases))
     for no, (action, fn) in enumerate(steps):
         if fn is not None:
             new_acc, new_pur = fn(acc, pur)
             acc = _saved(new_acc) if new_acc is not acc else acc
             pur = _saved(new_pur) if new_pur is not pur else pur
-        base = quality.integrity_baseline(acc, pur)
-        issues = base.select(
-            F.col("age_outliers") + F.col("balance_outliers") + F.col("orphans") + F.col("non_usd")
-        ).scalar()
-        score = quality.integrity_score(accounts, purchases, acc, pur).select("total_score").scalar()
-        rows = _count(acc) + _count(pur)
-        out.append(_row(spark, "integrity", no, action, rows, issues, score))
+        b = quality.integrity_baseline(acc, pur).first()
+        issues = b.age_outliers + b.balance_outliers + b.orphans + b.non_usd
+        score = quality.integrity_score(accounts, purchases, acc, pur, before_counts=before).first().total_score
+        out.append(("integrity", no, action, acc.count() + pur.count(), issues, score))
     return out
 
 
 def cleaning_audit(people: DataFrame, contacts: DataFrame, accounts: DataFrame, purchases: DataFrame,
                    fixes: DataFrame) -> DataFrame:
     """One row per (scenario, step_no): rows, remaining issues and score after each scripted step."""
-    parts = _completeness_audit(people) + _consistency_audit(contacts) + _integrity_audit(accounts, purchases, fixes)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    rows = _completeness_audit(people) + _consistency_audit(contacts) + _integrity_audit(accounts, purchases, fixes)
+    rows = [(s, n, a, r, i, round(float(score), 4)) for s, n, a, r, i, score in rows]
+    return people.sparkSession.createDataFrame(rows, AUDIT_SCHEMA)

@@ -304,18 +304,24 @@ def _share(good: Column, total: Column) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(good / total)
 
 
+def initially_missing(before: DataFrame, key: str = "id", columns: Sequence[str] = TRACKED) -> DataFrame:
+    """The rows of ``before`` with a missing tracked value: key ``_k`` and one flag per column."""
+    b_flags = {c: is_missing(before, c) for c in columns}
+    any_missing = F.lit(False)
+    for flag in b_flags.values():
+        any_missing = any_missing | flag
+    return before.filter(any_missing).select(F.col(key).alias("_k"), *[b_flags[c].alias(f"_b_{c}") for c in columns])
+
+
 def completeness_score(before: DataFrame, after: DataFrame, key: str = "id",
-                       columns: Sequence[str] = TRACKED) -> DataFrame:
+                       columns: Sequence[str] = TRACKED, before_missing: DataFrame | None = None) -> DataFrame:
     """Per tracked column: initially missing cells, those still missing (by key), and scores.
 
     A row dropped from ``after`` counts as resolved. ``total_score`` is the mean
     of the defined column scores (1.0 if none is defined), rounded to 4 places.
+    ``before_missing`` may pass ``initially_missing(before)`` computed once.
     """
-    b_flags = {c: is_missing(before, c) for c in columns}
-    any_missing = F.lit(False)
-    for flag in b_flags.values():
-        any_missing = any_missing | flag
-    b = before.filter(any_missing).select(F.col(key).alias("_k"), *[b_flags[c].alias(f"_b_{c}") for c in columns])
+    b = initially_missing(before, key, columns) if before_missing is None else before_missing
     a = after.groupBy(F.col(key).alias("_k")).agg(
         *[F.max(is_missing(after, c)).alias(f"_a_{c}") for c in columns]
     )
@@ -346,10 +352,13 @@ def completeness_score(before: DataFrame, after: DataFrame, key: str = "id",
     return counts.select(F.inline(rows), F.round(mean, 4).alias("total_score"))
 
 
-def consistency_score(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: dedup, date and phone scores and their weighted total (0.4, 0.3, 0.3)."""
-    b = consistency_counts(before).select((F.col("exact_duplicates") + F.col("near_duplicates")).alias("dup"))
-    before_dup = b.scalar()
+def consistency_score(before: DataFrame, after: DataFrame, before_counts: DataFrame | None = None) -> DataFrame:
+    """One row: dedup, date and phone scores and their weighted total (0.4, 0.3, 0.3).
+
+    ``before_counts`` may pass ``consistency_counts(before)`` computed once.
+    """
+    b = consistency_counts(before) if before_counts is None else before_counts
+    before_dup = b.select((F.col("exact_duplicates") + F.col("near_duplicates")).alias("dup")).scalar()
     a = consistency_counts(after)
     rows = F.col("row_count")
     dedup = _ratio_score(F.col("exact_duplicates") + F.col("near_duplicates"), before_dup)
@@ -377,11 +386,15 @@ def type_conformance(spark: SparkSession, accounts: DataFrame, purchases: DataFr
 
 
 def integrity_score(before_accounts: DataFrame, before_purchases: DataFrame,
-                    after_accounts: DataFrame, after_purchases: DataFrame) -> DataFrame:
-    """One row: type, referential, outlier and currency scores and their mean."""
+                    after_accounts: DataFrame, after_purchases: DataFrame,
+                    before_counts: DataFrame | None = None) -> DataFrame:
+    """One row: type, referential, outlier and currency scores and their mean.
+
+    ``before_counts`` may pass ``integrity_baseline`` of the before tables computed once.
+    """
     age_wrong, price_wrong = wrong_types(after_accounts, after_purchases)
     type_score = ((not age_wrong) + (not price_wrong)) / 2
-    b = integrity_baseline(before_accounts, before_purchases)
+    b = integrity_baseline(before_accounts, before_purchases) if before_counts is None else before_counts
     b_s = b.select(F.struct("orphans", (F.col("age_outliers") + F.col("balance_outliers")).alias("outliers"))).scalar()
     after_orphans = count_orphans(after_purchases, "customer_id", after_accounts, "id").scalar()
     a = account_issue_counts(after_accounts)

@@ -8,34 +8,60 @@ column of another type fails the job instead of turning into nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def _schema(columns: str) -> StructType:
+    """A schema from 'name type, name type, ...' with the simple types above."""
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 SCHEMAS: dict[str, StructType] = {
-    "people": StructType.fromDDL(
+    "people": _schema(
         "id bigint, name string, age double, salary double, department string, city string, score double"
     ),
-    "contacts": StructType.fromDDL(
+    "contacts": _schema(
         "id bigint, name string, email string, join_date string, phone string, score double, "
         "received_at timestamp_ntz"
     ),
-    "accounts": StructType.fromDDL(
+    "accounts": _schema(
         "id bigint, name string, age double, country string, currency string, balance double, "
         "updated_at timestamp_ntz"
     ),
-    "purchases": StructType.fromDDL(
+    "purchases": _schema(
         "order_id bigint, customer_id bigint, product string, price string, quantity bigint, "
         "ordered_at timestamp_ntz, received_at timestamp_ntz"
     ),
-    "merge_requests": StructType.fromDDL(
+    "merge_requests": _schema(
         "request_id bigint, keep_id bigint, drop_id bigint, requested_at timestamp_ntz, verdict string"
     ),
-    "account_fixes": StructType.fromDDL(
+    "account_fixes": _schema(
         "fix_id bigint, account_id bigint, column_name string, new_value double, issued_at timestamp_ntz"
     ),
-    "customer": StructType.fromDDL(
+    "customer": _schema(
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
     ),
-    "orders": StructType.fromDDL(
+    "orders": _schema(
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
         "o_orderdate timestamp_ntz, o_orderpriority string"
     ),
