@@ -8,10 +8,11 @@ Candidates come from prefix filtering (Bayardo et al., "Scaling up all pairs
 similarity search", 2007; Vernica et al., "Efficient parallel set-similarity
 joins using MapReduce", 2010): order grams by global frequency, rarest first;
 two sets with Jaccard >= t share a gram among the first n - ceil(t n) + 1 of
-each. Joining only on those prefix grams finds every qualifying pair, and the
-rare-first order keeps each gram's list of keys short. Candidates are then
-verified exactly. All arithmetic on t is done on integers, so no pair is lost
-to rounding.
+each, and, when they must share at least two grams, two grams among the
+first n - ceil(t n) + 2. Joining on pairs of prefix grams finds every
+qualifying pair while keeping each join key's list of sets short, even when
+the gram alphabet is small. Candidates are then verified exactly. All
+arithmetic on t is done on integers, so no pair is lost to rounding.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkclean.session import work_root
+
 
 def name_key(col: Column) -> Column:
     """Trimmed (whitespace at both ends) and lower-cased."""
@@ -28,35 +31,81 @@ def name_key(col: Column) -> Column:
 
 
 def grams(key: Column, q: int = 3) -> Column:
-    """The distinct ``q``-character substrings of ``key``; empty when it is shorter than ``q``."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(key) - q + 1, F.lit(1)))
-    subs = F.transform(starts, lambda i: F.substring(key, i, q))
-    return F.when(F.length(key) >= q, F.array_distinct(subs)).otherwise(F.array().cast("array<string>"))
+    """The distinct ``q``-character substrings of ``key``; empty when it is shorter than ``q``.
+
+    A zero-width lookahead captures the ``q`` characters at every position, so
+    one linear regex pass yields all overlapping substrings.
+    """
+    subs = F.regexp_extract_all(key, F.lit(f"(?s)(?=(.{{{q}}}))"), 1)
+    return F.when(key.isNotNull(), F.array_distinct(subs))
+
+
+def _size_ok(n_a: Column, n_b: Column, num: int, den: int) -> Column:
+    """Jaccard >= num/den is possible only when each size is at least t times the other."""
+    return (n_b * den >= n_a * num) & (n_a * den >= n_b * num)
 
 
 def similar_keys(keys: DataFrame, threshold: float = 0.8, q: int = 3) -> DataFrame:
     """(key_a, key_b, similarity) with key_a < key_b and Jaccard >= ``threshold``.
 
     ``keys`` has one column, ``key``, holding distinct values.
+
+    Two sets of sizes n and m with Jaccard >= t share at least
+    alpha >= t * max(n, m) grams, hence at least k = 2 grams among the first
+    n - ceil(t n) + 2 of each (grams ordered rarest first, the same order for
+    every set) whenever t n > 1. Those keys meet on pairs of prefix grams,
+    which are far more selective than single grams. Keys with t n <= 1 need only
+    one shared gram; they meet on single prefix grams with every key small
+    enough to be their partner.
     """
     t = Fraction(threshold).limit_denominator(1000)
     num, den = t.numerator, t.denominator
     sets = keys.select("key", grams(F.col("key"), q).alias("grams")).withColumn("n", F.size("grams"))
-    sets = sets.filter(F.col("n") > 0)
+    # Saved once: the sets feed the gram ranking and the final check.
+    work_root(keys.sparkSession)
+    sets = sets.filter(F.col("n") > 0).checkpoint(eager=True)
     tokens = sets.select("key", "n", F.explode("grams").alias("gram"))
     freq = tokens.groupBy("gram").agg(F.count(F.lit(1)).alias("_f"))
     order = Window.partitionBy("key").orderBy("_f", "gram")
+    least_overlap = F.expr(f"(n * {num} + {den} - 1) div {den}")
     ranked = tokens.join(freq, "gram").withColumn("_pos", F.row_number().over(order))
-    prefix_len = F.col("n") - F.expr(f"(n * {num} + {den} - 1) div {den}") + 1
-    prefix = ranked.filter(F.col("_pos") <= prefix_len).select("gram", "key", "n")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    cond = (
-        (F.col("a.gram") == F.col("b.gram"))
-        & (F.col("a.key") < F.col("b.key"))
-        & (F.col("b.n") * den >= F.col("a.n") * num)
-        & (F.col("a.n") * den >= F.col("b.n") * num)
+    # Only prefixes are used below; saved once for both join paths.
+    ranked = ranked.filter(F.col("_pos") <= F.col("n") - least_overlap + 2).checkpoint(eager=True)
+    tiny_max = den // num
+    partner_max = (tiny_max * den) // num
+
+    # Keys that need two shared grams: pairs of prefix grams, in rank order.
+    two = ranked.filter((least_overlap >= 2) & (F.col("_pos") <= F.col("n") - least_overlap + 2))
+    lists = two.groupBy("key", "n").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "gram"))), lambda s: s["gram"]).alias("_g")
+    )
+    combos = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.size("_g") - 1),
+        lambda i: F.transform(
+            F.sequence(i + 1, F.size("_g")),
+            lambda j: F.struct(F.element_at("_g", i).alias("g1"), F.element_at("_g", j).alias("g2")),
+        ),
+    ))
+    gram_pairs = lists.filter(F.size("_g") >= 2).select("key", "n", F.inline(combos))
+    a2 = gram_pairs.select("g1", "g2", F.col("key").alias("key_a"), F.col("n").alias("n_a"))
+    b2 = gram_pairs.select("g1", "g2", F.col("key").alias("key_b"), F.col("n").alias("n_b"))
+    pairs_two = (
+        a2.join(b2, ["g1", "g2"])
+        .filter((F.col("key_a") < F.col("key_b")) & _size_ok(F.col("n_a"), F.col("n_b"), num, den))
+        .select("key_a", "key_b")
     )
-    pairs = a.join(b, cond).select(F.col("a.key").alias("key_a"), F.col("b.key").alias("key_b")).distinct()
+
+    # Keys that need only one shared gram, against every key small enough to pair with them.
+    one = ranked.filter(F.col("_pos") <= F.col("n") - least_overlap + 1)
+    probe = one.filter(F.col("n") <= tiny_max).select("gram", F.col("key").alias("_k1"), F.col("n").alias("_n1"))
+    build = one.filter(F.col("n") <= partner_max).select("gram", F.col("key").alias("_k2"), F.col("n").alias("_n2"))
+    pairs_one = (
+        probe.join(build, "gram")
+        .filter((F.col("_k1") != F.col("_k2")) & _size_ok(F.col("_n1"), F.col("_n2"), num, den))
+        .select(F.least("_k1", "_k2").alias("key_a"), F.greatest("_k1", "_k2").alias("key_b"))
+    )
+
+    pairs = pairs_two.unionByName(pairs_one).distinct()
     sa = sets.select(F.col("key").alias("key_a"), F.col("grams").alias("ga"))
     sb = sets.select(F.col("key").alias("key_b"), F.col("grams").alias("gb"))
     checked = pairs.join(sa, "key_a").join(sb, "key_b")
@@ -68,9 +117,11 @@ def similar_keys(keys: DataFrame, threshold: float = 0.8, q: int = 3) -> DataFra
 def near_duplicate_names(contacts: DataFrame, column: str = "name", threshold: float = 0.8,
                          q: int = 3) -> DataFrame:
     """(id_a, id_b, similarity): pairs of distinct ids whose name keys differ yet are similar."""
+    work_root(contacts.sparkSession)
     ids = contacts.select("id", name_key(F.col(column)).alias("key")).distinct()
     keys = ids.select("key").distinct()
-    matches = similar_keys(keys, threshold, q)
+    # The matching keys are few; saving them keeps the id expansion a small plan.
+    matches = similar_keys(keys, threshold, q).checkpoint(eager=True)
     left = ids.select(F.col("id").alias("_ia"), F.col("key").alias("key_a"))
     right = ids.select(F.col("id").alias("_ib"), F.col("key").alias("key_b"))
     pairs = matches.join(left, "key_a").join(right, "key_b")
