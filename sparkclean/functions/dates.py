@@ -70,19 +70,24 @@ def _style_date(text: Column, rule) -> Column:
     return F.when(text.rlike(pattern), F.try_to_date(candidate, "yyyy-M-d"))
 
 
-def _style_dates(col: Column) -> list[Column]:
-    text = clean_date_text(col)
+def _style_dates(col: Column, cleaned: bool) -> list[Column]:
+    text = col if cleaned else clean_date_text(col)
     return [_style_date(text, rule) for rule in _STYLE_RULES]
 
 
-def parse_date(col: Column) -> Column:
-    """The date written in ``col`` (DateType), or null when no style reads it."""
-    return F.coalesce(*_style_dates(col))
+def parse_date(col: Column, cleaned: bool = False) -> Column:
+    """The date written in ``col`` (DateType), or null when no style reads it.
 
+    With ``cleaned=True``, ``col`` already went through ``clean_date_text``;
+    operators do that in a column of its own so the cleaning runs once per row
+    rather than once per style.
+    """
+    return F.coalesce(*_style_dates(col, cleaned))
 
-def date_style_index(col: Column) -> Column:
+
+def date_style_index(col: Column, cleaned: bool = False) -> Column:
     """0-based index into DATE_STYLES of the style that reads ``col``; null when none does."""
-    dates = _style_dates(col)
+    dates = _style_dates(col, cleaned)
     expr = F.lit(None).cast("int")
     for i in reversed(range(len(dates))):
         expr = F.when(dates[i].isNotNull(), F.lit(i)).otherwise(expr)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkclean.functions.currency import convert_to_usd, usd_rate
-from sparkclean.functions.dates import date_style_index, parse_date, valid_date_shape
+from sparkclean.functions.dates import clean_date_text, date_style_index, parse_date, valid_date_shape
 from sparkclean.functions.missing import require_columns
 from sparkclean.functions.phones import normalize_phone, valid_phone
 from sparkclean.functions.prices import parse_price_strip, parse_price_token
@@ -63,19 +63,21 @@ def normalize_dates(df: DataFrame, column: str = "join_date", flag: str = "parse
     Adds boolean ``flag``: true where the text was read. Null stays null, unread.
     """
     require_columns(df, [column])
-    parsed = parse_date(F.col(column))
-    return df.withColumns(
+    staged = df.withColumn("_date_text", clean_date_text(F.col(column)))
+    staged = staged.withColumn("_date", parse_date(F.col("_date_text"), cleaned=True))
+    return staged.withColumns(
         {
-            column: F.coalesce(F.date_format(parsed, "yyyy-MM-dd"), F.col(column)),
-            flag: parsed.isNotNull(),
+            column: F.coalesce(F.date_format(F.col("_date"), "yyyy-MM-dd"), F.col(column)),
+            flag: F.col("_date").isNotNull(),
         }
-    )
+    ).drop("_date_text", "_date")
 
 
 def date_styles(df: DataFrame, column: str = "join_date") -> DataFrame:
     """Adds ``date_style``: the index of the style that reads ``column``, null when none does."""
     require_columns(df, [column])
-    return df.withColumn("date_style", date_style_index(F.col(column)))
+    staged = df.withColumn("_date_text", clean_date_text(F.col(column)))
+    return staged.withColumn("date_style", date_style_index(F.col("_date_text"), cleaned=True)).drop("_date_text")
 
 
 def normalize_phones(df: DataFrame, column: str = "phone", digits: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkclean.functions.dates import DATE_STYLES, date_style_index, valid_date_shape
+from sparkclean.functions.dates import DATE_STYLES, clean_date_text, date_style_index, valid_date_shape
 from sparkclean.functions.missing import column_type, is_missing, require_columns
 from sparkclean.functions.phones import valid_phone
 from sparkclean.functions.text import render_text
@@ -222,11 +222,12 @@ def null_pattern_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def date_style_breakdown(df: DataFrame, column: str = "join_date") -> DataFrame:
     """Rows per date style that reads ``column`` ('unparsed' when none, 'null' for null), with shares."""
     styles = F.array(*[F.lit(s) for s in DATE_STYLES])
-    idx = date_style_index(F.col(column))
+    staged = df.select(F.col(column), clean_date_text(F.col(column)).alias("_date_text"))
+    idx = date_style_index(F.col("_date_text"), cleaned=True)
     style = F.when(F.col(column).isNull(), F.lit("null")).otherwise(
         F.coalesce(F.try_element_at(styles, idx + 1), F.lit("unparsed"))
     )
-    counts = df.groupBy(style.alias("style")).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = staged.groupBy(style.alias("style")).agg(F.count(F.lit(1)).alias("row_count"))
     # At most eleven grouped rows reach this window.
     total = F.sum("row_count").over(Window.partitionBy())
     return counts.select("style", "row_count", (F.col("row_count") / total).alias("share"))
