@@ -309,3 +309,23 @@ def test_near_duplicate_names_match_brute_force(spark):
     assert set(got) == want
     for (a, b), s in got.items():
         assert abs(s - _jaccard(grams[a], grams[b])) < 1e-12
+
+
+def test_ingest_contacts_checks_schema_and_quarantines(spark, scratch):
+    from sparkclean.sources.ingest import ingest_contacts
+
+    # Made-up contact rows for the test, with a missing id and a repeated one.
+    rows = [(1, "a", "a@x", None, None, 1.0, T0), (1, "a", "a@x", None, None, 1.0, T0),
+            (None, "b", "b@x", None, None, 2.0, T0), (2, "c", None, None, None, None, None),
+            (3, "d", "d@x", "2024-01-01", "5550000000", 3.0, dt.datetime(2024, 5, 6, 7, 8))]
+    src = f"{scratch}/raw"
+    spark.createDataFrame(rows, CONTACTS).write.parquet(src)
+    table, held = ingest_contacts(spark, src, f"{scratch}/t1", f"{scratch}/q1")
+    assert sorted((r.id, str(r.received_date)) for r in table.collect()) == [(1, "2024-01-01"), (3, "2024-05-06")]
+    assert held.count() == 2
+    again, _ = ingest_contacts(spark, src, f"{scratch}/t2", f"{scratch}/q2")
+    assert again.count() == table.count()
+    bad = f"{scratch}/bad"
+    spark.createDataFrame([(1, "a")], "id string, name string").write.parquet(bad)
+    with pytest.raises(ValueError):
+        ingest_contacts(spark, bad, f"{scratch}/t3", f"{scratch}/q3")
