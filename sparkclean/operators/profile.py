@@ -57,6 +57,21 @@ WITH flags AS (
 SELECT pattern, count(*) AS row_count, CAST(sum(n) AS BIGINT) AS missing_cells FROM flags GROUP BY pattern
 """
 
+COLUMN_NULLS_SQL = """
+SELECT 'department' AS column_name,
+       (SELECT count(*) FROM people WHERE department IS NULL) AS missing_count,
+       (SELECT count(*) FROM people) AS row_count,
+       (SELECT coalesce(list(department ORDER BY id), []) FROM
+          (SELECT id, department FROM people WHERE department IS NOT NULL ORDER BY id LIMIT 5)) AS first_values
+"""
+
+COLUMN_CARDINALITY_SQL = """
+SELECT 'email' AS column_name,
+       (SELECT count(DISTINCT email) FROM contacts) AS distinct_count,
+       (SELECT coalesce(list(email ORDER BY id), []) FROM
+          (SELECT id, email FROM contacts ORDER BY id LIMIT 8)) AS first_values
+"""
+
 TABLE_PROFILE_SQL = """
 SELECT * FROM (
   SELECT 'accounts' AS table_name, 'id' AS column_name, 'bigint' AS data_type, count(*) AS row_count,

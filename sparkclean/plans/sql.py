@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from sparkclean.operators import casts, dedup, fixes, integrity, normalize, outliers, profile
 from sparkclean.plans import cleanup, quality, reports
+from sparkclean.sources import ingest, inject
+from sparkclean.streaming import contacts as contact_streams
+from sparkclean.streaming import purchases as purchase_streams
 
 
 def reference_sql() -> dict[str, str]:
@@ -56,4 +59,15 @@ def reference_sql() -> dict[str, str]:
         "late_purchase_report": reports.LATE_PURCHASE_REPORT_SQL,
         "duplicate_phone_groups": reports.DUPLICATE_PHONE_GROUPS_SQL,
         "quarantine_purchases": reports.QUARANTINE_PURCHASES_SQL,
+        "column_nulls": profile.COLUMN_NULLS_SQL,
+        "column_cardinality": profile.COLUMN_CARDINALITY_SQL,
+        "ingest_contacts": ingest.INGEST_CONTACTS_SQL,
+        "inject_nulls": inject.INJECT_NULLS_SQL,
+        "inject_violations": inject.INJECT_VIOLATIONS_SQL,
+        "inject_duplicates": inject.INJECT_DUPLICATES_SQL,
+        "ingest_purchases_stream": purchase_streams.INGEST_PURCHASES_STREAM_SQL,
+        "stream_purchase_hourly": purchase_streams.STREAM_PURCHASE_HOURLY_SQL,
+        "stream_quality_monitor": purchase_streams.STREAM_QUALITY_MONITOR_SQL,
+        "stream_contact_dedup": contact_streams.STREAM_CONTACT_DEDUP_SQL,
+        "stream_account_fix_upsert": fixes.APPLY_ACCOUNT_FIXES_SQL,
     }

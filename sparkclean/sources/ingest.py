@@ -10,6 +10,13 @@ from sparkclean.operators.dedup import dedup_on_key
 from sparkclean.sources.tables import SCHEMAS, check_schema
 
 
+INGEST_CONTACTS_SQL = """
+SELECT *, CAST(received_at AS DATE) AS received_date FROM contacts
+WHERE id IS NOT NULL AND received_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at) = 1
+"""
+
+
 def ingest_contacts(spark: SparkSession, source: str, table_path: str,
                     quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Load contact files, set aside bad rows, drop re-sent copies, write by arrival date.

@@ -38,6 +38,35 @@ PRICE_PREFIXES = ["$", "", "€", "Rs."]
 AGE_OUTLIERS = {1: 999.0, 3: -5.0, 7: 150.0}
 
 
+INJECT_NULLS_SQL = """
+SELECT c_custkey AS id, c_name AS name,
+       CASE WHEN c_custkey % 5 <> 0 THEN CAST(20 + c_custkey % 50 AS DOUBLE) END AS age,
+       CASE WHEN c_custkey % 4 <> 0 THEN c_acctbal END AS salary,
+       CASE WHEN c_custkey % 6 <> 0 THEN c_mktsegment END AS department,
+       CASE WHEN c_custkey % 7 <> 0 THEN 'City_' || CAST(c_nationkey AS VARCHAR) END AS city,
+       CASE WHEN c_custkey % 8 <> 0 THEN CAST(c_custkey % 100 AS DOUBLE) / 100 END AS score
+FROM customer
+"""
+
+INJECT_VIOLATIONS_SQL = """
+SELECT c_custkey AS id, c_name AS name,
+       CASE c_custkey % 50 WHEN 1 THEN 999.0 WHEN 3 THEN -5.0 WHEN 7 THEN 150.0
+            ELSE CAST(20 + c_custkey % 50 AS DOUBLE) END AS age,
+       ['USD', 'INR', 'EUR', 'GBP', 'JPY'][c_nationkey % 5 + 1] AS currency,
+       c_acctbal AS balance
+FROM customer
+"""
+
+INJECT_DUPLICATES_SQL = """
+WITH base AS (SELECT o_orderkey AS id, 'User_' || CAST(o_orderkey AS VARCHAR) AS name,
+                     'user' || CAST(o_orderkey AS VARCHAR) || '@example.com' AS email, o_totalprice AS score
+              FROM orders)
+SELECT * FROM base
+UNION ALL SELECT id + 1000000000, name, email, score FROM base WHERE id % 20 = 0
+UNION ALL SELECT id + 2000000000, name, upper(email), score FROM base WHERE id % 20 = 1
+"""
+
+
 def _blank_every(value: Column, key: Column, every: int) -> Column:
     return F.when(F.pmod(key, F.lit(every)) != 0, value)
 

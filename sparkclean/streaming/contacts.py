@@ -9,6 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkclean.sources.tables import SCHEMAS
 from sparkclean.streaming.common import append_changes, latest, read_stream, write_changes
 
+STREAM_CONTACT_DEDUP_SQL = """
+SELECT id, name, email, join_date, phone, score, received_at FROM contacts
+QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY received_at, id) = 1
+"""
+
 CONTACT_COLUMNS = ["id", "name", "email", "join_date", "phone", "score", "received_at"]
 
 

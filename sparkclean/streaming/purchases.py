@@ -16,6 +16,31 @@ from sparkclean.functions.prices import parse_price_strip
 from sparkclean.sources.tables import SCHEMAS
 from sparkclean.streaming.common import append_changes, append_to_files, latest, read_stream, write_changes
 
+_STRIP_AMOUNT = """CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]*\\.?[0-9]*')
+                 AND regexp_matches(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]')
+                THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END"""
+
+INGEST_PURCHASES_STREAM_SQL = f"""
+WITH o AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at) = 1)
+SELECT order_id, customer_id, product, price, {_STRIP_AMOUNT} AS price_amount, quantity, ordered_at, received_at
+FROM o WHERE customer_id IN (SELECT id FROM accounts)
+"""
+
+STREAM_PURCHASE_HOURLY_SQL = """
+WITH o AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at) = 1)
+SELECT date_trunc('hour', ordered_at) AS window_start, date_trunc('hour', ordered_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS order_count, CAST(sum(quantity) AS BIGINT) AS quantity_total
+FROM o GROUP BY 1, 2
+"""
+
+STREAM_QUALITY_MONITOR_SQL = f"""
+SELECT CAST(received_at AS DATE) AS received_date, count(*) AS row_count, count(DISTINCT order_id) AS distinct_orders,
+       count(*) FILTER (WHERE ({_STRIP_AMOUNT}) IS NULL) AS bad_price_count,
+       count(*) FILTER (WHERE quantity IS NULL OR quantity < 1) AS bad_quantity_count,
+       count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT id FROM accounts)) AS orphan_count
+FROM purchases GROUP BY 1
+"""
+
 PURCHASE_COLUMNS = ["order_id", "customer_id", "product", "price", "price_amount", "quantity", "ordered_at",
                     "received_at"]
 
