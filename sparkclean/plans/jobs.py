@@ -491,6 +491,16 @@ def late_purchase_report(spark, base_dir):
     return reports.late_purchase_report(_read(spark, base_dir, "purchases"), 24)
 
 
+def price_style_breakdown(spark, base_dir):
+    """Purchases per written price style, with parse failures and strip/token disagreements."""
+    return reports.price_style_breakdown(_read(spark, base_dir, "purchases"))
+
+
+def fix_conflicts(spark, base_dir):
+    """Account cells whose latest valid fixes tie on issue time."""
+    return reports.fix_conflicts(*_read(spark, base_dir, "accounts", "account_fixes"))
+
+
 def duplicate_phone_groups(spark, base_dir):
     """Normalized phones shared by several contacts."""
     return reports.duplicate_phone_groups(_read(spark, base_dir, "contacts"))

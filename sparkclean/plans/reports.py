@@ -8,15 +8,16 @@ then sees one row per key instead of one per purchase.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkclean.functions.currency import usd_rate
 from sparkclean.functions.dates import valid_date_shape
 from sparkclean.functions.missing import is_missing
 from sparkclean.functions.phones import normalize_phone, valid_phone
-from sparkclean.functions.prices import parse_price_strip, parse_price_strip_decimal
+from sparkclean.functions.prices import parse_price_strip, parse_price_strip_decimal, parse_price_token
 from sparkclean.operators.dedup import dedup_on_key
+from sparkclean.operators.fixes import split_fixes
 from sparkclean.operators.integrity import flag_orphans
 from sparkclean.operators.normalize import normalize_dates, normalize_phones
 from sparkclean.operators.outliers import out_of_range
@@ -232,3 +233,114 @@ def purchase_quarantine(purchases: DataFrame, accounts: DataFrame) -> tuple[Data
     )
     marked = flagged.withColumn("reasons", reasons).drop("_orphan")
     return marked.filter(F.size("reasons") == 0).drop("reasons"), marked.filter(F.size("reasons") > 0)
+
+
+# Price text styles, tried in order; the first pattern matching the trimmed text names the style.
+PRICE_STYLES = [
+    ("plain", r"\A[0-9]+(\.[0-9]+)?\z"),
+    ("symbol", r"\A[$€£¥][0-9][0-9,]*(\.[0-9]+)?\z"),
+    ("negative", r"\A-[$€£¥]?[0-9][0-9,]*(\.[0-9]+)?\z"),
+    ("code", r"\A[A-Za-z]+\.?\s?[0-9][0-9,]*(\.[0-9]+)?\z"),
+    ("decimal_comma", r"\A[0-9]{1,3}(\.[0-9]{3})*,[0-9]{1,2}\z"),
+    ("thousands", r"\A[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"),
+    ("no_digits", r"\A[^0-9]+\z"),
+]
+
+PRICE_STYLE_BREAKDOWN_SQL = """
+WITH t AS (
+  SELECT price, regexp_replace(price, '^\\s+|\\s+$', '', 'g') AS p,
+         CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]*\\.?[0-9]*')
+               AND regexp_matches(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]')
+              THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS strip_amount,
+         CAST(nullif(replace(regexp_extract(price, '[0-9][0-9,]*(\\.[0-9]+)?', 0), ',', ''), '') AS DOUBLE)
+           AS token_amount
+  FROM purchases),
+s AS (
+  SELECT *, CASE
+      WHEN price IS NULL THEN 'null'
+      WHEN p = '' THEN 'blank'
+      WHEN regexp_full_match(p, '[0-9]+(\\.[0-9]+)?') THEN 'plain'
+      WHEN regexp_full_match(p, '[$€£¥][0-9][0-9,]*(\\.[0-9]+)?') THEN 'symbol'
+      WHEN regexp_full_match(p, '-[$€£¥]?[0-9][0-9,]*(\\.[0-9]+)?') THEN 'negative'
+      WHEN regexp_full_match(p, '[A-Za-z]+\\.?\\s?[0-9][0-9,]*(\\.[0-9]+)?') THEN 'code'
+      WHEN regexp_full_match(p, '[0-9]{1,3}(\\.[0-9]{3})*,[0-9]{1,2}') THEN 'decimal_comma'
+      WHEN regexp_full_match(p, '[0-9]{1,3}(,[0-9]{3})+(\\.[0-9]+)?') THEN 'thousands'
+      WHEN regexp_full_match(p, '[^0-9]+') THEN 'no_digits'
+      ELSE 'other' END AS style
+  FROM t)
+SELECT style, count(*) AS row_count, count(*) / (SELECT count(*) FROM purchases) AS share,
+       count(*) FILTER (WHERE strip_amount IS NULL) AS strip_unreadable,
+       count(*) FILTER (WHERE token_amount IS NULL) AS token_unreadable,
+       count(*) FILTER (WHERE strip_amount IS NOT NULL AND token_amount IS NOT NULL
+                        AND strip_amount <> token_amount) AS modes_disagree
+FROM s GROUP BY style
+"""
+
+FIX_CONFLICTS_SQL = """
+WITH valid AS (
+  SELECT f.* FROM account_fixes f
+  WHERE f.column_name IN ('age', 'balance') AND EXISTS (SELECT 1 FROM accounts a WHERE a.id = f.account_id)),
+latest AS (
+  SELECT account_id, column_name, count(*) AS fix_count, max(issued_at) AS latest_at FROM valid GROUP BY 1, 2)
+SELECT l.account_id, l.column_name, l.fix_count, count(*) AS tied_at_latest,
+       count(DISTINCT coalesce(CAST(v.new_value AS VARCHAR), 'null')) AS distinct_latest_values,
+       max(v.fix_id) AS winning_fix_id
+FROM latest l JOIN valid v
+  ON v.account_id = l.account_id AND v.column_name = l.column_name AND v.issued_at = l.latest_at
+GROUP BY l.account_id, l.column_name, l.fix_count
+HAVING count(*) > 1
+"""
+
+
+def price_style_breakdown(purchases: DataFrame) -> DataFrame:
+    """Purchases per written price style, with how often each parse mode fails or the two disagree.
+
+    Styles: 'null', 'blank', then the first of PRICE_STYLES whose pattern matches the
+    trimmed text, else 'other'. Every row counts, re-deliveries included. A style
+    where strip and token modes disagree (such as a code with a dot, 'Rs.300') is
+    one where the strip mode shifts the amount; a decimal comma ('5,55') is read
+    a hundred times too large by both modes.
+    """
+    text = F.regexp_replace(F.col("price"), _STRIP_BLANKS, "")
+    style = F.when(F.col("price").isNull(), F.lit("null")).when(text == "", F.lit("blank"))
+    for name, pattern in PRICE_STYLES:
+        style = style.when(text.rlike(pattern), F.lit(name))
+    style = style.otherwise(F.lit("other"))
+    strip = parse_price_strip(F.col("price"))
+    token = parse_price_token(F.col("price"))
+    counts = purchases.groupBy(style.alias("style")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(strip.isNull()).alias("strip_unreadable"),
+        F.count_if(token.isNull()).alias("token_unreadable"),
+        F.count_if(strip.isNotNull() & token.isNotNull() & (strip != token)).alias("modes_disagree"),
+    )
+    # At most nine grouped rows reach this window.
+    total = F.sum("row_count").over(Window.partitionBy())
+    return counts.select("style", "row_count", (F.col("row_count") / total).alias("share"),
+                         "strip_unreadable", "token_unreadable", "modes_disagree")
+
+
+def fix_conflicts(accounts: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Account cells whose latest valid fixes tie on issue time, for review.
+
+    Per (account_id, column_name) with at least two valid fixes at the latest
+    issued_at: all its valid fixes, how many tie at the latest time, how many
+    distinct values those carry (null counted as a value), and the fix that
+    wins the tie (the larger fix_id). One aggregate per cell, no row-level join
+    beyond checking that the account exists.
+    """
+    valid, _ = split_fixes(accounts, fixes)
+    latest = valid.groupBy("account_id", "column_name").agg(
+        F.count(F.lit(1)).alias("fix_count"), F.max("issued_at").alias("_latest")
+    )
+    at_latest = valid.join(latest, ["account_id", "column_name"]).filter(F.col("issued_at") == F.col("_latest"))
+    return (
+        at_latest.groupBy("account_id", "column_name", "fix_count")
+        .agg(
+            F.count(F.lit(1)).alias("tied_at_latest"),
+            F.count_distinct(F.coalesce(F.col("new_value").cast("string"), F.lit("null"))).alias(
+                "distinct_latest_values"),
+            F.max("fix_id").alias("winning_fix_id"),
+        )
+        .filter(F.col("tied_at_latest") > 1)
+    )

@@ -59,6 +59,8 @@ def reference_sql() -> dict[str, str]:
         "late_purchase_report": reports.LATE_PURCHASE_REPORT_SQL,
         "duplicate_phone_groups": reports.DUPLICATE_PHONE_GROUPS_SQL,
         "quarantine_purchases": reports.QUARANTINE_PURCHASES_SQL,
+        "price_style_breakdown": reports.PRICE_STYLE_BREAKDOWN_SQL,
+        "fix_conflicts": reports.FIX_CONFLICTS_SQL,
         "column_nulls": profile.COLUMN_NULLS_SQL,
         "column_cardinality": profile.COLUMN_CARDINALITY_SQL,
         "ingest_contacts": ingest.INGEST_CONTACTS_SQL,
