@@ -83,15 +83,25 @@ def similar_keys(keys: DataFrame, threshold: float = 0.8, q: int = 3) -> DataFra
         F.sequence(F.lit(1), F.size("_g") - 1),
         lambda i: F.transform(
             F.sequence(i + 1, F.size("_g")),
-            lambda j: F.struct(F.element_at("_g", i).alias("g1"), F.element_at("_g", j).alias("g2")),
+            lambda j: F.struct(
+                F.element_at("_g", i).alias("g1"), F.element_at("_g", j).alias("g2"), j.alias("p2")
+            ),
         ),
     ))
     gram_pairs = lists.filter(F.size("_g") >= 2).select("key", "n", F.inline(combos))
-    a2 = gram_pairs.select("g1", "g2", F.col("key").alias("key_a"), F.col("n").alias("n_a"))
-    b2 = gram_pairs.select("g1", "g2", F.col("key").alias("key_b"), F.col("n").alias("n_b"))
+    a2 = gram_pairs.select("g1", "g2", F.col("key").alias("key_a"), F.col("n").alias("n_a"), F.col("p2").alias("p_a"))
+    b2 = gram_pairs.select("g1", "g2", F.col("key").alias("key_b"), F.col("n").alias("n_b"), F.col("p2").alias("p_b"))
+    # Positional bound: when g1, g2 are a pair's first two shared grams, every other
+    # shared gram lies after both, so the overlap is at most 2 + min(n_a - p_a, n_b - p_b).
+    # A qualifying pair passes at its first two shared grams, so the test is exact.
+    reachable = F.lit(2) + F.least(F.col("n_a") - F.col("p_a"), F.col("n_b") - F.col("p_b"))
     pairs_two = (
         a2.join(b2, ["g1", "g2"])
-        .filter((F.col("key_a") < F.col("key_b")) & _size_ok(F.col("n_a"), F.col("n_b"), num, den))
+        .filter(
+            (F.col("key_a") < F.col("key_b"))
+            & _size_ok(F.col("n_a"), F.col("n_b"), num, den)
+            & (reachable * (num + den) >= (F.col("n_a") + F.col("n_b")) * num)
+        )
         .select("key_a", "key_b")
     )
 

@@ -329,3 +329,20 @@ def test_ingest_contacts_checks_schema_and_quarantines(spark, scratch):
     spark.createDataFrame([(1, "a")], "id string, name string").write.parquet(bad)
     with pytest.raises(ValueError):
         ingest_contacts(spark, bad, f"{scratch}/t3", f"{scratch}/q3")
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.5])
+def test_similar_keys_small_alphabet_match_brute_force(spark, threshold):
+    from sparkclean.operators.similarity import similar_keys
+
+    rng = random.Random(17)
+    keys = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(1, 14))) for _ in range(400)})
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    grams = {k: {k[j:j + 3] for j in range(len(k) - 2)} for k in keys}
+    want = {
+        (a, b)
+        for a in keys for b in keys
+        if a < b and grams[a] and grams[b] and len(grams[a] & grams[b]) / len(grams[a] | grams[b]) >= threshold
+    }
+    got = {(r.key_a, r.key_b) for r in similar_keys(df, threshold).collect()}
+    assert got == want
