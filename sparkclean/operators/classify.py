@@ -75,7 +75,7 @@ def pair_features(requests: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def is_holdout(request_id: Column) -> Column:
-    """Requests kept out of training to judge the model."""
+    """Requests kept out of training to evaluate the model."""
     return F.pmod(request_id, F.lit(5)) == 0
 
 

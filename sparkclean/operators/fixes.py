@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkclean.functions.missing import column_type
 from sparkclean.operators.graph import connected_components, edges_on_cycles, follow_pointers
+from sparkclean.session import work_root
 
 FIX_COLUMNS = ("age", "balance")
 
@@ -181,16 +182,26 @@ def merge_chain_survivors(contacts: DataFrame, requests: DataFrame) -> DataFrame
 def contact_clusters(contacts: DataFrame, requests: DataFrame, match_col: str = "email") -> DataFrame:
     """(id, cluster_id): connected components of shared lower-cased emails and approved merges.
 
-    Records sharing an email are linked to the group's smallest id (a star, one
-    edge per record, from a partial aggregate), never pairwise.
+    Records sharing an email form one group, represented by its smallest id (a
+    partial aggregate; no pairs are formed). Approved merges then link groups,
+    and only this much smaller graph of links between group heads goes through
+    the iterative component search; each record finally takes its head's
+    component.
     """
+    work_root(contacts.sparkSession)
     ids = contacts.select("id", F.lower(F.col(match_col)).alias("_m")).distinct()
     heads = ids.filter(F.col("_m").isNotNull()).groupBy("_m").agg(F.min("id").alias("_head"))
-    star = ids.join(heads, "_m").filter(F.col("id") != F.col("_head")).select(
-        F.col("id").alias("src"), F.col("_head").alias("dst")
+    node_head = ids.join(heads, "_m", "left").select("id", F.coalesce(F.col("_head"), F.col("id")).alias("head"))
+    node_head = node_head.checkpoint(eager=True)
+    links = check_merge_requests(contacts, requests).filter(F.col("reason").isNull())
+    head_links = (
+        links.join(node_head.select(F.col("id").alias("keep_id"), F.col("head").alias("src")), "keep_id")
+        .join(node_head.select(F.col("id").alias("drop_id"), F.col("head").alias("dst")), "drop_id")
+        .select("src", "dst")
+        .filter(F.col("src") != F.col("dst"))
+        .distinct()
     )
-    links = check_merge_requests(contacts, requests).filter(F.col("reason").isNull()).select(
-        F.col("keep_id").alias("src"), F.col("drop_id").alias("dst")
-    )
-    comps = connected_components(ids.select("id"), star.unionByName(links))
-    return comps.select("id", F.col("component").alias("cluster_id"))
+    linked_heads = head_links.select(F.col("src").alias("id")).union(head_links.select(F.col("dst").alias("id")))
+    comps = connected_components(linked_heads.distinct(), head_links)
+    joined = node_head.join(comps.select(F.col("id").alias("head"), "component"), "head", "left")
+    return joined.select("id", F.coalesce(F.col("component"), F.col("head")).alias("cluster_id"))

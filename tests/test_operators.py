@@ -346,3 +346,27 @@ def test_similar_keys_small_alphabet_match_brute_force(spark, threshold):
     }
     got = {(r.key_a, r.key_b) for r in similar_keys(df, threshold).collect()}
     assert got == want
+
+
+def test_contact_clusters_match_union_find_on_tables(spark, sf001):
+    from sparkclean.sources.tables import read_table
+
+    contacts = read_table(spark, sf001, "contacts")
+    requests = read_table(spark, sf001, "merge_requests")
+    rows = contacts.select("id", "email").distinct().collect()
+    index = {rid: i for i, rid in enumerate(sorted({r.id for r in rows}))}
+    ids = sorted(index)
+    edges = []
+    by_email = {}
+    for r in rows:
+        if r.email is not None:
+            by_email.setdefault(r.email.lower(), []).append(index[r.id])
+    for members in by_email.values():
+        edges += [(members[0], m) for m in members[1:]]
+    for r in requests.filter("verdict = 'approved'").collect():
+        if r.keep_id in index and r.drop_id in index and r.keep_id != r.drop_id:
+            edges.append((index[r.keep_id], index[r.drop_id]))
+    smallest = _components_brute(len(ids), edges)
+    want = {ids[i]: ids[c] for i, c in smallest.items()}
+    got = {r.id: r.cluster_id for r in contact_clusters(contacts, requests).collect()}
+    assert got == want
