@@ -97,3 +97,46 @@ def date_style_index(col: Column, cleaned: bool = False) -> Column:
 def valid_date_shape(col: Column) -> Column:
     """True when ``col`` is null or exactly four digits, '-', two digits, '-', two digits."""
     return col.isNull() | col.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+
+
+_SQL_STYLES = [
+    # (regex, year group, month group, day group, month names or None), in DATE_STYLES order
+    ("([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", 1, 2, 3, None),
+    ("([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})", 3, 2, 1, None),
+    ("([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", 3, 1, 2, None),
+    ("([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", 3, 2, 1, None),
+    ("([A-Za-z]+) ([0-9]{1,2}) ([0-9]{4})", 3, 1, 2, MONTH_ABBREVIATIONS),
+    ("([A-Za-z]+) ([0-9]{1,2}) ([0-9]{4})", 3, 1, 2, MONTH_NAMES),
+    ("([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})", 3, 2, 1, MONTH_ABBREVIATIONS),
+    ("([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})", 3, 2, 1, MONTH_NAMES),
+    ("([0-9]{4})([0-9]{2})([0-9]{2})", 1, 2, 3, None),
+]
+
+
+def date_parse_sql(table: str, column: str) -> str:
+    """DuckDB SQL selecting ``table``'s rows with ``_date`` (the date read) and ``_style`` (0-based).
+
+    The same rules as ``parse_date``, written as SQL, so tests can check the
+    Spark expression against an independent engine.
+    """
+    cleaned = f"regexp_replace(regexp_replace({column}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+    parts = []
+    for i, (regex, gy, gm, gd, names) in enumerate(_SQL_STYLES):
+        y = f"TRY_CAST(regexp_extract(_c, '^{regex}$', {gy}) AS INTEGER)"
+        d = f"TRY_CAST(regexp_extract(_c, '^{regex}$', {gd}) AS INTEGER)"
+        if names:
+            listed = ", ".join(f"'{n}'" for n in names)
+            m = f"nullif(list_position([{listed}], lower(regexp_extract(_c, '^{regex}$', {gm}))), 0)"
+        else:
+            m = f"TRY_CAST(regexp_extract(_c, '^{regex}$', {gm}) AS INTEGER)"
+        parts.append(
+            f"CASE WHEN regexp_full_match(_c, '{regex}') AND {m} BETWEEN 1 AND 12 AND {d} >= 1 "
+            f"AND {d} <= day(last_day(make_date({y}, least(greatest({m}, 1), 12), 1))) "
+            f"THEN make_date({y}, {m}, 1) + ({d} - 1) END AS _d{i}"
+        )
+    dates = ", ".join(f"_d{i}" for i in range(len(_SQL_STYLES)))
+    styles = " ".join(f"WHEN _d{i} IS NOT NULL THEN {i}" for i in range(len(_SQL_STYLES)))
+    return (
+        f"SELECT *, CAST(coalesce({dates}) AS DATE) AS _date, CASE {styles} END AS _style FROM ("
+        f"SELECT *, {', '.join(parts)} FROM (SELECT *, {cleaned} AS _c FROM {table}))"
+    )

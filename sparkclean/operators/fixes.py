@@ -39,6 +39,21 @@ LEFT JOIN win wa ON wa.account_id = a.id AND wa.column_name = 'age'
 LEFT JOIN win wb ON wb.account_id = a.id AND wb.column_name = 'balance'
 """
 
+APPLY_MERGE_REQUESTS_SQL = """
+WITH RECURSIVE ids AS (SELECT DISTINCT id FROM contacts),
+app AS (
+  SELECT * FROM merge_requests
+  WHERE verdict = 'approved' AND keep_id <> drop_id
+    AND keep_id IN (SELECT id FROM ids) AND drop_id IN (SELECT id FROM ids)),
+reach(src, dst) AS (
+  SELECT drop_id, keep_id FROM app
+  UNION
+  SELECT r.src, a.keep_id FROM reach r JOIN app a ON a.drop_id = r.dst),
+applied AS (
+  SELECT * FROM app a WHERE NOT EXISTS (SELECT 1 FROM reach r WHERE r.src = a.keep_id AND r.dst = a.drop_id))
+SELECT * FROM contacts WHERE id NOT IN (SELECT drop_id FROM applied)
+"""
+
 MERGE_CHAIN_SURVIVORS_SQL = """
 WITH RECURSIVE ids AS (SELECT DISTINCT id FROM contacts),
 applying AS (

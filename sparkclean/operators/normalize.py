@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkclean.functions.currency import convert_to_usd, usd_rate
-from sparkclean.functions.dates import clean_date_text, date_style_index, parse_date, valid_date_shape
+from sparkclean.functions.dates import clean_date_text, date_parse_sql, date_style_index, parse_date, valid_date_shape
 from sparkclean.functions.missing import require_columns
 from sparkclean.functions.phones import normalize_phone, valid_phone
 from sparkclean.functions.prices import parse_price_strip, parse_price_token
@@ -43,6 +43,11 @@ SELECT order_id, price,
 FROM purchases
 """
 
+NORMALIZE_DATES_SQL = f"""
+SELECT id, coalesce(strftime(_date, '%Y-%m-%d'), join_date) AS join_date, _date IS NOT NULL AS parsed
+FROM ({date_parse_sql("contacts", "join_date")})
+"""
+
 CONVERT_CURRENCY_SQL = """
 SELECT id, currency AS original_currency,
        CAST(coalesce(r.rate, 1.0) AS DOUBLE) AS rate,

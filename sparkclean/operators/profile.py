@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkclean.functions.dates import DATE_STYLES, clean_date_text, date_style_index, valid_date_shape
+from sparkclean.functions.dates import DATE_STYLES, clean_date_text, date_parse_sql, date_style_index, valid_date_shape
 from sparkclean.functions.missing import column_type, is_missing, require_columns
 from sparkclean.functions.phones import valid_phone
 from sparkclean.functions.text import render_text
@@ -72,6 +72,13 @@ SELECT 'email' AS column_name,
           (SELECT id, email FROM contacts ORDER BY id LIMIT 8)) AS first_values
 """
 
+DATE_STYLE_BREAKDOWN_SQL = f"""
+SELECT CASE WHEN join_date IS NULL THEN 'null'
+            ELSE coalesce({"[" + ", ".join(f"'{s}'" for s in DATE_STYLES) + "]"}[_style + 1], 'unparsed') END AS style,
+       count(*) AS row_count, count(*) / (SELECT count(*) FROM contacts) AS share
+FROM ({date_parse_sql("contacts", "join_date")}) GROUP BY 1
+"""
+
 TABLE_PROFILE_SQL = """
 SELECT * FROM (
   SELECT 'accounts' AS table_name, 'id' AS column_name, 'bigint' AS data_type, count(*) AS row_count,

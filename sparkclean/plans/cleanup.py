@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkclean.functions.currency import convert_to_usd
+from sparkclean.functions.dates import date_parse_sql
 from sparkclean.functions.prices import parse_price_strip
 from sparkclean.operators.casts import cast_int
 from sparkclean.operators.dedup import dedup_casefold
@@ -58,6 +59,13 @@ LEFT JOIN (VALUES ('USD', 1.0), ('INR', 0.012), ('EUR', 1.08), ('GBP', 1.27)) AS
   ON f.currency = r.code
 """
 
+CONSISTENCY_CLEANUP_SQL = f"""
+WITH kept AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY id) = 1)
+SELECT id, name, email, coalesce(strftime(_date, '%Y-%m-%d'), join_date) AS join_date,
+       right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS phone, score, received_at
+FROM ({date_parse_sql("kept", "join_date")})
+"""
+
 CONSISTENCY_CLEANUP_NOTE = """Exact dedup then case-insensitive dedup, both keeping the smallest id, equals
 the case-insensitive dedup alone: every exact group shares one email, so it lies
 inside one case-insensitive group, and the smallest id of that group is the

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkclean.functions.currency import usd_rate
-from sparkclean.functions.dates import valid_date_shape
+from sparkclean.functions.dates import date_parse_sql, valid_date_shape
 from sparkclean.functions.missing import is_missing
 from sparkclean.functions.phones import normalize_phone, valid_phone
 from sparkclean.functions.prices import parse_price_strip, parse_price_strip_decimal, parse_price_token
@@ -92,6 +92,20 @@ FROM n WHERE regexp_full_match(phone, '[0-9]{10}')
 GROUP BY phone HAVING count(DISTINCT id) >= 2
 """
 
+QUARANTINE_CONTACTS_SQL = f"""
+WITH n AS (
+  SELECT id, email, coalesce(strftime(_date, '%Y-%m-%d'), join_date) AS join_date,
+         right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) AS phone
+  FROM ({date_parse_sql("contacts", "join_date")})),
+r AS (SELECT id, list_filter([
+        CASE WHEN join_date IS NOT NULL AND NOT regexp_full_match(join_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             THEN 'bad_date' END,
+        CASE WHEN phone IS NOT NULL AND NOT regexp_full_match(phone, '[0-9]{{10}}') THEN 'bad_phone' END,
+        CASE WHEN email IS NULL THEN 'no_email' END], lambda x: x IS NOT NULL) AS reasons
+      FROM n)
+SELECT id, reasons FROM r WHERE len(reasons) > 0
+"""
+
 QUARANTINE_PURCHASES_SQL = """
 WITH o AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at) = 1),
 r AS (SELECT order_id,

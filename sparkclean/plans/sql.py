@@ -61,6 +61,11 @@ def reference_sql() -> dict[str, str]:
         "quarantine_purchases": reports.QUARANTINE_PURCHASES_SQL,
         "price_style_breakdown": reports.PRICE_STYLE_BREAKDOWN_SQL,
         "fix_conflicts": reports.FIX_CONFLICTS_SQL,
+        "normalize_dates": normalize.NORMALIZE_DATES_SQL,
+        "date_style_breakdown": profile.DATE_STYLE_BREAKDOWN_SQL,
+        "consistency_cleanup": cleanup.CONSISTENCY_CLEANUP_SQL,
+        "quarantine_contacts": reports.QUARANTINE_CONTACTS_SQL,
+        "apply_merge_requests": fixes.APPLY_MERGE_REQUESTS_SQL,
         "column_nulls": profile.COLUMN_NULLS_SQL,
         "column_cardinality": profile.COLUMN_CARDINALITY_SQL,
         "ingest_contacts": ingest.INGEST_CONTACTS_SQL,
