@@ -31,6 +31,19 @@ from sparkclean.functions.missing import column_type, is_missing, require_column
 # Defaults used when the people columns are filled without a value.
 PEOPLE_DEFAULTS = {"age": 0.0, "salary": 0.0, "department": "Unknown", "city": "Unknown", "score": 0.0}
 
+FILL_NULLS_SQL = """
+SELECT id, name, age, salary, coalesce(department, 'Unassigned') AS department, city, score FROM people
+"""
+
+DROP_NULLS_COLUMN_SQL = "SELECT * FROM people WHERE age IS NOT NULL AND NOT isnan(age)"
+
+DROP_NULLS_ANY_SQL = """
+SELECT * FROM people
+WHERE id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL AND NOT isnan(age)
+  AND salary IS NOT NULL AND NOT isnan(salary) AND department IS NOT NULL AND city IS NOT NULL
+  AND score IS NOT NULL AND NOT isnan(score)
+"""
+
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 

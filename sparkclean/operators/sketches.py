@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 
 from sparkclean.functions.missing import is_missing
 
+HEAVY_EMAILS_SQL = """
+SELECT lower(email) AS email, count(*) AS approx_count FROM contacts
+WHERE email IS NOT NULL
+GROUP BY 1 HAVING count(*) > 0.0075 * (SELECT count(*) FROM contacts)
+"""
+
 # Largest candidate list that is broadcast to every task; above it the join shuffles.
 BROADCAST_CANDIDATES = 100_000
 

@@ -134,6 +134,19 @@ SELECT dedup_score, date_score, phone_score,
 FROM s
 """
 
+TYPE_CONFORMANCE_SQL = """
+WITH t AS (
+  SELECT 'accounts' AS table_name, 'age' AS column_name, (SELECT typeof(age) FROM accounts LIMIT 1) AS t
+  UNION ALL SELECT 'purchases', 'price', (SELECT typeof(price) FROM purchases LIMIT 1)),
+c AS (
+  SELECT table_name, column_name,
+         CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(t) END AS actual_type,
+         CASE WHEN column_name = 'age' THEN t IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')
+              ELSE t IN ('FLOAT', 'DOUBLE') END AS conforms
+  FROM t)
+SELECT *, (SELECT avg(CAST(conforms AS INTEGER)) FROM c) AS type_score FROM c
+"""
+
 ISSUE_SNAPSHOT_SQL = """
 SELECT 'completeness' AS scenario, 'missing_age' AS rule,
        (SELECT count(*) FROM people WHERE age IS NULL OR isnan(age)) AS issue_count

@@ -7,7 +7,7 @@ compare.
 
 from __future__ import annotations
 
-from sparkclean.operators import casts, dedup, fixes, integrity, normalize, outliers, profile
+from sparkclean.operators import casts, dedup, fixes, integrity, normalize, nulls, outliers, profile, sketches
 from sparkclean.plans import cleanup, quality, reports
 from sparkclean.sources import ingest, inject
 from sparkclean.streaming import contacts as contact_streams
@@ -66,6 +66,13 @@ def reference_sql() -> dict[str, str]:
         "consistency_cleanup": cleanup.CONSISTENCY_CLEANUP_SQL,
         "quarantine_contacts": reports.QUARANTINE_CONTACTS_SQL,
         "apply_merge_requests": fixes.APPLY_MERGE_REQUESTS_SQL,
+        "fill_nulls": nulls.FILL_NULLS_SQL,
+        "drop_nulls_column": nulls.DROP_NULLS_COLUMN_SQL,
+        "drop_nulls_any": nulls.DROP_NULLS_ANY_SQL,
+        "heavy_emails": sketches.HEAVY_EMAILS_SQL,
+        "type_conformance": quality.TYPE_CONFORMANCE_SQL,
+        "inject_formats": inject.INJECT_FORMATS_SQL,
+        "inject_orphans": inject.INJECT_ORPHANS_SQL,
         "column_nulls": profile.COLUMN_NULLS_SQL,
         "column_cardinality": profile.COLUMN_CARDINALITY_SQL,
         "ingest_contacts": ingest.INGEST_CONTACTS_SQL,

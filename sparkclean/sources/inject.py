@@ -67,6 +67,29 @@ UNION ALL SELECT id + 2000000000, name, upper(email), score FROM base WHERE id %
 """
 
 
+INJECT_FORMATS_SQL = """
+SELECT o_orderkey AS id,
+       CASE o_orderkey % 10
+         WHEN 0 THEN strftime(o_orderdate, '%Y-%m-%d') WHEN 1 THEN strftime(o_orderdate, '%d-%m-%Y')
+         WHEN 2 THEN strftime(o_orderdate, '%m/%d/%Y') WHEN 3 THEN strftime(o_orderdate, '%d/%m/%Y')
+         WHEN 4 THEN strftime(o_orderdate, '%b %d %Y') WHEN 5 THEN strftime(o_orderdate, '%B %d %Y')
+         WHEN 6 THEN strftime(o_orderdate, '%d %b %Y') WHEN 7 THEN strftime(o_orderdate, '%d %B %Y')
+         WHEN 8 THEN strftime(o_orderdate, '%Y%m%d') ELSE strftime(o_orderdate, '%Y/%m/%d') END AS join_date,
+       CASE o_orderkey % 4
+         WHEN 0 THEN p WHEN 1 THEN '+91-' || p[1:5] || '-' || p[6:10]
+         WHEN 2 THEN p[1:5] || ' ' || p[6:10] ELSE '(' || p[1:3] || ') ' || p[4:6] || '-' || p[7:10] END AS phone
+FROM (SELECT *, CAST(9000000000 + o_orderkey AS VARCHAR) AS p FROM orders)
+"""
+
+INJECT_ORPHANS_SQL = """
+SELECT o_orderkey AS order_id,
+       CASE WHEN o_orderkey % 5 = 0 THEN o_custkey + 1000000000 ELSE o_custkey END AS customer_id,
+       ['$', '', '€', 'Rs.'][o_orderkey % 4 + 1] || CAST(CAST(o_totalprice AS DECIMAL(20,2)) AS VARCHAR) AS price,
+       1 + o_orderkey % 9 AS quantity
+FROM orders
+"""
+
+
 def _blank_every(value: Column, key: Column, every: int) -> Column:
     return F.when(F.pmod(key, F.lit(every)) != 0, value)
 
