@@ -10,6 +10,7 @@ import pytest
 
 from sparkclean.plans import jobs
 from sparkclean.plans.sql import reference_sql
+from sparkclean.streaming import jobs as stream_jobs
 
 SQL = reference_sql()
 
@@ -39,7 +40,8 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, sf001, duck, name):
-    df = getattr(jobs, name)(spark, sf001)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, sf001)
     got = [tuple(_norm(x) for x in r) for r in df.collect()]
     res = duck.sql(SQL[name])
     cols = res.columns
