@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkclean.functions.missing import is_missing
+from sparkclean.session import work_root
 
 HEAVY_EMAILS_SQL = """
 SELECT lower(email) AS email, count(*) AS approx_count FROM contacts
@@ -72,6 +73,11 @@ def iqr_balance_outliers(accounts: DataFrame, value: str = "balance", group: str
         (F.col("p75") + F.lit(k) * iqr).alias("high_fence"),
     )
     present = accounts.filter(~is_missing(accounts, value))
+    # One fence row per group value: broadcast when that count is small, else shuffle.
+    work_root(accounts.sparkSession)
+    fences = fences.checkpoint(eager=True)
+    if fences.count() <= BROADCAST_CANDIDATES:
+        fences = F.broadcast(fences)
     joined = present.join(fences, F.col(group).eqNullSafe(F.col("_g")), "inner")
     outside = (F.col(value) < F.col("low_fence")) | (F.col(value) > F.col("high_fence"))
     return joined.filter(outside).select("id", group, value, "low_fence", "high_fence")
@@ -117,8 +123,6 @@ def heavy_hitters(values: DataFrame, min_share: float = 0.005, report_share: flo
 
 def heavy_emails(contacts: DataFrame, min_share: float = 0.005, report_share: float = 0.0075) -> DataFrame:
     """(email, approx_count): lower-cased emails held by a large share of contacts rows."""
-    from sparkclean.session import work_root
-
     work_root(contacts.sparkSession)
     values = contacts.select(F.lower(F.col("email")).alias("value"))
     return heavy_hitters(values, min_share, report_share).select(
