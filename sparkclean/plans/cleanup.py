@@ -87,24 +87,41 @@ def consistency_cleanup(contacts: DataFrame) -> DataFrame:
     return normalize_phones(normalize_dates(deduped, "join_date", "_parsed"), "phone").drop("_parsed")
 
 
-def consistency_report(contacts: DataFrame) -> DataFrame:
-    """One row: rows removed by the exact and by the case-insensitive dedup, dates parsed and failed."""
-    from sparkclean.plans.quality import CONTACT_CONTENT
+def consistency_stage(contacts: DataFrame) -> DataFrame:
+    """The cleaned contacts plus ``_parsed`` (whether the join date was read), for reports."""
+    deduped = dedup_casefold(contacts, "email", "id")
+    return normalize_phones(normalize_dates(deduped, "join_date", "_parsed"), "phone")
+
+
+def consistency_input_counts(contacts: DataFrame) -> DataFrame:
+    """One row over the raw contacts: ``consistency_counts`` plus distinct ids and group counts."""
+    from sparkclean.plans.quality import CONTACT_CONTENT, consistency_counts
 
     distinct_ids = F.count_distinct(F.col("id"))
     exact_groups = F.count_distinct(F.struct(*[F.col(c) for c in CONTACT_CONTENT]))
     email_groups = F.count_distinct(F.struct(F.lower(F.col("email"))))
-    counts = contacts.agg(
-        (distinct_ids - exact_groups).alias("removed_exact"),
-        (exact_groups - email_groups).alias("removed_casefold"),
+    extra = contacts.agg(
+        distinct_ids.alias("distinct_ids"), exact_groups.alias("exact_groups"), email_groups.alias("email_groups")
     )
-    survivors = normalize_dates(dedup_casefold(contacts), "join_date", "_parsed")
-    parsed = survivors.agg(
+    return consistency_counts(contacts).select("*", extra.select(F.struct("*")).scalar().alias("g")).select(
+        "*", "g.distinct_ids", "g.exact_groups", "g.email_groups"
+    ).drop("g")
+
+
+def consistency_report(input_counts: DataFrame, staged: DataFrame) -> DataFrame:
+    """One row: rows removed by the exact and by the case-insensitive dedup, dates parsed and failed.
+
+    ``input_counts`` is ``consistency_input_counts`` of the raw table and
+    ``staged`` is ``consistency_stage`` of it.
+    """
+    parsed = staged.agg(
         F.count_if(F.col("_parsed")).alias("dates_parsed"), F.count_if(~F.col("_parsed")).alias("dates_failed")
     )
-    return counts.select("*", parsed.select(F.struct("*")).scalar().alias("p")).select(
-        "removed_exact", "removed_casefold", "p.dates_parsed", "p.dates_failed"
-    )
+    return input_counts.select(
+        (F.col("distinct_ids") - F.col("exact_groups")).alias("removed_exact"),
+        (F.col("exact_groups") - F.col("email_groups")).alias("removed_casefold"),
+        parsed.select(F.struct("*")).scalar().alias("p"),
+    ).select("removed_exact", "removed_casefold", "p.dates_parsed", "p.dates_failed")
 
 
 def integrity_cleanup(accounts: DataFrame, purchases: DataFrame,

@@ -16,7 +16,7 @@ from sparkclean.operators import fixes as fixes_ops
 from sparkclean.operators import similarity, sketches
 from sparkclean.operators.classify import duplicate_pair_classifier as _classify_pairs
 from sparkclean.plans import cleanup, pipeline, quality, reports
-from sparkclean.session import new_run_dir
+from sparkclean.session import new_run_dir, work_root
 from sparkclean.sources import inject
 from sparkclean.sources.ingest import ingest_contacts as _ingest_contacts
 from sparkclean.sources.tables import read_table
@@ -286,9 +286,12 @@ def consistency_cleanup(spark, base_dir):
     """Deduplicate contacts and normalize dates and phones; write table, report and score."""
     contacts = _read(spark, base_dir, "contacts")
     out = new_run_dir(spark, "consistency_cleanup")
-    written = _write(cleanup.consistency_cleanup(contacts), f"{out}/contacts")
-    _write(cleanup.consistency_report(contacts), f"{out}/report")
-    _write(quality.consistency_score(contacts, written), f"{out}/consistency_score")
+    work_root(spark)
+    staged = cleanup.consistency_stage(contacts).checkpoint(eager=True)
+    written = _write(staged.drop("_parsed"), f"{out}/contacts")
+    counts = cleanup.consistency_input_counts(contacts).checkpoint(eager=True)
+    _write(cleanup.consistency_report(counts, staged), f"{out}/report")
+    _write(quality.consistency_score(contacts, written, before_counts=counts), f"{out}/consistency_score")
     return written
 
 

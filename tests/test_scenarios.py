@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkclean.functions.currency import convert_to_usd
 from sparkclean.functions.prices import parse_price_strip
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers
-from sparkclean.plans import quality
+from sparkclean.plans import cleanup, quality
 
 NAN = float("nan")
 
@@ -80,6 +80,11 @@ def test_consistency_scenario(spark):
     parsed = normalize.normalize_dates(dedup.dedup_casefold(raw), "join_date", "ok")
     assert parsed.filter("ok").count() == 18
     assert {r.join_date for r in parsed.filter("not ok").collect()} == {"2023/08/30"}
+    with_arrival = raw.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    staged = cleanup.consistency_stage(with_arrival)
+    report = cleanup.consistency_report(cleanup.consistency_input_counts(with_arrival), staged).first()
+    assert tuple(report) == (2, 1, 18, 2)
+    assert sorted(r.id for r in cleanup.consistency_cleanup(with_arrival).collect()) == list(range(1, 21))
 
 
 def test_integrity_scenario(spark):
