@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +59,14 @@ def append_changes(batch: DataFrame, batch_id: int, path: str, partition_by: str
     writer.parquet(path)
 
 
+def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The change log at ``path``; empty with ``schema`` (plus the batch id) before any batch wrote."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, {BATCH_ID} bigint")
+
+
 def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row per key of a change log (rows of one batch for one key are identical)."""
     values = [c for c in changes.columns if c not in keys and c != BATCH_ID]

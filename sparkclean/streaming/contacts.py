@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkclean.sources.tables import SCHEMAS
-from sparkclean.streaming.common import append_changes, latest, read_stream, write_changes
+from sparkclean.streaming.common import append_changes, latest, read_changes, read_stream, write_changes
 
 STREAM_CONTACT_DEDUP_SQL = """
 SELECT id, name, email, join_date, phone, score, received_at FROM contacts
 QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY received_at, id) = 1
 """
 
+BEST_SCHEMA = (
+    "match_key string, best struct<received_at:timestamp_ntz,id:bigint,name:string,email:string,"
+    "join_date:string,phone:string,score:double>"
+)
+
 CONTACT_COLUMNS = ["id", "name", "email", "join_date", "phone", "score", "received_at"]
 
 
@@ -37,5 +42,5 @@ def contact_dedup_stream(spark: SparkSession, source: str, changes_path: str, ch
 
 def deduplicated_contacts(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current first record per address."""
-    current = latest(spark.read.parquet(changes_path), ["match_key"])
+    current = latest(read_changes(spark, changes_path, BEST_SCHEMA), ["match_key"])
     return current.select(*[F.col("best")[c].alias(c) for c in CONTACT_COLUMNS])

@@ -8,7 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkclean.operators.fixes import FIX_COLUMNS, apply_fixes
 from sparkclean.sources.tables import SCHEMAS
-from sparkclean.streaming.common import append_changes, append_to_files, latest, read_stream, write_changes
+from sparkclean.streaming.common import (
+    append_changes,
+    append_to_files,
+    latest,
+    read_changes,
+    read_stream,
+    write_changes,
+)
+
+WINNER_SCHEMA = "account_id bigint, column_name string, w struct<issued_at:timestamp_ntz,fix_id:bigint,new_value:double>"
 
 
 def account_fix_stream(spark: SparkSession, source: str, accounts: DataFrame, changes_path: str,
@@ -41,7 +50,7 @@ def account_fix_stream(spark: SparkSession, source: str, accounts: DataFrame, ch
 
 def current_accounts(spark: SparkSession, accounts: DataFrame, changes_path: str) -> DataFrame:
     """Accounts with every winning fix applied (a null fix sets null)."""
-    winners = latest(spark.read.parquet(changes_path), ["account_id", "column_name"]).select(
+    winners = latest(read_changes(spark, changes_path, WINNER_SCHEMA), ["account_id", "column_name"]).select(
         "account_id", "column_name", F.col("w.issued_at").alias("issued_at"), F.col("w.fix_id").alias("fix_id"),
         F.col("w.new_value").alias("new_value"),
     )

@@ -14,7 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkclean.functions.prices import parse_price_strip
 from sparkclean.sources.tables import SCHEMAS
-from sparkclean.streaming.common import append_changes, append_to_files, latest, read_stream, write_changes
+from sparkclean.streaming.common import (
+    append_changes,
+    append_to_files,
+    latest,
+    read_changes,
+    read_stream,
+    write_changes,
+)
+
+HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, order_count bigint, quantity_total bigint"
+DAY_SCHEMA = ("received_date date, row_count bigint, distinct_orders bigint, bad_price_count bigint, "
+              "bad_quantity_count bigint, orphan_count bigint")
 
 _STRIP_AMOUNT = """CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]*\\.?[0-9]*')
                  AND regexp_matches(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]')
@@ -93,7 +104,7 @@ def hourly_counts_stream(spark: SparkSession, source: str, changes_path: str, ch
 
 def hourly_counts(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current hourly counts from the change log."""
-    return latest(spark.read.parquet(changes_path), ["window_start"]).select(
+    return latest(read_changes(spark, changes_path, HOURLY_SCHEMA), ["window_start"]).select(
         "window_start", "window_end", "order_count", "quantity_total"
     )
 
@@ -140,6 +151,6 @@ def _day_rows(keys: DataFrame) -> DataFrame:
 
 def quality_monitor(spark: SparkSession, changes_path: str) -> DataFrame:
     """The current per-day counts from the day change log."""
-    return latest(spark.read.parquet(f"{changes_path}/days"), ["received_date"]).select(
+    return latest(read_changes(spark, f"{changes_path}/days", DAY_SCHEMA), ["received_date"]).select(
         "received_date", "row_count", "distinct_orders", "bad_price_count", "bad_quantity_count", "orphan_count"
     )
