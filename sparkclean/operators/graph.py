@@ -1,9 +1,10 @@
 """Iterative graph operators over edge tables, in rounds of joins and aggregates.
 
 Each round is a few joins and partial aggregates over the edge and label
-tables; its result is checkpointed to the session's checkpoint folder, so the
-lineage stays one round long and a lost executor recomputes at most one round.
-Convergence is tested with one count per round.
+tables; its result is written to a run folder under the session's checkpoint
+folder and read back, so the lineage stays one round long and a lost executor
+recomputes at most one round. The convergence count of a round is collected
+with ``observe`` while that round is written, so a round is a single job.
 
 - ``connected_components``: min-label propagation with pointer jumping.
 - ``follow_pointers``: pointer jumping (path doubling) to the end of each chain,
@@ -14,19 +15,34 @@ Convergence is tested with one count per round.
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparkclean.session import work_root
+from sparkclean.session import new_run_dir
 
 MAX_ROUNDS = 200
 
+_folders = itertools.count()
 
-def _saved(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+class _Rounds:
+    """Writes each round's table to a fresh folder and returns it read back, with observed metrics."""
+
+    def __init__(self, df: DataFrame, job: str):
+        self.spark = df.sparkSession
+        self.base = new_run_dir(self.spark, job)
+
+    def save(self, df: DataFrame, **metrics: Column):
+        folder = f"{self.base}/{next(_folders)}"
+        if metrics:
+            obs = Observation()
+            df = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
+        df.write.mode("errorifexists").parquet(folder)
+        saved = self.spark.read.parquet(folder)
+        return (saved, obs.get) if metrics else saved
 
 
 def _min_label_rounds(labels: DataFrame, edges: DataFrame) -> DataFrame:
@@ -36,7 +52,8 @@ def _min_label_rounds(labels: DataFrame, edges: DataFrame) -> DataFrame:
     After each step a node also takes the label of its label (pointer jumping),
     which is valid because labels only ever name nodes that reach the node.
     """
-    current = _saved(labels)
+    rounds = _Rounds(labels, "labels")
+    current = rounds.save(labels)
     for _ in range(MAX_ROUNDS):
         incoming = (
             edges.join(current.select(F.col("id").alias("src"), F.col("label").alias("_in")), "src")
@@ -52,10 +69,9 @@ def _min_label_rounds(labels: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = step.join(hop, step["_new"] == hop["_lid"], "left").select(
             "id", "_old", F.least(F.col("_new"), F.coalesce(F.col("_hop"), F.col("_new"))).alias("label")
         )
-        jumped = _saved(jumped)
-        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        jumped, seen = rounds.save(jumped, changed=F.count_if(F.col("label") != F.col("_old")))
         current = jumped.select("id", "label")
-        if changed == 0:
+        if seen["changed"] == 0:
             return current
     raise RuntimeError("label propagation did not converge")
 
@@ -70,7 +86,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.join(ids.select(F.col("id").alias("src")), "src", "left_semi")
-    both = _saved(both.join(ids.select(F.col("id").alias("dst")), "dst", "left_semi").distinct())
+    both = both.join(ids.select(F.col("id").alias("dst")), "dst", "left_semi").distinct()
+    both = _Rounds(both, "edges").save(both)
     labels = ids.select("id", F.col("id").alias("label"))
     return _min_label_rounds(labels, both).select("id", F.col("label").alias("component"))
 
@@ -82,16 +99,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     number of pointers followed. Chains that run into a cycle get null root and
     hops.
     """
-    p = _saved(pointers.select("src", "dst"))
-    n = p.count()
+    rounds = _Rounds(pointers, "pointers")
+    p, seen = rounds.save(pointers.select("src", "dst"), n=F.count(F.lit(1)))
+    n = seen["n"]
     sources = p.select(F.col("src").alias("_s"), F.lit(True).alias("_has"))
     state = p.join(sources, F.col("dst") == F.col("_s"), "left").select(
         "src", F.col("dst").alias("target"), F.lit(1).alias("hops"), F.col("_has").isNull().alias("done")
     )
-    state = _saved(state)
-    rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    for _ in range(rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+    state, seen = rounds.save(state, open=F.count_if(~F.col("done")))
+    for _ in range(max(1, math.ceil(math.log2(n + 1)) + 1)):
+        if seen["open"] == 0:
             break
         ahead = state.select(
             F.col("src").alias("_n"), F.col("target").alias("_t"), F.col("hops").alias("_h"), F.col("done").alias("_d")
@@ -102,7 +119,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("_h")).alias("hops"),
             F.when(F.col("done"), F.col("done")).otherwise(F.col("_d")).alias("done"),
         )
-        state = _saved(state)
+        state, seen = rounds.save(state, open=F.count_if(~F.col("done")))
     return state.select(
         "src",
         F.when(F.col("done"), F.col("target")).alias("root"),
@@ -112,8 +129,9 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 def _trim(edges: DataFrame) -> DataFrame:
     """Drop edges that cannot lie on a cycle, repeatedly, until none can be dropped."""
-    e = _saved(edges)
-    size = e.count()
+    rounds = _Rounds(edges, "trim")
+    e, seen = rounds.save(edges, size=F.count(F.lit(1)))
+    size = seen["size"]
     for _ in range(MAX_ROUNDS):
         if size == 0:
             return e
@@ -121,8 +139,8 @@ def _trim(edges: DataFrame) -> DataFrame:
         has_out = e.select(F.col("src").alias("_node")).distinct()
         kept = e.join(has_in, F.col("src") == F.col("_node"), "left_semi")
         kept = kept.join(has_out, F.col("dst") == F.col("_node"), "left_semi")
-        kept = _saved(kept)
-        kept_size = kept.count()
+        kept, seen = rounds.save(kept, size=F.count(F.lit(1)))
+        kept_size = seen["size"]
         if kept_size == size:
             return kept
         e, size = kept, kept_size
@@ -131,15 +149,17 @@ def _trim(edges: DataFrame) -> DataFrame:
 
 def _backward_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Nodes (id, color) that reach their colour's root using edges inside the colour."""
-    reached = _saved(nodes.filter(F.col("id") == F.col("color")).select("id", "color"))
+    rounds = _Rounds(nodes, "reach")
+    reached, seen = rounds.save(nodes.filter(F.col("id") == F.col("color")).select("id", "color"),
+                                size=F.count(F.lit(1)))
     inner = edges.filter(F.col("src_color") == F.col("dst_color"))
-    size = reached.count()
+    size = seen["size"]
     for _ in range(MAX_ROUNDS):
         new = inner.join(reached.select(F.col("id").alias("dst")), "dst", "left_semi").select(
             F.col("src").alias("id"), F.col("src_color").alias("color")
         )
-        grown = _saved(reached.unionByName(new).distinct())
-        grown_size = grown.count()
+        grown, seen = rounds.save(reached.unionByName(new).distinct(), size=F.count(F.lit(1)))
+        grown_size = seen["size"]
         if grown_size == size:
             return grown
         reached, size = grown, grown_size
@@ -153,6 +173,7 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
     connected component. Self-loops are not considered.
     """
     e = _trim(edges.select("edge_id", "src", "dst").filter(F.col("src") != F.col("dst")))
+    rounds = _Rounds(edges, "cycles")
     found = None
     for _ in range(MAX_ROUNDS):
         if e.limit(1).count() == 0:
@@ -164,14 +185,14 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
             e.join(colors.select(F.col("id").alias("src"), F.col("color").alias("src_color")), "src")
             .join(colors.select(F.col("id").alias("dst"), F.col("color").alias("dst_color")), "dst")
         )
-        colored = _saved(colored)
+        colored = rounds.save(colored)
         scc = _backward_reach(colors, colored)
         s_src = scc.select(F.col("id").alias("src"), F.col("color").alias("_cs"))
         s_dst = scc.select(F.col("id").alias("dst"), F.col("color").alias("_cd"))
         inside = colored.join(s_src, "src").join(s_dst, "dst").filter(F.col("_cs") == F.col("_cd"))
         inside = inside.select("edge_id")
         found = inside if found is None else found.unionByName(inside)
-        found = _saved(found)
+        found = rounds.save(found)
         rest = colored.filter(F.col("src_color") == F.col("dst_color"))
         rest = rest.join(scc.select(F.col("id").alias("src")), "src", "left_anti")
         rest = rest.join(scc.select(F.col("id").alias("dst")), "dst", "left_anti")
