@@ -3,8 +3,8 @@
 Each round is a few joins and partial aggregates over the edge and label
 tables; its result is written to a run folder under the session's checkpoint
 folder and read back, so the lineage stays one round long and a lost executor
-recomputes at most one round. The convergence count of a round is collected
-with ``observe`` while that round is written, so a round is a single job.
+recomputes at most one round. The convergence count of a round is read from
+the written table, which costs one scan of a small Parquet folder.
 
 - ``connected_components``: min-label propagation with pointer jumping.
 - ``follow_pointers``: pointer jumping (path doubling) to the end of each chain,
@@ -18,7 +18,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkclean.session import new_run_dir
@@ -29,7 +29,7 @@ _folders = itertools.count()
 
 
 class _Rounds:
-    """Writes each round's table to a fresh folder and returns it read back, with observed metrics."""
+    """Writes each round's table to a fresh folder and returns it read back, with metrics over it."""
 
     def __init__(self, df: DataFrame, job: str):
         self.spark = df.sparkSession
@@ -37,12 +37,11 @@ class _Rounds:
 
     def save(self, df: DataFrame, **metrics: Column):
         folder = f"{self.base}/{next(_folders)}"
-        if metrics:
-            obs = Observation()
-            df = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
         df.write.mode("errorifexists").parquet(folder)
         saved = self.spark.read.parquet(folder)
-        return (saved, obs.get) if metrics else saved
+        if not metrics:
+            return saved
+        return saved, saved.agg(*[m.alias(k) for k, m in metrics.items()]).first().asDict()
 
 
 def _min_label_rounds(labels: DataFrame, edges: DataFrame) -> DataFrame:
