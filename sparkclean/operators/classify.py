@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkclean.functions.dates import parse_date
@@ -95,3 +95,27 @@ def duplicate_pair_classifier(requests: DataFrame, contacts: DataFrame) -> DataF
     target = feats.filter(F.col("verdict").isNull() | is_holdout(F.col("request_id")))
     scored = model.transform(target)
     return scored.select("request_id", vector_to_array(F.col("probability"))[1].alias("p_approved"))
+
+
+def review_queue(requests: DataFrame, contacts: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` unreviewed requests most likely to name one person, for reviewers to confirm first.
+
+    Columns: rank, request_id, p_approved, and both records' names and emails.
+    The ranking is a top-k (each task keeps its own k best), so only k rows per
+    task travel.
+    """
+    scored = duplicate_pair_classifier(requests, contacts)
+    unreviewed = requests.filter(F.col("verdict").isNull()).select("request_id", "keep_id", "drop_id")
+    top = scored.join(unreviewed, "request_id").orderBy(F.col("p_approved").desc(), "request_id").limit(k)
+    records = dedup_on_key(contacts, "id").select("id", "name", "email")
+    keep = records.select(F.col("id").alias("keep_id"), F.col("name").alias("keep_name"),
+                          F.col("email").alias("keep_email"))
+    drop = records.select(F.col("id").alias("drop_id"), F.col("name").alias("drop_name"),
+                          F.col("email").alias("drop_email"))
+    ranked = top.join(keep, "keep_id").join(drop, "drop_id")
+    # The window spans only the k rows kept by the limit.
+    order = Window.orderBy(F.col("p_approved").desc(), "request_id")
+    return ranked.select(
+        F.row_number().over(order).alias("rank"), "request_id", "p_approved", "keep_id", "keep_name",
+        "keep_email", "drop_id", "drop_name", "drop_email",
+    )

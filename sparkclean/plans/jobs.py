@@ -15,6 +15,7 @@ from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outl
 from sparkclean.operators import fixes as fixes_ops
 from sparkclean.operators import similarity, sketches
 from sparkclean.operators.classify import duplicate_pair_classifier as _classify_pairs
+from sparkclean.operators.classify import review_queue as _review_queue
 from sparkclean.plans import cleanup, pipeline, quality, reports
 from sparkclean.session import new_run_dir, work_root
 from sparkclean.sources import inject
@@ -562,3 +563,8 @@ def near_duplicate_names(spark, base_dir):
 def duplicate_pair_classifier(spark, base_dir):
     """Probability that each unreviewed or held-out merge request names one person."""
     return _classify_pairs(*_read(spark, base_dir, "merge_requests", "contacts"))
+
+
+def merge_request_review_queue(spark, base_dir):
+    """The 100 unreviewed merge requests most likely to name one person, with both records."""
+    return _review_queue(*_read(spark, base_dir, "merge_requests", "contacts"), k=100)

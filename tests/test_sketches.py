@@ -87,3 +87,15 @@ def test_duplicate_pair_classifier_auc(spark, sf01):
     assert n_pos >= 50 and n_neg >= 50
     assert auc >= 0.75
     assert all(0.0 <= r.p_approved <= 1.0 for r in scored.collect())
+
+
+def test_review_queue_ranks_unreviewed_requests(spark, sf001):
+    requests = read_table(spark, sf001, "merge_requests")
+    contacts = read_table(spark, sf001, "contacts")
+    queue = classify.review_queue(requests, contacts, k=10).collect()
+    assert [r["rank"] for r in queue] == list(range(1, len(queue) + 1))
+    assert len(queue) == min(10, classify.pair_features(requests, contacts).filter("verdict is null").count())
+    probs = [r.p_approved for r in queue]
+    assert probs == sorted(probs, reverse=True)
+    unreviewed = {r.request_id for r in requests.filter("verdict is null").collect()}
+    assert {r.request_id for r in queue} <= unreviewed
