@@ -1,10 +1,9 @@
 """Iterative graph operators over edge tables, in rounds of joins and aggregates.
 
 Each round is a few joins and partial aggregates over the edge and label
-tables; its result is written to a run folder under the session's checkpoint
-folder and read back, so the lineage stays one round long and a lost executor
-recomputes at most one round. The convergence count of a round is read from
-the written table, which costs one scan of a small Parquet folder.
+tables; its result is checkpointed to the session's checkpoint folder, so the
+lineage stays one round long and a lost executor recomputes at most one round.
+The convergence count of a round is one aggregate over the saved round.
 
 - ``connected_components``: min-label propagation with pointer jumping.
 - ``follow_pointers``: pointer jumping (path doubling) to the end of each chain,
@@ -15,30 +14,25 @@ the written table, which costs one scan of a small Parquet folder.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkclean.session import new_run_dir
+from sparkclean.session import work_root
 
 MAX_ROUNDS = 200
 
-_folders = itertools.count()
-
 
 class _Rounds:
-    """Writes each round's table to a fresh folder and returns it read back, with metrics over it."""
+    """Saves each round's table with a reliable checkpoint, returning metrics over it when asked."""
 
     def __init__(self, df: DataFrame, job: str):
-        self.spark = df.sparkSession
-        self.base = new_run_dir(self.spark, job)
+        self.job = job
+        work_root(df.sparkSession)
 
     def save(self, df: DataFrame, **metrics: Column):
-        folder = f"{self.base}/{next(_folders)}"
-        df.write.mode("errorifexists").parquet(folder)
-        saved = self.spark.read.parquet(folder)
+        saved = df.checkpoint(eager=True)
         if not metrics:
             return saved
         return saved, saved.agg(*[m.alias(k) for k, m in metrics.items()]).first().asDict()
