@@ -115,8 +115,10 @@ def quality_monitor_stream(spark: SparkSession, source: str, accounts: DataFrame
     """Start per-arrival-day defect counts; each batch also emits the updated day rows.
 
     State is kept per (day, order_id), so distinct orders stay exact; each
-    micro-batch appends its updated keys to ``changes_path/keys`` and the
-    recomputed rows of the days it touched to ``changes_path/days``.
+    micro-batch appends its updated keys to ``changes_path/keys`` (partitioned
+    by day) and the recomputed rows of the days it touched to
+    ``changes_path/days``. Only the touched days' partitions are read back, so a
+    batch costs what its days hold, not the whole history of the stream.
     """
     stream = read_stream(spark, source, SCHEMAS["purchases"], max_files_per_trigger)
     flagged = _with_account_flag(stream, accounts)
@@ -130,10 +132,16 @@ def quality_monitor_stream(spark: SparkSession, source: str, accounts: DataFrame
     days_path = f"{changes_path}/days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_changes(batch, batch_id, keys_path)
-        touched = batch.select("received_date").distinct()
-        keys = latest(batch.sparkSession.read.parquet(keys_path), ["received_date", "order_id"])
-        keys = keys.join(touched, "received_date", "left_semi")
+        staged = batch.persist()
+        # A handful of distinct days per batch: the partition values to read back.
+        days = [r.received_date for r in staged.select("received_date").distinct().collect()]
+        append_changes(staged.hint("rebalance", "received_date"), batch_id, keys_path, partition_by="received_date")
+        staged.unpersist()
+        if not days:
+            return
+        folders = [f"{keys_path}/received_date={d.isoformat()}" for d in days]
+        logged = batch.sparkSession.read.option("basePath", keys_path).parquet(*folders)
+        keys = latest(logged, ["received_date", "order_id"])
         append_changes(_day_rows(keys), batch_id, days_path)
 
     return write_changes(per_order, handle, checkpoint_dir, available_now, processing_time)
