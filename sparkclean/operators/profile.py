@@ -79,6 +79,49 @@ SELECT CASE WHEN join_date IS NULL THEN 'null'
 FROM ({date_parse_sql("contacts", "join_date")}) GROUP BY 1
 """
 
+PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS row_no,
+       coalesce(CAST(id AS VARCHAR), '') AS id,
+       coalesce(CAST(name AS VARCHAR), '') AS name,
+       coalesce(CASE WHEN isnan(age) THEN NULL ELSE CAST(age AS VARCHAR) END, '') AS age,
+       coalesce(CASE WHEN isnan(salary) THEN NULL ELSE CAST(salary AS VARCHAR) END, '') AS salary,
+       coalesce(CAST(department AS VARCHAR), '') AS department,
+       coalesce(CAST(city AS VARCHAR), '') AS city,
+       coalesce(CASE WHEN isnan(score) THEN NULL ELSE CAST(score AS VARCHAR) END, '') AS score
+FROM (SELECT * FROM people ORDER BY id LIMIT 5)
+"""
+
+COLUMN_PROFILE_SQL = """
+WITH top AS (SELECT * FROM accounts ORDER BY id LIMIT 8)
+SELECT 'id' AS column_name, 'bigint' AS data_type,
+       (SELECT count(*) FILTER (WHERE id IS NULL) FROM accounts) AS missing_count,
+       (SELECT list(CAST(id AS VARCHAR) ORDER BY id) FROM top) AS first_values
+UNION ALL
+SELECT 'name' AS column_name, 'string' AS data_type,
+       (SELECT count(*) FILTER (WHERE name IS NULL) FROM accounts) AS missing_count,
+       (SELECT list(CAST(name AS VARCHAR) ORDER BY id) FROM top) AS first_values
+UNION ALL
+SELECT 'age' AS column_name, 'double' AS data_type,
+       (SELECT count(*) FILTER (WHERE age IS NULL OR isnan(age)) FROM accounts) AS missing_count,
+       (SELECT list(CASE WHEN isnan(age) THEN NULL ELSE CAST(age AS VARCHAR) END ORDER BY id) FROM top) AS first_values
+UNION ALL
+SELECT 'country' AS column_name, 'string' AS data_type,
+       (SELECT count(*) FILTER (WHERE country IS NULL) FROM accounts) AS missing_count,
+       (SELECT list(CAST(country AS VARCHAR) ORDER BY id) FROM top) AS first_values
+UNION ALL
+SELECT 'currency' AS column_name, 'string' AS data_type,
+       (SELECT count(*) FILTER (WHERE currency IS NULL) FROM accounts) AS missing_count,
+       (SELECT list(CAST(currency AS VARCHAR) ORDER BY id) FROM top) AS first_values
+UNION ALL
+SELECT 'balance' AS column_name, 'double' AS data_type,
+       (SELECT count(*) FILTER (WHERE balance IS NULL OR isnan(balance)) FROM accounts) AS missing_count,
+       (SELECT list(CASE WHEN isnan(balance) THEN NULL ELSE CAST(balance AS VARCHAR) END ORDER BY id) FROM top) AS first_values
+UNION ALL
+SELECT 'updated_at' AS column_name, 'timestamp_ntz' AS data_type,
+       (SELECT count(*) FILTER (WHERE updated_at IS NULL) FROM accounts) AS missing_count,
+       (SELECT list(CAST(updated_at AS VARCHAR) ORDER BY id) FROM top) AS first_values
+"""
+
 TABLE_PROFILE_SQL = """
 SELECT * FROM (
   SELECT 'accounts' AS table_name, 'id' AS column_name, 'bigint' AS data_type, count(*) AS row_count,

@@ -73,6 +73,8 @@ def reference_sql() -> dict[str, str]:
         "type_conformance": quality.TYPE_CONFORMANCE_SQL,
         "inject_formats": inject.INJECT_FORMATS_SQL,
         "inject_orphans": inject.INJECT_ORPHANS_SQL,
+        "preview": profile.PREVIEW_SQL,
+        "column_profile": profile.COLUMN_PROFILE_SQL,
         "column_nulls": profile.COLUMN_NULLS_SQL,
         "column_cardinality": profile.COLUMN_CARDINALITY_SQL,
         "ingest_contacts": ingest.INGEST_CONTACTS_SQL,
