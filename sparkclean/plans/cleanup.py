@@ -59,6 +59,35 @@ LEFT JOIN (VALUES ('USD', 1.0), ('INR', 0.012), ('EUR', 1.08), ('GBP', 1.27)) AS
   ON f.currency = r.code
 """
 
+INTEGRITY_SCORE_SQL = f"""
+WITH clean AS ({INTEGRITY_CLEANUP_SQL}),
+kept AS (SELECT * FROM purchases p WHERE EXISTS (SELECT 1 FROM accounts a WHERE a.id = p.customer_id)),
+b AS (
+  SELECT (SELECT count(*) FROM accounts WHERE age IS NOT NULL AND NOT isnan(age) AND (age < 0 OR age > 120))
+         + (SELECT count(*) FROM accounts WHERE balance IS NOT NULL AND NOT isnan(balance) AND balance > 9000)
+           AS outliers,
+         (SELECT count(*) FROM purchases p
+           WHERE p.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.id = p.customer_id))
+           AS orphans),
+a AS (
+  SELECT (SELECT count(*) FROM clean WHERE age IS NOT NULL AND (age < 0 OR age > 120))
+         + (SELECT count(*) FROM clean WHERE balance IS NOT NULL AND NOT isnan(balance) AND balance > 9000)
+           AS outliers,
+         (SELECT count(*) FROM kept p
+           WHERE p.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM clean c WHERE c.id = p.customer_id)) AS orphans,
+         (SELECT count(*) FROM clean) AS n,
+         (SELECT count(*) FROM clean WHERE currency = 'USD') AS usd,
+         (SELECT typeof(age) FROM clean LIMIT 1) AS age_type),
+s AS (
+  SELECT (CASE WHEN a.age_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT') THEN 0.5 ELSE 0.0 END) + 0.5
+           AS type_score,
+         CASE WHEN b.orphans = 0 THEN 1.0 ELSE greatest(0.0, 1 - a.orphans / b.orphans) END AS referential_score,
+         CASE WHEN b.outliers = 0 THEN 1.0 ELSE greatest(0.0, 1 - a.outliers / b.outliers) END AS outlier_score,
+         CASE WHEN a.n = 0 THEN 1.0 ELSE a.usd / a.n END AS currency_score
+  FROM a, b)
+SELECT *, round(0.25 * (type_score + referential_score + outlier_score + currency_score), 4) AS total_score FROM s
+"""
+
 CONSISTENCY_CLEANUP_SQL = f"""
 WITH kept AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY id) = 1)
 SELECT id, name, email, coalesce(strftime(_date, '%Y-%m-%d'), join_date) AS join_date,

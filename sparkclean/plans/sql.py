@@ -51,6 +51,7 @@ def reference_sql() -> dict[str, str]:
         "issue_snapshot": quality.ISSUE_SNAPSHOT_SQL,
         "completeness_cleanup": cleanup.COMPLETENESS_CLEANUP_SQL,
         "integrity_cleanup": cleanup.INTEGRITY_CLEANUP_SQL,
+        "integrity_score": cleanup.INTEGRITY_SCORE_SQL,
         "customer_order_value": reports.CUSTOMER_ORDER_VALUE_SQL,
         "usd_balance_by_country": reports.USD_BALANCE_BY_COUNTRY_SQL,
         "outlier_counts_by_country": reports.OUTLIER_COUNTS_BY_COUNTRY_SQL,
