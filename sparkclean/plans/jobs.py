@@ -23,6 +23,97 @@ from sparkclean.sources.ingest import ingest_contacts as _ingest_contacts
 from sparkclean.sources.tables import read_table
 
 
+def _consistency_terms(rel: str) -> str:
+    return f"""SELECT count(*) AS n,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT name, email, join_date, phone, score FROM {rel})) AS exact,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT lower(email) FROM {rel})) AS near,
+       count(*) FILTER (WHERE join_date IS NOT NULL
+                        AND NOT regexp_full_match(join_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) AS bad_dates,
+       count(*) FILTER (WHERE phone IS NOT NULL AND NOT regexp_full_match(phone, '[0-9]{{10}}')) AS bad_phones
+FROM {rel}"""
+
+
+def _missing_terms(rel: str) -> str:
+    return f"""SELECT count(*) FILTER (WHERE age IS NULL OR isnan(age)) AS age,
+       count(*) FILTER (WHERE salary IS NULL OR isnan(salary)) AS salary,
+       count(*) FILTER (WHERE department IS NULL) AS department, count(*) FILTER (WHERE city IS NULL) AS city,
+       count(*) FILTER (WHERE score IS NULL OR isnan(score)) AS score
+FROM {rel}"""
+
+
+QUALITY_SCORECARD_SQL = f"""
+WITH
+people_clean AS ({cleanup.COMPLETENESS_CLEANUP_SQL}),
+contacts_clean AS ({cleanup.CONSISTENCY_CLEANUP_SQL}),
+accounts_clean AS ({cleanup.INTEGRITY_CLEANUP_SQL}),
+purchases_kept AS (SELECT * FROM purchases p WHERE EXISTS (SELECT 1 FROM accounts a WHERE a.id = p.customer_id)),
+mb AS ({_missing_terms("people")}),
+still AS ({_missing_terms("(SELECT c.* FROM people b JOIN people_clean c ON c.id = b.id WHERE (b.age IS NULL OR isnan(b.age)) OR (b.salary IS NULL OR isnan(b.salary)) OR b.department IS NULL OR b.city IS NULL OR (b.score IS NULL OR isnan(b.score)))")}),
+comp AS (
+  SELECT mb.age + mb.salary + mb.department + mb.city + mb.score AS issues_before,
+         (SELECT age + salary + department + city + score FROM ({_missing_terms("people_clean")})) AS issues_after,
+         CASE WHEN mb.age + mb.salary + mb.department + mb.city + mb.score = 0 THEN 1.0 ELSE 0.0 END AS score_before,
+         coalesce((SELECT avg(x) FROM (
+           SELECT CASE WHEN mb.age = 0 THEN NULL ELSE 1 - still.age / mb.age END AS x
+           UNION ALL SELECT CASE WHEN mb.salary = 0 THEN NULL ELSE 1 - still.salary / mb.salary END
+           UNION ALL SELECT CASE WHEN mb.department = 0 THEN NULL ELSE 1 - still.department / mb.department END
+           UNION ALL SELECT CASE WHEN mb.city = 0 THEN NULL ELSE 1 - still.city / mb.city END
+           UNION ALL SELECT CASE WHEN mb.score = 0 THEN NULL ELSE 1 - still.score / mb.score END)), 1.0)
+           AS score_after
+  FROM mb, still),
+cb AS ({_consistency_terms("contacts")}),
+ca AS ({_consistency_terms("contacts_clean")}),
+cons AS (
+  SELECT cb.exact + cb.bad_dates + cb.bad_phones AS issues_before,
+         ca.exact + ca.bad_dates + ca.bad_phones AS issues_after,
+         0.4 * (CASE WHEN cb.exact + cb.near = 0 THEN 1.0 ELSE 0.0 END)
+           + 0.3 * (CASE WHEN cb.n = 0 THEN 1.0 ELSE (cb.n - cb.bad_dates) / cb.n END)
+           + 0.3 * (CASE WHEN cb.n = 0 THEN 1.0 ELSE (cb.n - cb.bad_phones) / cb.n END) AS score_before,
+         0.4 * (CASE WHEN cb.exact + cb.near = 0 THEN 1.0
+                     ELSE greatest(0.0, 1 - (ca.exact + ca.near) / (cb.exact + cb.near)) END)
+           + 0.3 * (CASE WHEN ca.n = 0 THEN 1.0 ELSE (ca.n - ca.bad_dates) / ca.n END)
+           + 0.3 * (CASE WHEN ca.n = 0 THEN 1.0 ELSE (ca.n - ca.bad_phones) / ca.n END) AS score_after
+  FROM cb, ca),
+ib AS (
+  SELECT (SELECT count(*) FROM accounts WHERE age IS NOT NULL AND NOT isnan(age) AND (age < 0 OR age > 120)) AS age_out,
+         (SELECT count(*) FROM accounts WHERE balance IS NOT NULL AND NOT isnan(balance) AND balance > 9000) AS bal_out,
+         (SELECT count(*) FROM purchases p
+           WHERE p.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM accounts a WHERE a.id = p.customer_id)) AS orphans,
+         (SELECT count(*) FROM accounts WHERE currency IS DISTINCT FROM 'USD') AS non_usd,
+         (SELECT count(*) FROM accounts) AS n,
+         (CASE WHEN (SELECT typeof(age) FROM accounts LIMIT 1) IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')
+               THEN 0.5 ELSE 0.0 END)
+         + (CASE WHEN (SELECT typeof(price) FROM purchases LIMIT 1) IN ('FLOAT', 'DOUBLE') THEN 0.5 ELSE 0.0 END)
+           AS types),
+ia AS (
+  SELECT (SELECT count(*) FROM accounts_clean WHERE age IS NOT NULL AND (age < 0 OR age > 120)) AS age_out,
+         (SELECT count(*) FROM accounts_clean WHERE balance IS NOT NULL AND NOT isnan(balance) AND balance > 9000)
+           AS bal_out,
+         (SELECT count(*) FROM purchases_kept p
+           WHERE p.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM accounts_clean c WHERE c.id = p.customer_id))
+           AS orphans,
+         (SELECT count(*) FROM accounts_clean WHERE currency IS DISTINCT FROM 'USD') AS non_usd,
+         (SELECT count(*) FROM accounts_clean) AS n,
+         (CASE WHEN (SELECT typeof(age) FROM accounts_clean LIMIT 1) IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT')
+               THEN 0.5 ELSE 0.0 END) + 0.5 AS types),
+integ AS (
+  SELECT ib.age_out + ib.bal_out + ib.orphans + ib.non_usd AS issues_before,
+         ia.age_out + ia.bal_out + ia.orphans + ia.non_usd AS issues_after,
+         0.25 * (ib.types + (CASE WHEN ib.orphans = 0 THEN 1.0 ELSE 0.0 END)
+                 + (CASE WHEN ib.age_out + ib.bal_out = 0 THEN 1.0 ELSE 0.0 END)
+                 + (CASE WHEN ib.n = 0 THEN 1.0 ELSE (ib.n - ib.non_usd) / ib.n END)) AS score_before,
+         0.25 * (ia.types + (CASE WHEN ib.orphans = 0 THEN 1.0 ELSE greatest(0.0, 1 - ia.orphans / ib.orphans) END)
+                 + (CASE WHEN ib.age_out + ib.bal_out = 0 THEN 1.0
+                         ELSE greatest(0.0, 1 - (ia.age_out + ia.bal_out) / (ib.age_out + ib.bal_out)) END)
+                 + (CASE WHEN ia.n = 0 THEN 1.0 ELSE (ia.n - ia.non_usd) / ia.n END)) AS score_after
+  FROM ib, ia)
+SELECT 'completeness' AS scenario, issues_before, issues_after, round(score_before, 4) AS score_before,
+       round(score_after, 4) AS score_after FROM comp
+UNION ALL SELECT 'consistency', issues_before, issues_after, round(score_before, 4), round(score_after, 4) FROM cons
+UNION ALL SELECT 'integrity', issues_before, issues_after, round(score_before, 4), round(score_after, 4) FROM integ
+"""
+
+
 def _read(spark: SparkSession, base_dir: str, *names: str):
     tables = [read_table(spark, base_dir, n) for n in names]
     return tables[0] if len(tables) == 1 else tables

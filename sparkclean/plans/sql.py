@@ -8,7 +8,7 @@ compare.
 from __future__ import annotations
 
 from sparkclean.operators import casts, dedup, fixes, integrity, normalize, nulls, outliers, profile, sketches
-from sparkclean.plans import cleanup, quality, reports
+from sparkclean.plans import cleanup, jobs, quality, reports
 from sparkclean.sources import ingest, inject
 from sparkclean.streaming import contacts as contact_streams
 from sparkclean.streaming import purchases as purchase_streams
@@ -52,6 +52,7 @@ def reference_sql() -> dict[str, str]:
         "completeness_cleanup": cleanup.COMPLETENESS_CLEANUP_SQL,
         "integrity_cleanup": cleanup.INTEGRITY_CLEANUP_SQL,
         "integrity_score": cleanup.INTEGRITY_SCORE_SQL,
+        "quality_scorecard": jobs.QUALITY_SCORECARD_SQL,
         "customer_order_value": reports.CUSTOMER_ORDER_VALUE_SQL,
         "usd_balance_by_country": reports.USD_BALANCE_BY_COUNTRY_SQL,
         "outlier_counts_by_country": reports.OUTLIER_COUNTS_BY_COUNTRY_SQL,
