@@ -74,15 +74,50 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
     Ids of edges that are not in ``nodes`` are ignored.
+
+    Each round lets every node choose one representative among itself and its
+    neighbours and replaces the edges by edges between representatives. The
+    choice is the smallest id in the first round, which collapses stars at once,
+    and the smallest hash under a new seed later. A random order is expected to
+    remove a fixed share of the nodes of any graph, so the number of rounds
+    grows with the logarithm of the graph's size, for long chains too.
     """
     ids = nodes.select("id").distinct()
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.join(ids.select(F.col("id").alias("src")), "src", "left_semi")
-    both = both.join(ids.select(F.col("id").alias("dst")), "dst", "left_semi").distinct()
-    both = _Rounds(both, "edges").save(both)
-    labels = ids.select("id", F.col("id").alias("label"))
-    return _min_label_rounds(labels, both).select("id", F.col("label").alias("component"))
+    e = e.join(ids.select(F.col("id").alias("src")), "src", "left_semi")
+    e = e.join(ids.select(F.col("id").alias("dst")), "dst", "left_semi")
+    labels = _representatives(e)
+    smallest = _Rounds(labels, "smallest").save(labels.groupBy("label").agg(F.min("id").alias("component")))
+    found = labels.join(smallest, "label").select(F.col("id").alias("_node"), "component")
+    return ids.join(found, F.col("id") == F.col("_node"), "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
+
+
+def _representatives(edges: DataFrame) -> DataFrame:
+    """(id, label) for every node of an edge: nodes are connected exactly when their labels are equal."""
+    rounds = _Rounds(edges, "components")
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    e, levels = rounds.save(both.distinct()), []
+    while not levels or not e.isEmpty():
+        order = F.xxhash64(F.col("dst"), F.lit(len(levels))) if levels else F.lit(0).cast("long")
+        own = F.xxhash64(F.col("src"), F.lit(len(levels))) if levels else F.lit(0).cast("long")
+        best = e.groupBy("src").agg(F.min(F.struct(order.alias("h"), F.col("dst").alias("id"))).alias("best"))
+        best = best.select(
+            F.col("src").alias("id"), F.least(F.struct(own.alias("h"), F.col("src").alias("id")), F.col("best"))["id"].alias("label")
+        )
+        levels.append(rounds.save(best))
+        to_src = levels[-1].select(F.col("id").alias("src"), F.col("label").alias("_a"))
+        to_dst = levels[-1].select(F.col("id").alias("dst"), F.col("label").alias("_b"))
+        e = e.join(to_src, "src").join(to_dst, "dst").filter(F.col("_a") != F.col("_b"))
+        e = rounds.save(e.select(F.col("_a").alias("src"), F.col("_b").alias("dst")).distinct())
+    labels = levels.pop()
+    while levels:
+        above = labels.select(F.col("id").alias("_rep"), F.col("label").alias("_top"))
+        labels = rounds.save(
+            levels.pop().join(above, F.col("label") == F.col("_rep"), "left").select("id", F.coalesce("_top", "label").alias("label"))
+        )
+    return labels
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
