@@ -15,6 +15,7 @@ further encoding. Null texts count as empty ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -47,7 +48,7 @@ class PrefixCounter:
         self.split = PIECE.findall
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.vocabulary = set(self.tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.vocabulary))
+        self.endings = {t[i:] for t in self.vocabulary for i in range(len(t))}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, list[int]] = {}
 
@@ -66,10 +67,10 @@ class PrefixCounter:
         if len(self.pieces) > KEPT_PIECES:
             self.pieces.clear()
         letters = piece.encode().decode("latin-1").translate(LETTERS)
-        vocabulary, pairs = self.vocabulary, self.pairs
+        vocabulary, endings, pairs = self.vocabulary, self.endings, self.pairs
         counts, last = [0], [""]
         for end in range(1, len(letters) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, -1, -1):
                 token = letters[start:end]
                 if token in vocabulary:
                     fits = not start or pairs.get((last[start], token))
@@ -79,6 +80,8 @@ class PrefixCounter:
                         counts.append(counts[start] + 1)
                         last.append(token)
                         break
+                elif token not in endings:
+                    raise ValueError(f"no tokens for {piece!r}")
         self.pieces[piece] = counts
         return counts
 
@@ -130,6 +133,12 @@ class PrefixCounter:
         return (counts[whole - 1] if whole else 0) + self.count(text[begin:end])
 
 
+@lru_cache(maxsize=1)
+def counter_for(definition: str) -> PrefixCounter:
+    """The counter of this process, which keeps its tables from task to task."""
+    return PrefixCounter(definition)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit, limit_end) for every row of ``docs``.
 
@@ -140,7 +149,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT) -> Da
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def counted(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(definition.value)
+        counter = counter_for(definition.value)
         for texts in parts:
             rows = []
             for text in texts:
