@@ -7,7 +7,8 @@
    tasks, gives a latent space. It is fitted on a bounded sample of documents
    together with the items, and has at least one dimension per item.
 3. Every passage of every document is projected and compared with the items by
-   cosine; passages are overlapping windows as long as the longest item.
+   cosine; passages are overlapping windows as long as the longest item. Those
+   that share too little of an item's weight for any further check are passed over.
 4. A candidate counts when the longest common subsequence of words covers most
    of the item's weight (squared, as in the cosine, so frequent words hardly count). With less coverage it counts as a paraphrase only if the
    item's answer is there too: column ``answer`` if the benchmark has one, else
@@ -24,6 +25,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -81,7 +83,8 @@ def known_words(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
         for part in parts:
             ids, places = [], []
             for text in part["text"]:
-                found = np.array([vocabulary.get(w, -1) for w in tokens(text)], dtype=np.int32)
+                words = tokens(text)
+                found = np.fromiter(map(vocabulary.get, words, repeat(-1)), dtype=np.int32, count=len(words))
                 at = np.flatnonzero(found >= 0)
                 ids.append(found[at])
                 places.append(at.astype(np.int32))
@@ -206,7 +209,9 @@ def _search(table: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarr
     full = [max(value[w].sum(), 1e-9) for w in items.words]
     least = PARAPHRASE / 2 * min(full)
     weighted = basis * weights[:, None]
-    targets = _unit(np.stack([weighted[w].sum(axis=0) for w in items.words])).T
+    targets = np.stack([weighted[w].sum(axis=0) for w in items.words])
+    enough = PARAPHRASE / 2 * np.linalg.norm(targets, axis=1)
+    targets = _unit(targets).T
     kind = table.schema["doc_id"].dataType.simpleString()
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -216,8 +221,10 @@ def _search(table: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarr
             wanted = np.flatnonzero(mass[:-1] + mass[1:] >= least)
             for lo in range(0, len(wanted), 8192):
                 some = wanted[lo : lo + 8192]
-                cosine = _unit(p.project(weighted, some)) @ targets
-                for x, item in zip(*np.nonzero(cosine >= MIN_COSINE), strict=True):
+                passages = p.project(weighted, some)
+                shared = passages @ targets
+                cosine = shared / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+                for x, item in zip(*np.nonzero((cosine >= MIN_COSINE) & (shared >= enough)), strict=True):
                     at = np.searchsorted(p.half, some[x])
                     doc = int(np.searchsorted(p.ends, at, side="right"))
                     begin = p.ends[doc - 1] if doc else 0
