@@ -5,11 +5,11 @@ tables; its result is checkpointed to the session's checkpoint folder, so the
 lineage stays one round long and a lost executor recomputes at most one round.
 The convergence count of a round is one aggregate over the saved round.
 
-- ``connected_components``: min-label propagation with pointer jumping.
+- ``connected_components``: repeated contraction of nodes to representatives.
 - ``follow_pointers``: pointer jumping (path doubling) to the end of each chain,
   ``ceil(log2 n) + 1`` rounds at most; chains that never end are cycles.
 - ``edges_on_cycles``: edges inside a strongly connected component, found by
-  trimming nodes without in- or out-edges, then forward/backward colouring.
+  bypassing chains and trimming loose ends, then forward/backward colouring.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from sparkclean.session import work_root
 
-MAX_ROUNDS = 200
-
 
 class _Rounds:
     """Saves each round's table with a reliable checkpoint, returning metrics over it when asked."""
@@ -47,7 +45,7 @@ def _min_label_rounds(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """
     rounds = _Rounds(labels, "labels")
     current = rounds.save(labels)
-    for _ in range(MAX_ROUNDS):
+    while True:
         incoming = (
             edges.join(current.select(F.col("id").alias("src"), F.col("label").alias("_in")), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -66,7 +64,6 @@ def _min_label_rounds(labels: DataFrame, edges: DataFrame) -> DataFrame:
         current = jumped.select("id", "label")
         if seen["changed"] == 0:
             return current
-    raise RuntimeError("label propagation did not converge")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -155,24 +152,58 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     )
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop edges that cannot lie on a cycle, repeatedly, until none can be dropped."""
+def _bypass_chains(edges: DataFrame) -> DataFrame:
+    """``edges`` with every chain of pass-through nodes (one edge in, one edge out) skipped.
+
+    Each edge gets the first other node before and after its chain as its ends, so
+    it lies on a cycle exactly when it did before; its ends are then equal if
+    the chain closes on itself. A ring of pass-through nodes alone has no other
+    node: its edges get null ends.
+    """
+    pairs = edges.select("src", "dst").distinct()
+    outgoing = pairs.groupBy("src").agg(F.count("*").alias("_n"), F.min("dst").alias("_next")).filter("_n = 1")
+    incoming = pairs.groupBy("dst").agg(F.count("*").alias("_m"), F.min("src").alias("_back")).filter("_m = 1")
+    inner = _Rounds(edges, "inner").save(
+        outgoing.join(incoming, F.col("src") == F.col("dst")).select(F.col("src").alias("node"), "_next", "_back")
+    )
+    if inner.isEmpty():
+        return edges
+    after = follow_pointers(inner.select(F.col("node").alias("src"), F.col("_next").alias("dst")))
+    before = follow_pointers(inner.select(F.col("node").alias("src"), F.col("_back").alias("dst")))
+    after = after.select(F.col("src").alias("_a"), F.col("root").alias("_to"))
+    before = before.select(F.col("src").alias("_b"), F.col("root").alias("_from"))
+    return (
+        edges.join(after, F.col("dst") == F.col("_a"), "left")
+        .join(before, F.col("src") == F.col("_b"), "left")
+        .select(
+            "edge_id",
+            F.when(F.col("_b").isNull(), F.col("src")).otherwise(F.col("_from")).alias("src"),
+            F.when(F.col("_a").isNull(), F.col("dst")).otherwise(F.col("_to")).alias("dst"),
+        )
+    )
+
+
+def _trim(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(edges still undecided, edge_id of edges found on cycles).
+
+    Chains are bypassed and edges at loose ends dropped in turn, so trees and
+    long chains or rings are decided in logarithmic rounds.
+    """
     rounds = _Rounds(edges, "trim")
-    e, seen = rounds.save(edges, size=F.count(F.lit(1)))
-    size = seen["size"]
-    for _ in range(MAX_ROUNDS):
-        if size == 0:
-            return e
+    e, found, size = rounds.save(edges), edges.select("edge_id").limit(0), -1
+    while True:
+        short = rounds.save(_bypass_chains(e))
+        closed = F.col("src").isNull() | F.col("dst").isNull() | (F.col("src") == F.col("dst"))
+        found = rounds.save(found.unionByName(short.filter(closed).select("edge_id")))
+        e = short.filter(~closed)
         has_in = e.select(F.col("dst").alias("_node")).distinct()
         has_out = e.select(F.col("src").alias("_node")).distinct()
         kept = e.join(has_in, F.col("src") == F.col("_node"), "left_semi")
         kept = kept.join(has_out, F.col("dst") == F.col("_node"), "left_semi")
-        kept, seen = rounds.save(kept, size=F.count(F.lit(1)))
-        kept_size = seen["size"]
-        if kept_size == size:
-            return kept
-        e, size = kept, kept_size
-    raise RuntimeError("trimming did not converge")
+        e, seen = rounds.save(kept, size=F.count(F.lit(1)))
+        if seen["size"] in (0, size):
+            return e, found
+        size = seen["size"]
 
 
 def _backward_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -182,7 +213,7 @@ def _backward_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                                 size=F.count(F.lit(1)))
     inner = edges.filter(F.col("src_color") == F.col("dst_color"))
     size = seen["size"]
-    for _ in range(MAX_ROUNDS):
+    while True:
         new = inner.join(reached.select(F.col("id").alias("dst")), "dst", "left_semi").select(
             F.col("src").alias("id"), F.col("src_color").alias("color")
         )
@@ -191,7 +222,6 @@ def _backward_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if grown_size == size:
             return grown
         reached, size = grown, grown_size
-    raise RuntimeError("backward search did not converge")
 
 
 def edges_on_cycles(edges: DataFrame) -> DataFrame:
@@ -200,12 +230,9 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
     An edge lies on a cycle exactly when both ends are in one strongly
     connected component. Self-loops are not considered.
     """
-    e = _trim(edges.select("edge_id", "src", "dst").filter(F.col("src") != F.col("dst")))
+    e, found = _trim(edges.select("edge_id", "src", "dst").filter(F.col("src") != F.col("dst")))
     rounds = _Rounds(edges, "cycles")
-    found = None
-    for _ in range(MAX_ROUNDS):
-        if e.limit(1).count() == 0:
-            break
+    while not e.isEmpty():
         nodes = e.select(F.col("src").alias("id")).union(e.select(F.col("dst").alias("id"))).distinct()
         colors = _min_label_rounds(nodes.select("id", F.col("id").alias("label")), e.select("src", "dst"))
         colors = colors.select("id", F.col("label").alias("color"))
@@ -218,13 +245,10 @@ def edges_on_cycles(edges: DataFrame) -> DataFrame:
         s_src = scc.select(F.col("id").alias("src"), F.col("color").alias("_cs"))
         s_dst = scc.select(F.col("id").alias("dst"), F.col("color").alias("_cd"))
         inside = colored.join(s_src, "src").join(s_dst, "dst").filter(F.col("_cs") == F.col("_cd"))
-        inside = inside.select("edge_id")
-        found = inside if found is None else found.unionByName(inside)
-        found = rounds.save(found)
+        found = rounds.save(found.unionByName(inside.select("edge_id")))
         rest = colored.filter(F.col("src_color") == F.col("dst_color"))
         rest = rest.join(scc.select(F.col("id").alias("src")), "src", "left_anti")
         rest = rest.join(scc.select(F.col("id").alias("dst")), "dst", "left_anti")
-        e = _trim(rest.select("edge_id", "src", "dst"))
-    if found is None:
-        return edges.sparkSession.createDataFrame([], "edge_id bigint")
+        e, closed = _trim(rest.select("edge_id", "src", "dst"))
+        found = found.unionByName(closed)
     return found.distinct()

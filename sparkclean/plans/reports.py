@@ -126,16 +126,20 @@ def _orders(purchases: DataFrame) -> DataFrame:
 
 
 def customer_order_value(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account with orders: distinct orders, unreadable prices and the exact sum of readable ones."""
+    """Per account with orders: distinct orders, unreadable prices and the sum of readable ones (exact below 10^28)."""
     orders = _orders(purchases.select("order_id", "customer_id", "price"))
     per_customer = (
         orders.filter(F.col("customer_id").isNotNull())
         .withColumn("_amount", parse_price_strip_decimal(F.col("price")))
+        .withColumn("_number", parse_price_strip(F.col("price")))
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.count_if(F.col("_amount").isNull()).alias("unparsed_count"),
-            F.coalesce(F.sum("_amount"), F.lit(0)).cast("double").alias("price_total"),
+            F.count_if(F.col("_number").isNull()).alias("unparsed_count"),
+            (
+                F.coalesce(F.sum("_amount"), F.lit(0)).cast("double")
+                + F.coalesce(F.sum(F.when(F.col("_amount").isNull(), F.col("_number"))), F.lit(0.0))
+            ).alias("price_total"),
         )
     )
     known = accounts.select(F.col("id").alias("_id"))

@@ -2,8 +2,8 @@
 
 Jobs that write tables put them under the folder the cluster names in
 ``spark.checkpoint.dir`` (a shared file system on a cluster). When the setting
-is missing, as in a local session, one is derived from the warehouse folder and
-recorded in the session so later jobs agree on it.
+is missing in a local session, one is derived from the warehouse folder and
+recorded in the session so later jobs agree on it; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_sparkclean"
         spark.conf.set(_CHECKPOINT_KEY, root)

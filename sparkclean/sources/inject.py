@@ -148,10 +148,11 @@ def contacts_base(orders: DataFrame) -> DataFrame:
 
 
 def _rotate(key: Column, options: list[Column]) -> Column:
+    """Option ``key mod len(options)``; null for a null key."""
     slot = F.pmod(key, F.lit(len(options)))
-    expr = options[-1]
-    for i in reversed(range(len(options) - 1)):
-        expr = F.when(slot == i, options[i]).otherwise(expr)
+    expr = F
+    for i, option in enumerate(options):
+        expr = expr.when(slot == i, option)
     return expr
 
 

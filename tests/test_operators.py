@@ -9,9 +9,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers, profile
+from sparkclean.operators import casts, dedup, graph, integrity, normalize, nulls, outliers, profile
 from sparkclean.operators.fixes import apply_account_fixes, apply_merge_requests, contact_clusters
 from sparkclean.operators.fixes import merge_chain_survivors
+from sparkclean.plans import reports
+from sparkclean.sources import inject
 
 NAN = float("nan")
 T0 = dt.datetime(2024, 1, 1)
@@ -370,3 +372,27 @@ def test_contact_clusters_match_union_find_on_tables(spark, sf001):
     want = {ids[i]: ids[c] for i, c in smallest.items()}
     got = {r.id: r.cluster_id for r in contact_clusters(contacts, requests).collect()}
     assert got == want
+
+
+def test_long_chains_and_rings_are_decided(spark):
+    n = 2000
+    chain = [(i, i, i + 1) for i in range(n)]
+    ring = [(n + i, 10_000 + i, 10_000 + (i + 1) % n) for i in range(n)]
+    tail = [(3 * n, 10_005, 50_000), (3 * n + 1, 50_001, 10_005)]
+    edges = spark.createDataFrame(chain + ring + tail, "edge_id long, src long, dst long")
+    assert {r[0] for r in graph.edges_on_cycles(edges).collect()} == {e for e, _, _ in ring}
+    parts = graph.connected_components(edges.selectExpr("src AS id").union(edges.selectExpr("dst")), edges)
+    assert {r[0] for r in parts.select("component").distinct().collect()} == {0, 10_000}
+
+
+def test_null_nation_gets_no_currency(spark):
+    customer = spark.createDataFrame([(1, "a", None, 1.0, "x"), (2, "b", 0, 1.0, "x")],
+                                     "c_custkey long, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string")
+    assert [r["currency"] is None for r in inject.inject_violations(customer).orderBy("id").collect()] == [True, False]
+
+
+def test_very_large_price_is_read(spark):
+    purchases = spark.createDataFrame([(1, 5, "9" * 30), (2, 5, "n/a"), (3, 5, "$2.50")], "order_id long, customer_id long, price string")
+    row = reports.customer_order_value(purchases, spark.createDataFrame([(5,)], "id long")).first()
+    assert (row["order_count"], row["unparsed_count"]) == (3, 1)
+    assert abs(row["price_total"] - 1e30) < 1e16
