@@ -205,7 +205,9 @@ def contact_clusters(contacts: DataFrame, requests: DataFrame, match_col: str =
     """
     work_root(contacts.sparkSession)
     ids = contacts.select("id", F.lower(F.col(match_col)).alias("_m")).distinct()
-    heads = ids.filter(F.col("_m").isNotNull()).groupBy("_m").agg(F.min("id").alias("_head"))
+    # Grouped by a hash too, so that the heads are shuffled for the join and a hot email can be split there.
+    heads = ids.filter(F.col("_m").isNotNull()).groupBy("_m", F.xxhash64("_m").alias("_hash"))
+    heads = heads.agg(F.min("id").alias("_head")).drop("_hash")
     node_head = ids.join(heads, "_m", "left").select("id", F.coalesce(F.col("_head"), F.col("id")).alias("head"))
     node_head = node_head.checkpoint(eager=True)
     links = check_merge_requests(contacts, requests).filter(F.col("reason").isNull())

@@ -43,9 +43,16 @@ def remove_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Dat
 
 
 def flag_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str, flag: str = "is_orphan") -> DataFrame:
-    """Every child row with boolean ``flag``: true when ``fk`` is null or has no parent."""
+    """Every child row with boolean ``flag``: true when ``fk`` is null or has no parent.
+
+    The parent's distinct keys are grouped by key and hash. That grouping does not
+    partition them for the join, so they are shuffled once more, and adaptive
+    execution can split the child rows of a hot key (it cannot where an
+    aggregate feeds the join directly).
+    """
     require_columns(child, [fk])
-    keys = parent.select(F.col(pk).alias("_pk")).distinct().withColumn("_found", F.lit(True))
+    keys = _parent_keys(parent, pk).groupBy("_pk", F.xxhash64("_pk").alias("_hash")).agg(F.lit(True).alias("_found"))
+    keys = keys.drop("_hash")
     return (
         child.join(keys, F.col(fk) == F.col("_pk"), "left")
         .withColumn(flag, F.col("_found").isNull())

@@ -465,12 +465,12 @@ STANDARD_STEPS = [
 
 
 def apply_steps(spark, base_dir):
-    """Run the standard step list over the four tables; one row per resulting table."""
+    """Run the standard step list over the four tables and write them; one row per written table."""
     tables = dict(zip(
         ("people", "contacts", "accounts", "purchases"),
         _read(spark, base_dir, "people", "contacts", "accounts", "purchases"),
     ))
-    result = pipeline.apply_steps(tables, STANDARD_STEPS)
+    result = pipeline.write_steps(tables, STANDARD_STEPS, new_run_dir(spark, "apply_steps"))
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(df.schema.simpleString()).alias("schema")

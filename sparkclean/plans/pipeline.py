@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkclean.functions.currency import convert_to_usd
 from sparkclean.functions.prices import parse_price_strip
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers
-from sparkclean.operators.fixes import apply_fixes, split_fixes
+from sparkclean.operators.fixes import apply_fixes, apply_merge_requests, split_fixes
 from sparkclean.plans import quality
 from sparkclean.session import work_root
 
@@ -77,6 +77,7 @@ OPERATORS: dict[str, Callable[..., DataFrame]] = {
     "fix_values": lambda tables, df, key, column, fixes: outliers.fix_values(df, key, column, tables[fixes]),
     "apply_fixes": _apply_fixes,
     "convert_currency": _convert_currency,
+    "merge_rows": lambda tables, df, requests: apply_merge_requests(df, tables[requests])[0],
 }
 
 
@@ -96,6 +97,15 @@ def apply_steps(tables: Mapping[str, DataFrame], steps: Sequence[Step]) -> dict[
     return current
 
 
+def write_steps(tables: Mapping[str, DataFrame], steps: Sequence[Step], path: str) -> dict[str, DataFrame]:
+    """Apply ``steps`` in order, write every table below the new folder ``path`` and return them read back."""
+    written = {}
+    for name, df in apply_steps(tables, steps).items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        written[name] = df.sparkSession.read.parquet(f"{path}/{name}")
+    return written
+
+
 def _saved(df: DataFrame) -> DataFrame:
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)

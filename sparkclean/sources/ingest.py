@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sparkclean.operators.dedup import dedup_on_key
-from sparkclean.sources.tables import SCHEMAS, check_schema
+from sparkclean.sources.snapshots import write_snapshot
+from sparkclean.sources.tables import SCHEMAS, check_files
 
 
 INGEST_CONTACTS_SQL = """
@@ -21,24 +22,22 @@ def ingest_contacts(spark: SparkSession, source: str, table_path: str,
                     quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Load contact files, set aside bad rows, drop re-sent copies, write by arrival date.
 
-    The files' schema is checked against the declared one (a missing or
-    differently typed column fails the job). Rows without an id or an arrival
-    time go to ``quarantine_path``. Re-sent copies (same id) collapse to one
-    row, and the table is written to ``table_path`` partitioned by
-    ``received_date``. Both paths must be new: a re-run writes a new snapshot
-    instead of appending to an old one, so no row is ever stored twice.
-    Returns (table, quarantine) as read back from storage.
+    The schema of every file is checked against the declared one (a missing or
+    differently typed column in any of them fails the job before it writes).
+    Rows without an id or an arrival time go to ``quarantine_path``. Re-sent
+    copies (same id) collapse to one row, and the table is written to
+    ``table_path`` partitioned by ``received_date``. Both are snapshot tables:
+    a re-run to the same paths replaces their content, so no row is ever stored
+    twice. Returns (table, quarantine) as read back from storage.
     """
     declared = SCHEMAS["contacts"]
-    check_schema(spark.read.parquet(source).schema, declared, source)
+    check_files(spark, source, declared)
     raw = spark.read.schema(declared).parquet(source)
     bad = F.col("id").isNull() | F.col("received_at").isNull()
-    raw.filter(bad).write.mode("errorifexists").parquet(quarantine_path)
+    held = write_snapshot(raw.filter(bad), quarantine_path)
     good = dedup_on_key(raw.filter(~bad), "id").withColumn("received_date", F.to_date(F.col("received_at")))
     # Rebalancing by date lets adaptive execution size the write tasks: few files per
     # date, and a date holding much of the data is split over several tasks.
-    good = good.hint("rebalance", "received_date")
-    good.write.mode("errorifexists").partitionBy("received_date").parquet(table_path)
+    stored = write_snapshot(good.hint("rebalance", "received_date"), table_path, "received_date")
     table_schema = StructType(declared.fields + [StructField("received_date", DateType())])
-    table = spark.read.schema(table_schema).parquet(table_path)
-    return table, spark.read.schema(declared).parquet(quarantine_path)
+    return spark.read.schema(table_schema).parquet(stored), spark.read.schema(declared).parquet(held)

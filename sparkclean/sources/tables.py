@@ -7,6 +7,9 @@ column of another type fails the job instead of turning into nulls.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -19,6 +22,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+#: File footers read at the same time when every file of a source is checked.
+FOOTER_READS = 16
+
 _TYPES: dict[str, DataType] = {
     "bigint": LongType(),
     "int": IntegerType(),
@@ -86,6 +92,17 @@ def check_schema(actual: StructType, declared: StructType, what: str) -> None:
             )
 
 
+def check_files(spark: SparkSession, source: str, declared: StructType) -> None:
+    """Raise ValueError when any Parquet file of ``source`` lacks a declared column or types it otherwise.
+
+    Reads the footer of each file, several at a time.
+    """
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(source).inputFiles()]
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+            check_schema(schema, declared, file)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema."""
     path = table_path(base_dir, name)

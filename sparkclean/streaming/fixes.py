@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkclean.operators.fixes import FIX_COLUMNS, apply_fixes
+from sparkclean.sources.snapshots import write_snapshot
 from sparkclean.sources.tables import SCHEMAS
 from sparkclean.streaming.common import (
     append_changes,
@@ -55,3 +56,12 @@ def current_accounts(spark: SparkSession, accounts: DataFrame, changes_path: str
         F.col("w.new_value").alias("new_value"),
     )
     return apply_fixes(accounts, winners, FIX_COLUMNS)
+
+
+def store_accounts(spark: SparkSession, accounts: DataFrame, changes_path: str, table_path: str) -> DataFrame:
+    """Bring the accounts table stored at ``table_path`` up to date with the fixes seen so far.
+
+    Run it whenever the stream has caught up. The table is a snapshot table: each
+    run replaces its content, and the same fixes give the same table.
+    """
+    return spark.read.parquet(write_snapshot(current_accounts(spark, accounts, changes_path), table_path))

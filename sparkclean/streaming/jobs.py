@@ -51,9 +51,9 @@ def stream_contact_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_account_fix_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accounts kept current by a stream of fixes."""
+    """Accounts table kept current by a stream of fixes, as stored."""
     out = new_run_dir(spark, "stream_account_fix_upsert")
     accounts = read_table(spark, base_dir, "accounts")
     run_to_end(fixes.account_fix_stream(spark, file_glob(base_dir, "account_fixes.parquet"), accounts,
                                         f"{out}/changes", f"{out}/rejected", f"{out}/checkpoint"))
-    return fixes.current_accounts(spark, accounts, f"{out}/changes")
+    return fixes.store_accounts(spark, accounts, f"{out}/changes", f"{out}/accounts")

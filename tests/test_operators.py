@@ -315,6 +315,7 @@ def test_near_duplicate_names_match_brute_force(spark):
 
 def test_ingest_contacts_checks_schema_and_quarantines(spark, scratch):
     from sparkclean.sources.ingest import ingest_contacts
+    from sparkclean.sources.snapshots import current_snapshot
 
     # Made-up contact rows for the test, with a missing id and a repeated one.
     rows = [(1, "a", "a@x", None, None, 1.0, T0), (1, "a", "a@x", None, None, 1.0, T0),
@@ -325,8 +326,12 @@ def test_ingest_contacts_checks_schema_and_quarantines(spark, scratch):
     table, held = ingest_contacts(spark, src, f"{scratch}/t1", f"{scratch}/q1")
     assert sorted((r.id, str(r.received_date)) for r in table.collect()) == [(1, "2024-01-01"), (3, "2024-05-06")]
     assert held.count() == 2
-    again, _ = ingest_contacts(spark, src, f"{scratch}/t2", f"{scratch}/q2")
-    assert again.count() == table.count()
+    again, _ = ingest_contacts(spark, src, f"{scratch}/t1", f"{scratch}/q1")
+    assert sorted(again.collect()) == sorted(table.collect())
+    assert spark.read.parquet(current_snapshot(spark, f"{scratch}/t1")).count() == 2
+    spark.createDataFrame(rows, CONTACTS).drop("phone").coalesce(1).write.mode("append").parquet(src)
+    with pytest.raises(ValueError, match="phone"):
+        ingest_contacts(spark, src, f"{scratch}/t1", f"{scratch}/q1")
     bad = f"{scratch}/bad"
     spark.createDataFrame([(1, "a")], "id string, name string").write.parquet(bad)
     with pytest.raises(ValueError):

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from sparkclean.plans.pipeline import Step, apply_steps
+from sparkclean.plans.pipeline import Step, apply_steps, write_steps
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -38,6 +38,22 @@ def test_steps_chain_in_order(tables):
     assert tables["accounts"].schema["age"].dataType.simpleString() == "double"
 
 
+def test_written_tables_hold_every_step(spark, tables, scratch):
+    requests = spark.createDataFrame(
+        [(1, 1, 2, T0, "approved"), (2, 2, 1, T0, "rejected")],
+        "request_id bigint, keep_id bigint, drop_id bigint, requested_at timestamp_ntz, verdict string")
+    steps = [
+        Step("accounts", "merge_rows", {"requests": "merge_requests"}),
+        Step("accounts", "convert_currency"),
+        Step("purchases", "parse_prices"),
+    ]
+    out = write_steps({**tables, "merge_requests": requests}, steps, f"{scratch}/steps")
+    stored = spark.read.parquet(f"{scratch}/steps/accounts")
+    assert [(r.id, r.balance, r.currency) for r in stored.collect()] == [(1, 12.0, "USD")]
+    assert sorted((r.order_id, r.price) for r in out["purchases"].collect()) == [(10, 1234.5), (11, 0.3), (12, None)]
+    assert out["merge_requests"].count() == 2
+
+
 def test_unknown_table_or_operator_fails(tables):
     with pytest.raises(ValueError):
         apply_steps(tables, [Step("nope", "cast_int", {"column": "age"})])

@@ -114,7 +114,8 @@ def test_account_fix_upsert_restart(spark, tables, scratch):
                                               f"{out}/rejected", f"{out}/cp", max_files_per_trigger=1)
 
     _run_in_two_halves(tables["account_fixes"], ["fix_id"], incoming, start)
-    got = fix_streams.current_accounts(spark, tables["accounts"], f"{out}/changes")
+    for _ in range(2):
+        got = fix_streams.store_accounts(spark, tables["accounts"], f"{out}/changes", f"{out}/accounts")
     want, rejected = apply_account_fixes(tables["accounts"], tables["account_fixes"])
     assert _canon(got.collect()) == _canon(want.collect())
     assert spark.read.parquet(f"{out}/rejected").count() == rejected.count()
