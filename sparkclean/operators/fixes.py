@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkclean.functions.missing import column_type
+from sparkclean.functions.missing import column_type, is_missing
+from sparkclean.operators.dedup import dedup_on_key
 from sparkclean.operators.graph import connected_components, edges_on_cycles, follow_pointers
 from sparkclean.session import work_root
 
@@ -76,6 +77,28 @@ LEFT JOIN (SELECT * FROM walk WHERE node NOT IN (SELECT drop_id FROM ptr)) e ON
 """
 
 
+GOLDEN_CONTACTS_SQL = f"""
+WITH once AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY id) = 1),
+folded AS (
+  SELECT s.survivor_id, c.* FROM ({MERGE_CHAIN_SURVIVORS_SQL}) s JOIN once c ON c.id = s.drop_id
+  WHERE s.survivor_id IS NOT NULL),
+gaps AS (
+  SELECT survivor_id, count(*) AS merged_count,
+         max(struct_pack(a := received_at, b := id, v := email)) FILTER (WHERE email IS NOT NULL) AS e,
+         max(struct_pack(a := received_at, b := id, v := join_date)) FILTER (WHERE join_date IS NOT NULL) AS j,
+         max(struct_pack(a := received_at, b := id, v := phone)) FILTER (WHERE phone IS NOT NULL) AS p,
+         max(struct_pack(a := received_at, b := id, v := score))
+           FILTER (WHERE score IS NOT NULL AND NOT isnan(score)) AS s
+  FROM folded GROUP BY survivor_id)
+SELECT c.id, c.name, coalesce(c.email, g.e.v) AS email, coalesce(c.join_date, g.j.v) AS join_date,
+       coalesce(c.phone, g.p.v) AS phone,
+       coalesce(CASE WHEN isnan(c.score) THEN NULL ELSE c.score END, g.s.v) AS score, c.received_at,
+       coalesce(g.merged_count, 0) AS merged_count
+FROM once c LEFT JOIN gaps g ON g.survivor_id = c.id
+WHERE c.id NOT IN (SELECT id FROM folded)
+"""
+
+
 def _winning_fixes(fixes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per account_id with a struct column per fixed column (null when not fixed)."""
     aggs = [
@@ -194,6 +217,31 @@ def merge_chain_survivors(contacts: DataFrame, requests: DataFrame) -> DataFrame
     )
 
 
+def golden_contacts(contacts: DataFrame, requests: DataFrame,
+                    fill: Sequence[str] = ("email", "join_date", "phone", "score")) -> DataFrame:
+    """One record per contact left after all approved merges, with its gaps filled from those merged into it.
+
+    A missing value of ``fill`` is taken from the merged record received last that has
+    one, then the larger id. ``merged_count`` is the number of records merged in. Records
+    on a cycle of merges stay.
+    """
+    records = dedup_on_key(contacts, "id")
+    merges = merge_chain_survivors(contacts, requests).filter(F.col("survivor_id").isNotNull())
+    merges = merges.select(F.col("drop_id").alias("id"), "survivor_id").checkpoint()
+    latest = {
+        c: F.max(F.when(~is_missing(contacts, c), F.struct("received_at", "id", F.col(c).alias("value"))))
+        for c in fill
+    }
+    gaps = records.join(merges, "id").groupBy(F.col("survivor_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("merged_count"), *[best.alias(f"_{c}") for c, best in latest.items()]
+    )
+    kept = records.join(merges, "id", "left_anti").join(gaps, "id", "left")
+    filled = {c: F.when(~is_missing(contacts, c), F.col(c)).otherwise(F.col(f"_{c}.value")) for c in fill}
+    return kept.withColumns(filled).select(
+        *contacts.columns, F.coalesce("merged_count", F.lit(0)).cast("bigint").alias("merged_count")
+    )
+
+
 def contact_clusters(contacts: DataFrame, requests: DataFrame, match_col: str = "email") -> DataFrame:
     """(id, cluster_id): connected components of shared lower-cased emails and approved merges.
 

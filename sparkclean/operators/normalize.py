@@ -9,7 +9,7 @@ from sparkclean.functions.currency import convert_to_usd, usd_rate
 from sparkclean.functions.dates import clean_date_text, date_parse_sql, date_style_index, parse_date, valid_date_shape
 from sparkclean.functions.missing import require_columns
 from sparkclean.functions.phones import normalize_phone, valid_phone
-from sparkclean.functions.prices import parse_price_strip, parse_price_token
+from sparkclean.functions.prices import parse_price_decimal_comma, parse_price_strip, parse_price_token
 
 VALIDATE_DATES_SQL = """
 SELECT id, join_date, join_date IS NULL OR regexp_full_match(join_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS is_valid
@@ -43,6 +43,16 @@ SELECT order_id, price,
 FROM purchases
 """
 
+DECIMAL_COMMA_PRICES_SQL = """
+SELECT order_id, price,
+       CAST(CASE WHEN regexp_matches(run, ',[0-9]{1,2}$')
+                 THEN regexp_replace(regexp_replace(run, ',[0-9]{1,2}$', ''), '[.,]', '', 'g')
+                      || '.' || regexp_extract(run, ',([0-9]{1,2})$', 1)
+                 ELSE nullif(replace(regexp_extract(price, '[0-9][0-9,]*(\\.[0-9]+)?', 0), ',', ''), '') END
+            AS DOUBLE) AS price_amount
+FROM (SELECT *, regexp_extract(price, '[0-9]([0-9.,]*[0-9])?', 0) AS run FROM purchases)
+"""
+
 NORMALIZE_DATES_SQL = f"""
 SELECT id, coalesce(strftime(_date, '%Y-%m-%d'), join_date) AS join_date, _date IS NOT NULL AS parsed
 FROM ({date_parse_sql("contacts", "join_date")})
@@ -116,14 +126,16 @@ def validate_phones(df: DataFrame, column: str = "phone", flag: str = "is_valid"
 
 
 def parse_prices(df: DataFrame, column: str = "price", mode: str = "strip", target: str = "price_amount") -> DataFrame:
-    """Adds ``target``: the number in price text, by ``mode`` 'strip' or 'token'."""
+    """Adds ``target``: the number in price text, by ``mode`` 'strip', 'token' or 'decimal_comma'."""
     require_columns(df, [column])
     if mode == "strip":
         value = parse_price_strip(F.col(column))
     elif mode == "token":
         value = parse_price_token(F.col(column))
+    elif mode == "decimal_comma":
+        value = parse_price_decimal_comma(F.col(column))
     else:
-        raise ValueError(f"unknown price mode {mode!r}; use 'strip' or 'token'")
+        raise ValueError(f"unknown price mode {mode!r}; use 'strip', 'token' or 'decimal_comma'")
     return df.withColumn(target, value)
 
 

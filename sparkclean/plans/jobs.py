@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers, profile
 from sparkclean.operators import fixes as fixes_ops
-from sparkclean.operators import similarity, sketches
+from sparkclean.operators import history, similarity, sketches, spellings
 from sparkclean.operators.classify import duplicate_pair_classifier as _classify_pairs
 from sparkclean.operators.classify import review_queue as _review_queue
-from sparkclean.plans import cleanup, pipeline, quality, reports
+from sparkclean.plans import cleanup, ledger, pipeline, quality, reports
 from sparkclean.session import new_run_dir, work_root
 from sparkclean.sources import inject
 from sparkclean.sources.ingest import ingest_contacts as _ingest_contacts
@@ -215,6 +215,24 @@ def parse_prices_token(spark, base_dir):
     )
 
 
+def decimal_comma_prices(spark, base_dir):
+    """Price text read with decimal commas understood."""
+    return normalize.parse_prices(_read(spark, base_dir, "purchases"), mode="decimal_comma").select(
+        "order_id", "price", "price_amount"
+    )
+
+
+def unify_spellings(spark, base_dir):
+    """Spellings of each category value and the one it is written as; writes the three tables so."""
+    columns = spellings.CATEGORY_COLUMNS
+    tables = dict(zip(columns, _read(spark, base_dir, *columns), strict=True))
+    out = new_run_dir(spark, "unify_spellings")
+    found = _write(spellings.find_spellings(tables, columns), f"{out}/spellings")
+    for name, table in tables.items():
+        _write(spellings.rewrite_spellings(table, name, columns[name], found), f"{out}/{name}")
+    return found
+
+
 def convert_currency(spark, base_dir):
     """Account balances in US dollars at fixed rates."""
     converted = normalize.convert_currency(_read(spark, base_dir, "accounts"))
@@ -451,6 +469,40 @@ def cleaning_audit(spark, base_dir):
     )
 
 
+AUDITED_STEPS = [
+    pipeline.Step("contacts", "apply_merge_requests", {"requests": "merge_requests"}),
+    pipeline.Step("contacts", "dedup_casefold"),
+    pipeline.Step("contacts", "normalize_lower", {"column": "email"}),
+    pipeline.Step("contacts", "normalize_phones"),
+    pipeline.Step("contacts", "normalize_lower", {"column": "nickname"}),
+    pipeline.Step("people", "fill_nulls", {"column": "city", "value": "Unknown"}),
+    pipeline.Step("people", "drop_nulls_any"),
+]
+
+
+def audit_steps(spark, base_dir, steps=AUDITED_STEPS):
+    """What each of ``steps`` changed, with the issues left and the score after it; writes the tables."""
+    names = ("people", "contacts", "accounts", "purchases", "merge_requests", "account_fixes")
+    used = {s.table for s in steps} | {v for s in steps for v in s.args.values() if v in names}
+    if used & {"accounts", "purchases"}:
+        used |= {"accounts", "purchases"}
+    tables = {name: _read(spark, base_dir, name) for name in names if name in used}
+    return pipeline.audit_steps(tables, steps, new_run_dir(spark, "audit_steps"))[0]
+
+
+def cleanup_change_log(spark, base_dir):
+    """Every cell that the cleanup jobs change in people, contacts and accounts, and every record they remove."""
+    people, contacts, accounts, purchases, fixes = _read(
+        spark, base_dir, "people", "contacts", "accounts", "purchases", "account_fixes"
+    )
+    log = history.change_log("people", people, cleanup.completeness_cleanup(people))
+    once = dedup.dedup_on_key(contacts, "id")
+    log = log.unionByName(history.change_log("contacts", once, cleanup.consistency_cleanup(once)))
+    cleaned = cleanup.integrity_cleanup(accounts, purchases, fixes)[0]
+    log = log.unionByName(history.change_log("accounts", accounts, cleaned))
+    return _write(log, f"{new_run_dir(spark, 'cleanup_change_log')}/changes")
+
+
 STANDARD_STEPS = [
     pipeline.Step("people", "fill_defaults"),
     pipeline.Step("contacts", "dedup_exact"),
@@ -504,6 +556,18 @@ def apply_merge_requests(spark, base_dir):
     return _write(merged, f"{out}/contacts")
 
 
+def golden_contacts(spark, base_dir):
+    """Contacts after all approved merges, gaps filled from the merged records; writes the table."""
+    work_root(spark)
+    merged = fixes_ops.golden_contacts(*_read(spark, base_dir, "contacts", "merge_requests"))
+    return _write(merged, f"{new_run_dir(spark, 'golden_contacts')}/contacts")
+
+
+def account_balance_history(spark, base_dir):
+    """Changes of each account's balance or currency, and whether a fix or a conversion explains them."""
+    return history.balance_history(*_read(spark, base_dir, "account_versions", "account_fixes"))
+
+
 def contact_clusters(spark, base_dir):
     """Clusters of contacts linked by shared email or approved merges."""
     return fixes_ops.contact_clusters(*_read(spark, base_dir, "contacts", "merge_requests"))
@@ -561,6 +625,18 @@ def customer_order_value(spark, base_dir):
     return reports.customer_order_value(*_read(spark, base_dir, "purchases", "accounts"))
 
 
+def purchase_ledger_usd(spark, base_dir):
+    """Orders of known accounts with their amounts in US dollars; writes ledger, orphaned orders and gap counts."""
+    out = new_run_dir(spark, "purchase_ledger_usd")
+    staged = _write(
+        ledger.purchase_ledger(*_read(spark, base_dir, "purchases", "purchase_currencies", "accounts")),
+        f"{out}/all", partition_by="is_orphan",
+    )
+    rows = staged.filter(~F.col("is_orphan")).drop("is_orphan")
+    _write(ledger.ledger_gaps(rows), f"{out}/gaps")
+    return rows
+
+
 def usd_balance_by_country(spark, base_dir):
     """Account balances in US dollars per stored country."""
     return reports.usd_balance_by_country(_read(spark, base_dir, "accounts"))

@@ -14,8 +14,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from sparkclean.functions.currency import convert_to_usd
+from sparkclean.functions.missing import column_type
 from sparkclean.functions.prices import parse_price_strip
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers
 from sparkclean.operators.fixes import apply_fixes, apply_merge_requests, split_fixes
@@ -77,7 +79,7 @@ OPERATORS: dict[str, Callable[..., DataFrame]] = {
     "fix_values": lambda tables, df, key, column, fixes: outliers.fix_values(df, key, column, tables[fixes]),
     "apply_fixes": _apply_fixes,
     "convert_currency": _convert_currency,
-    "merge_rows": lambda tables, df, requests: apply_merge_requests(df, tables[requests])[0],
+    "apply_merge_requests": lambda tables, df, requests: apply_merge_requests(df, tables[requests])[0],
 }
 
 
@@ -106,6 +108,74 @@ def write_steps(tables: Mapping[str, DataFrame], steps: Sequence[Step], path: st
     return written
 
 
+#: Operators that rewrite one column and keep every row, with the column they take by default.
+CELL_OPERATORS: dict[str, str | None] = {
+    "fill_nulls": None,
+    "normalize_dates": "join_date",
+    "normalize_phones": "phone",
+    "normalize_lower": None,
+    "normalize_upper": None,
+    "parse_prices": "price",
+    "cast_int": None,
+    "cast_float": None,
+    "cast_string": None,
+}
+
+STEP_REPORT_SCHEMA = (
+    "step_no int, table_name string, action string, success boolean, row_count bigint, affected bigint, "
+    "issues_remaining bigint, score double"
+)
+
+
+def _issues_and_score(raw: Mapping[str, DataFrame], now: Mapping[str, DataFrame], name: str) -> tuple[int, float]:
+    """Remaining issues and score of the tables that are judged together with table ``name``."""
+    if name == "people":
+        counts = quality.completeness_counts(now[name]).first()
+        return sum(counts), quality.completeness_score(raw[name], now[name]).first().total_score
+    if name == "contacts":
+        c = quality.consistency_counts(now[name]).first()
+        score = quality.consistency_score(raw[name], now[name]).first().total_score
+        return c.exact_duplicates + c.bad_dates + c.bad_phones, score
+    c = quality.integrity_baseline(now["accounts"], now["purchases"]).first()
+    score = quality.integrity_score(raw["accounts"], raw["purchases"], now["accounts"], now["purchases"])
+    return c.age_outliers + c.balance_outliers + c.orphans + c.non_usd, score.first().total_score
+
+
+def audit_steps(tables: Mapping[str, DataFrame], steps: Sequence[Step],
+                path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """(report, tables): run ``steps`` in order, with one report row per step, and write every table.
+
+    ``affected`` counts the cells whose value changed for an operator that rewrites one
+    column, and the rows removed for any other. A step that names a column its table
+    lacks fails: it changes nothing, and the run goes on. Each step's table is saved below
+    the new folder ``path``, and all tables as the last step left them below ``path``/tables.
+    """
+    current, rows = dict(tables), []
+    spark = next(iter(tables.values())).sparkSession
+    for no, step in enumerate(steps, 1):
+        before = current[step.table]
+        column = step.args.get("column", CELL_OPERATORS.get(step.op))
+        success = column is None or column in before.columns
+        affected = 0
+        if success:
+            cells = step.op in CELL_OPERATORS
+            source = before.withColumn("_before", F.col(column)) if cells else before
+            changed = apply_steps({**current, step.table: source}, [step])[step.table]
+            changed.write.mode("errorifexists").parquet(f"{path}/step-{no}/{step.table}")
+            changed = spark.read.parquet(f"{path}/step-{no}/{step.table}")
+            if cells:
+                numbers = all(isinstance(column_type(changed, c), NumericType) for c in ("_before", column))
+                old, new = (F.col(c).cast("double" if numbers else "string") for c in ("_before", column))
+                affected = changed.filter(~old.eqNullSafe(new)).count()
+                changed = changed.drop("_before")
+            else:
+                affected = before.count() - changed.count()
+            current[step.table] = changed
+        issues, score = _issues_and_score(tables, current, step.table)
+        rows.append((no, step.table, step.op, success, current[step.table].count(), affected, issues, float(score)))
+    return spark.createDataFrame(rows, STEP_REPORT_SCHEMA), write_steps(current, [], f"{path}/tables")
+
+
 def _saved(df: DataFrame) -> DataFrame:
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -7,8 +7,20 @@ compare.
 
 from __future__ import annotations
 
-from sparkclean.operators import casts, dedup, fixes, integrity, normalize, nulls, outliers, profile, sketches
-from sparkclean.plans import cleanup, jobs, quality, reports
+from sparkclean.operators import (
+    casts,
+    dedup,
+    fixes,
+    history,
+    integrity,
+    normalize,
+    nulls,
+    outliers,
+    profile,
+    sketches,
+    spellings,
+)
+from sparkclean.plans import cleanup, jobs, ledger, quality, reports
 from sparkclean.sources import ingest, inject
 from sparkclean.streaming import contacts as contact_streams
 from sparkclean.streaming import purchases as purchase_streams
@@ -17,6 +29,11 @@ from sparkclean.streaming import purchases as purchase_streams
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
+        "account_balance_history": history.ACCOUNT_BALANCE_HISTORY_SQL,
+        "decimal_comma_prices": normalize.DECIMAL_COMMA_PRICES_SQL,
+        "golden_contacts": fixes.GOLDEN_CONTACTS_SQL,
+        "purchase_ledger_usd": ledger.PURCHASE_LEDGER_USD_SQL,
+        "unify_spellings": spellings.UNIFY_SPELLINGS_SQL,
         "null_counts": profile.NULL_COUNTS_SQL,
         "quality_summary": profile.QUALITY_SUMMARY_SQL,
         "null_pattern_counts": profile.NULL_PATTERN_COUNTS_SQL,

@@ -64,6 +64,10 @@ SCHEMAS: dict[str, StructType] = {
     "account_fixes": _schema(
         "fix_id bigint, account_id bigint, column_name string, new_value double, issued_at timestamp_ntz"
     ),
+    "purchase_currencies": _schema("order_id bigint, currency string"),
+    "account_versions": _schema(
+        "version_id bigint, account_id bigint, balance double, currency string, updated_at timestamp_ntz"
+    ),
     "customer": _schema(
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
     ),

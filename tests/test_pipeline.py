@@ -43,7 +43,7 @@ def test_written_tables_hold_every_step(spark, tables, scratch):
         [(1, 1, 2, T0, "approved"), (2, 2, 1, T0, "rejected")],
         "request_id bigint, keep_id bigint, drop_id bigint, requested_at timestamp_ntz, verdict string")
     steps = [
-        Step("accounts", "merge_rows", {"requests": "merge_requests"}),
+        Step("accounts", "apply_merge_requests", {"requests": "merge_requests"}),
         Step("accounts", "convert_currency"),
         Step("purchases", "parse_prices"),
     ]
