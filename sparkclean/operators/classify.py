@@ -42,7 +42,8 @@ def _same(a: Column, b: Column) -> Column:
 
 def pair_features(requests: DataFrame, contacts: DataFrame) -> DataFrame:
     """Requests whose two ids both exist in contacts, with one column per feature in FEATURES."""
-    records = dedup_on_key(contacts, "id").select(
+    named = requests.select(F.explode(F.array("keep_id", "drop_id")).alias("id"))
+    records = dedup_on_key(contacts.join(named, "id", "left_semi"), "id").select(
         "id",
         F.col("email"),
         F.lower(F.col("email")).alias("email_lc"),

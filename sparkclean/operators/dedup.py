@@ -59,10 +59,12 @@ def dedup_exact(df: DataFrame, ignore: Sequence[str] = CONTACT_IGNORE, order_by:
     Nulls equal nulls and NaN equals NaN, as in any Spark grouping.
     """
     require_columns(df, [order_by])
-    content = [F.col(c) for c in df.columns if c not in ignore and c != order_by]
+    content = [c for c in df.columns if c not in ignore and c != order_by]
     if not content:
         raise ValueError("every column is ignored; nothing to compare")
-    return _keep_first(df, content, order_by)
+    others = [c for c in df.columns if c not in content and c != order_by]
+    first = df.groupBy(*content).agg(F.min(F.struct(order_by, *others)).alias("_first"))
+    return first.select("*", "_first.*").select(*df.columns)
 
 
 def dedup_casefold(df: DataFrame, match_col: str = "email", order_by: str = "id") -> DataFrame:

@@ -132,10 +132,10 @@ def split_fixes(accounts: DataFrame, fixes: DataFrame, columns: Sequence[str] =
     return marked.filter(F.col("reason").isNull()).drop("reason"), marked.filter(F.col("reason").isNotNull())
 
 
-def apply_fixes(accounts: DataFrame, valid_fixes: DataFrame, columns: Sequence[str] = FIX_COLUMNS,
+def apply_fixes(accounts: DataFrame, fixes: DataFrame, columns: Sequence[str] = FIX_COLUMNS,
                 key: str = "id", whole: Sequence[str] = ()) -> DataFrame:
     """Set each fixed column to its winning value (nulls included); columns in ``whole`` are truncated."""
-    winners = _winning_fixes(valid_fixes, columns)
+    winners = _winning_fixes(fixes, columns)
     joined = accounts.join(winners, F.col(key) == F.col("account_id"), "left")
     updates = {}
     for c in columns:
@@ -150,8 +150,8 @@ def apply_fixes(accounts: DataFrame, valid_fixes: DataFrame, columns: Sequence[s
 def apply_account_fixes(accounts: DataFrame, fixes: DataFrame,
                         columns: Sequence[str] = FIX_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """(updated accounts, rejected fixes). Applying the same fixes twice changes nothing."""
-    valid, rejected = split_fixes(accounts, fixes, columns)
-    return apply_fixes(accounts, valid, columns), rejected
+    _, rejected = split_fixes(accounts, fixes, columns)
+    return apply_fixes(accounts, fixes, columns), rejected
 
 
 def _contact_ids(contacts: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def similar_keys(keys: DataFrame, threshold: float = 0.8, q: int = 3) -> DataFra
     work_root(keys.sparkSession)
     sets = sets.filter(F.col("n") > 0).checkpoint(eager=True)
     tokens = sets.select("key", "n", F.explode("grams").alias("gram"))
-    freq = tokens.groupBy("gram").agg(F.count(F.lit(1)).alias("_f"))
+    # Grouped by a hash too, so that the counts are shuffled for the join and a hot gram can be split there.
+    freq = tokens.groupBy("gram", F.xxhash64("gram").alias("_hash")).agg(F.count(F.lit(1)).alias("_f")).drop("_hash")
     order = Window.partitionBy("key").orderBy("_f", "gram")
     least_overlap = F.expr(f"(n * {num} + {den} - 1) div {den}")
     ranked = tokens.join(freq, "gram").withColumn("_pos", F.row_number().over(order))

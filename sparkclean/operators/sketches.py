@@ -2,17 +2,15 @@
 
 - distinct counts: HyperLogLog++ (``approx_count_distinct``), mergeable per task
 - quantiles: Greenwald-Khanna summaries (``percentile_approx``), merged per group
-- heavy hitters: every task lists the values above a share of its own rows; a
-  value above that share overall must be above it in at least one task, so the
-  union of the lists is a complete, bounded candidate set that is then counted
-  exactly. No shuffle of the full column is needed.
+- heavy hitters: a sketch of frequent items (``approx_top_k``) names a bounded set of
+  candidates, which are then counted exactly. No shuffle of the full column is needed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,8 @@ WHERE email IS NOT NULL
 GROUP BY 1 HAVING count(*) > 0.0075 * (SELECT count(*) FROM contacts)
 """
 
-# Largest candidate list that is broadcast to every task; above it the join shuffles.
-BROADCAST_CANDIDATES = 100_000
+# Largest table of fences that is broadcast to every task; above it the join shuffles.
+BROADCAST_ROWS = 100_000
 
 
 def approx_column_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -76,55 +74,30 @@ def iqr_balance_outliers(accounts: DataFrame, value: str = "balance", group: str
     # One fence row per group value: broadcast when that count is small, else shuffle.
     work_root(accounts.sparkSession)
     fences = fences.checkpoint(eager=True)
-    if fences.count() <= BROADCAST_CANDIDATES:
+    if fences.count() <= BROADCAST_ROWS:
         fences = F.broadcast(fences)
     joined = present.join(fences, F.col(group).eqNullSafe(F.col("_g")), "inner")
     outside = (F.col(value) < F.col("low_fence")) | (F.col(value) > F.col("high_fence"))
     return joined.filter(outside).select("id", group, value, "low_fence", "high_fence")
 
 
-def _local_heavy(min_share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            values = batch["value"]
-            rows += len(values)
-            part = values.dropna().value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or rows == 0:
-            yield pd.DataFrame({"value": pd.Series([None], dtype=object), "rows": [0]})
-            return
-        heavy = counts[counts > min_share * rows]
-        yield pd.DataFrame({"value": pd.Series([None], dtype=object), "rows": [rows]})
-        if len(heavy):
-            yield pd.DataFrame({"value": heavy.index.astype(object), "rows": [0] * len(heavy)})
-
-    return run
-
-
-def heavy_hitters(values: DataFrame, min_share: float = 0.005, report_share: float = 0.0075) -> DataFrame:
-    """(value, count) for values held by more than ``report_share`` of all rows.
-
-    ``values`` has one column, ``value``. Every value above ``min_share`` is a
-    candidate, so every value above ``report_share`` (>= ``min_share``) is found;
-    counts are exact. Each task keeps a hash table of its own values only.
+def heavy_hitters(values: DataFrame, report_share: float = 0.0075) -> DataFrame:
+    """(value, count) for values held by more than ``report_share`` of all rows, nulls left out.
+
+    ``values`` has one column, ``value``. A sketch of frequent items names the candidates, twice
+    as many as can reach the share and one for null; their counts are then exact.
     """
-    local = values.mapInPandas(_local_heavy(min_share), "value string, rows bigint")
-    local = local.checkpoint(eager=True) if values.sparkSession.sparkContext.getCheckpointDir() else local.cache()
-    total = local.agg(F.sum("rows").alias("n")).scalar()
-    candidates = local.filter(F.col("value").isNotNull()).select("value").distinct()
-    n_candidates = candidates.count()
-    if n_candidates <= BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    counted = values.join(candidates, "value", "left_semi").groupBy("value").agg(F.count(F.lit(1)).alias("count"))
-    return counted.filter(F.col("count") > F.lit(report_share) * total)
-
-
-def heavy_emails(contacts: DataFrame, min_share: float = 0.005, report_share: float = 0.0075) -> DataFrame:
+    k = 2 * math.ceil(1 / report_share) + 1
+    sketch = F.expr(f"approx_top_k(value, {k}, {100 * k})")
+    top = values.agg(sketch.alias("top"), F.count(F.lit(1)).alias("total"))
+    candidates = top.select("total", F.inline("top")).select("total", F.col("item").alias("value"))
+    counted = values.join(F.broadcast(candidates), "value").groupBy("value", "total").agg(F.count(F.lit(1)).alias("count"))
+    return counted.filter(F.col("count") > F.lit(report_share) * F.col("total")).select("value", "count")
+
+
+def heavy_emails(contacts: DataFrame, report_share: float = 0.0075) -> DataFrame:
     """(email, approx_count): lower-cased emails held by a large share of contacts rows."""
-    work_root(contacts.sparkSession)
     values = contacts.select(F.lower(F.col("email")).alias("value"))
-    return heavy_hitters(values, min_share, report_share).select(
+    return heavy_hitters(values, report_share).select(
         F.col("value").alias("email"), F.col("count").alias("approx_count")
     )

@@ -123,18 +123,11 @@ def consistency_stage(contacts: DataFrame) -> DataFrame:
 
 
 def consistency_input_counts(contacts: DataFrame) -> DataFrame:
-    """One row over the raw contacts: ``consistency_counts`` plus distinct ids and group counts."""
-    from sparkclean.plans.quality import CONTACT_CONTENT, consistency_counts
-
-    distinct_ids = F.count_distinct(F.col("id"))
-    exact_groups = F.count_distinct(F.struct(*[F.col(c) for c in CONTACT_CONTENT]))
-    email_groups = F.count_distinct(F.struct(F.lower(F.col("email"))))
-    extra = contacts.agg(
-        distinct_ids.alias("distinct_ids"), exact_groups.alias("exact_groups"), email_groups.alias("email_groups")
-    )
-    return consistency_counts(contacts).select("*", extra.select(F.struct("*")).scalar().alias("g")).select(
-        "*", "g.distinct_ids", "g.exact_groups", "g.email_groups"
-    ).drop("g")
+    """One row over the raw contacts: ``consistency_counts`` plus the number of distinct ids."""
+    from sparkclean.plans.quality import consistency_counts
+
+    ids = contacts.agg(F.count_distinct("id")).scalar()
+    return consistency_counts(contacts).withColumn("distinct_ids", ids)
 
 
 def consistency_report(input_counts: DataFrame, staged: DataFrame) -> DataFrame:
@@ -147,8 +140,8 @@ def consistency_report(input_counts: DataFrame, staged: DataFrame) -> DataFrame:
         F.count_if(F.col("_parsed")).alias("dates_parsed"), F.count_if(~F.col("_parsed")).alias("dates_failed")
     )
     return input_counts.select(
-        (F.col("distinct_ids") - F.col("exact_groups")).alias("removed_exact"),
-        (F.col("exact_groups") - F.col("email_groups")).alias("removed_casefold"),
+        (F.col("distinct_ids") - F.col("row_count") + F.col("exact_duplicates")).alias("removed_exact"),
+        (F.col("near_duplicates") - F.col("exact_duplicates")).alias("removed_casefold"),
         parsed.select(F.struct("*")).scalar().alias("p"),
     ).select("removed_exact", "removed_casefold", "p.dates_parsed", "p.dates_failed")
 
@@ -162,8 +155,8 @@ def integrity_cleanup(accounts: DataFrame, purchases: DataFrame,
     currency relabelled. Purchases: price parsed (strip mode), orphans removed.
     """
     whole_age = cast_int(accounts, "age")
-    valid, ignored = split_fixes(whole_age, fixes)
-    fixed = apply_fixes(whole_age, valid, whole=("age",))
+    _, ignored = split_fixes(whole_age, fixes)
+    fixed = apply_fixes(whole_age, fixes, whole=("age",))
     cleaned = fixed.withColumns(
         {"balance": convert_to_usd(F.col("balance"), F.col("currency")), "currency": F.lit("USD")}
     )

@@ -632,7 +632,7 @@ def purchase_ledger_usd(spark, base_dir):
         ledger.purchase_ledger(*_read(spark, base_dir, "purchases", "purchase_currencies", "accounts")),
         f"{out}/all", partition_by="is_orphan",
     )
-    rows = staged.filter(~F.col("is_orphan")).drop("is_orphan")
+    rows = staged.filter(~F.col("is_orphan").cast("boolean")).drop("is_orphan")
     _write(ledger.ledger_gaps(rows), f"{out}/gaps")
     return rows
 
@@ -678,19 +678,17 @@ def duplicate_phone_groups(spark, base_dir):
 
 
 def quarantine_contacts(spark, base_dir):
-    """Contacts still failing validation after normalization, with reasons; writes both outputs."""
-    out = new_run_dir(spark, "quarantine_contacts")
-    passing, held = reports.contact_quarantine(_read(spark, base_dir, "contacts"))
-    _write(passing, f"{out}/contacts")
-    return _write(held, f"{out}/quarantine").select("id", "reasons")
+    """Contacts still failing validation after normalization, with reasons; writes passing and held rows."""
+    marked = reports.contact_quarantine(_read(spark, base_dir, "contacts"))
+    written = _write(marked, new_run_dir(spark, "quarantine_contacts"), partition_by="is_held")
+    return written.filter(F.col("is_held").cast("boolean")).select("id", "reasons")
 
 
 def quarantine_purchases(spark, base_dir):
-    """Orders with an unreadable price, a bad quantity or no customer, with reasons; writes both."""
-    out = new_run_dir(spark, "quarantine_purchases")
-    passing, held = reports.purchase_quarantine(*_read(spark, base_dir, "purchases", "accounts"))
-    _write(passing, f"{out}/purchases")
-    return _write(held, f"{out}/quarantine").select("order_id", "reasons")
+    """Orders with an unreadable price, a bad quantity or no customer, with reasons; writes passing and held rows."""
+    marked = reports.purchase_quarantine(*_read(spark, base_dir, "purchases", "accounts"))
+    written = _write(marked, new_run_dir(spark, "quarantine_purchases"), partition_by="is_held")
+    return written.filter(F.col("is_held").cast("boolean")).select("order_id", "reasons")
 
 
 # Sketches, similarity and learning

@@ -20,7 +20,7 @@ from sparkclean.functions.currency import convert_to_usd
 from sparkclean.functions.missing import column_type
 from sparkclean.functions.prices import parse_price_strip
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers
-from sparkclean.operators.fixes import apply_fixes, apply_merge_requests, split_fixes
+from sparkclean.operators.fixes import apply_fixes, apply_merge_requests
 from sparkclean.plans import quality
 from sparkclean.session import work_root
 
@@ -39,8 +39,7 @@ def _remove_orphans(tables, df, fk, parent, pk):
 
 
 def _apply_fixes(tables, df, fixes, columns=("age", "balance"), whole=()):
-    valid, _ = split_fixes(df, tables[fixes], tuple(columns))
-    return apply_fixes(df, valid, tuple(columns), whole=tuple(whole))
+    return apply_fixes(df, tables[fixes], tuple(columns), whole=tuple(whole))
 
 
 def _parse_prices(tables, df, column="price", mode="strip"):
@@ -189,7 +188,7 @@ AUDIT_SCHEMA = (
 def _completeness_audit(people: DataFrame) -> list[tuple]:
     out = []
     current = people
-    before_missing = _saved(quality.initially_missing(people))
+    before_missing = _saved(quality.missing_rows(people))
     steps = [("start", None)] + [(f"fill_{c}", c) for c in quality.TRACKED]
     for no, (action, column) in enumerate(steps):
         if column is not None:
@@ -225,8 +224,7 @@ def _consistency_audit(contacts: DataFrame) -> list[tuple]:
 def _integrity_audit(accounts: DataFrame, purchases: DataFrame, fixes: DataFrame) -> list[tuple]:
     def fix_only(column):
         def run(acc, pur):
-            valid, _ = split_fixes(acc, fixes, (column,))
-            return apply_fixes(acc, valid, (column,), whole=("age",)), pur
+            return apply_fixes(acc, fixes, (column,), whole=("age",)), pur
         return run
 
     steps = [

@@ -317,8 +317,8 @@ def _share(good: Column, total: Column) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(good / total)
 
 
-def initially_missing(before: DataFrame, key: str = "id", columns: Sequence[str] = TRACKED) -> DataFrame:
-    """The rows of ``before`` with a missing tracked value: key ``_k`` and one flag per column."""
+def missing_rows(before: DataFrame, key: str = "id", columns: Sequence[str] = TRACKED) -> DataFrame:
+    """The rows of a table with a missing tracked value: key ``_k`` and one flag per column."""
     b_flags = {c: is_missing(before, c) for c in columns}
     any_missing = F.lit(False)
     for flag in b_flags.values():
@@ -332,11 +332,11 @@ def completeness_score(before: DataFrame, after: DataFrame, key: str = "id",
 
     A row dropped from ``after`` counts as resolved. ``total_score`` is the mean
     of the defined column scores (1.0 if none is defined), rounded to 4 places.
-    ``before_missing`` may pass ``initially_missing(before)`` computed once.
+    ``before_missing`` may pass ``missing_rows(before)`` computed once.
     """
-    b = initially_missing(before, key, columns) if before_missing is None else before_missing
-    a = after.groupBy(F.col(key).alias("_k")).agg(
-        *[F.max(is_missing(after, c)).alias(f"_a_{c}") for c in columns]
+    b = missing_rows(before, key, columns) if before_missing is None else before_missing
+    a = missing_rows(after, key, columns).groupBy("_k").agg(
+        *[F.max(f"_b_{c}").alias(f"_a_{c}") for c in columns]
     )
     j = b.join(a, "_k", "left")
     counts = j.agg(

@@ -226,22 +226,19 @@ def _reasons(*pairs) -> F.Column:
     return F.filter(F.array(*[F.when(cond, F.lit(code)) for cond, code in pairs]), lambda x: x.isNotNull())
 
 
-def contact_quarantine(contacts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, normalized; quarantined rows with ``reasons``) after date and phone normalization."""
+def contact_quarantine(contacts: DataFrame) -> DataFrame:
+    """Contacts with normalized dates and phones, ``reasons`` they still fail and ``is_held`` where there is one."""
     norm = normalize_phones(normalize_dates(contacts, "join_date", "_parsed"), "phone").drop("_parsed")
     reasons = _reasons(
         (~valid_date_shape(F.col("join_date")), "bad_date"),
         (~valid_phone(F.col("phone")), "bad_phone"),
         (F.col("email").isNull(), "no_email"),
     )
-    marked = norm.withColumn("reasons", reasons)
-    passing = marked.filter(F.size("reasons") == 0).drop("reasons")
-    held = marked.filter(F.size("reasons") > 0)
-    return passing, held
+    return norm.withColumn("reasons", reasons).withColumn("is_held", F.size("reasons") > 0)
 
 
-def purchase_quarantine(purchases: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(passing orders with ``price_amount``; quarantined orders with ``reasons``), one row per order."""
+def purchase_quarantine(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every order once with ``price_amount``, the ``reasons`` it fails and ``is_held`` where there is one."""
     orders = _orders(purchases).withColumn("price_amount", parse_price_strip(F.col("price")))
     flagged = flag_orphans(orders, "customer_id", accounts, "id", "_orphan")
     reasons = _reasons(
@@ -249,8 +246,7 @@ def purchase_quarantine(purchases: DataFrame, accounts: DataFrame) -> tuple[Data
         (F.col("quantity").isNull() | (F.col("quantity") < 1), "bad_quantity"),
         (F.col("_orphan"), "orphan"),
     )
-    marked = flagged.withColumn("reasons", reasons).drop("_orphan")
-    return marked.filter(F.size("reasons") == 0).drop("reasons"), marked.filter(F.size("reasons") > 0)
+    return flagged.withColumn("reasons", reasons).withColumn("is_held", F.size("reasons") > 0).drop("_orphan")
 
 
 # Price text styles, tried in order; the first pattern matching the trimmed text names the style.

@@ -51,12 +51,9 @@ def write_changes(df: DataFrame, handler: Callable[[DataFrame, int], None], chec
     return _trigger(writer, available_now, processing_time).start()
 
 
-def append_changes(batch: DataFrame, batch_id: int, path: str, partition_by: str | None = None) -> None:
+def append_changes(batch: DataFrame, batch_id: int, path: str) -> None:
     """Append a micro-batch of updated rows to the change log at ``path``, tagged with its batch id."""
-    writer = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
 
 def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:

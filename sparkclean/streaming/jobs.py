@@ -37,8 +37,8 @@ def stream_quality_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-arrival-day purchase defect counts, maintained by a stream."""
     out = new_run_dir(spark, "stream_quality_monitor")
     accounts = read_table(spark, base_dir, "accounts")
-    run_to_end([purchases.quality_monitor_stream(spark, file_glob(base_dir, "purchases.parquet"), accounts,
-                                                 f"{out}/changes", f"{out}/checkpoint")])
+    run_to_end(purchases.quality_monitor_stream(spark, file_glob(base_dir, "purchases.parquet"), accounts,
+                                                f"{out}/changes", f"{out}/checkpoint"))
     return purchases.quality_monitor(spark, f"{out}/changes")
 
 

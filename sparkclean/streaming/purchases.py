@@ -24,8 +24,9 @@ from sparkclean.streaming.common import (
 )
 
 HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, order_count bigint, quantity_total bigint"
-DAY_SCHEMA = ("received_date date, row_count bigint, distinct_orders bigint, bad_price_count bigint, "
-              "bad_quantity_count bigint, orphan_count bigint")
+DEFECT_SCHEMA = ("received_date date, row_count bigint, bad_price_count bigint, bad_quantity_count bigint, "
+                 "orphan_count bigint")
+ORDER_SCHEMA = "received_date date, distinct_orders bigint"
 
 _STRIP_AMOUNT = """CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]*\\.?[0-9]*')
                  AND regexp_matches(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]')
@@ -111,54 +112,36 @@ def hourly_counts(spark: SparkSession, changes_path: str) -> DataFrame:
 
 def quality_monitor_stream(spark: SparkSession, source: str, accounts: DataFrame, changes_path: str,
                            checkpoint_dir: str, available_now: bool = True, processing_time: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start per-arrival-day defect counts; each batch also emits the updated day rows.
-
-    State is kept per (day, order_id), so distinct orders stay exact; each
-    micro-batch appends its updated keys to ``changes_path/keys`` (partitioned
-    by day) and the recomputed rows of the days it touched to
-    ``changes_path/days``. Only the touched days' partitions are read back, so a
-    batch costs what its days hold, not the whole history of the stream.
+                           max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Start per-arrival-day defect counts: one query counts rows and defects, one distinct orders.
+
+    The counts of each day are in the queries' state; a batch appends the new counts of the
+    days it touched to the change logs below ``changes_path``.
     """
     stream = read_stream(spark, source, SCHEMAS["purchases"], max_files_per_trigger)
-    flagged = _with_account_flag(stream, accounts)
-    per_order = flagged.groupBy(F.to_date(F.col("received_at")).alias("received_date"), "order_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(parse_price_strip(F.col("price")).isNull()).alias("bad_price"),
-        F.count_if(F.col("quantity").isNull() | (F.col("quantity") < 1)).alias("bad_quantity"),
-        F.count_if(F.col("_known").isNull()).alias("orphan"),
+    stream = stream.withColumn("received_date", F.to_date(F.col("received_at")))
+    defects = _with_account_flag(stream, accounts).groupBy("received_date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(parse_price_strip(F.col("price")).isNull()).alias("bad_price_count"),
+        F.count_if(F.col("quantity").isNull() | (F.col("quantity") < 1)).alias("bad_quantity_count"),
+        F.count_if(F.col("_known").isNull()).alias("orphan_count"),
     )
-    keys_path = f"{changes_path}/keys"
-    days_path = f"{changes_path}/days"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.persist()
-        # A handful of distinct days per batch: the partition values to read back.
-        days = [r.received_date for r in staged.select("received_date").distinct().collect()]
-        append_changes(staged.hint("rebalance", "received_date"), batch_id, keys_path, partition_by="received_date")
-        staged.unpersist()
-        if not days:
-            return
-        folders = [f"{keys_path}/received_date={d.isoformat()}" for d in days]
-        logged = batch.sparkSession.read.option("basePath", keys_path).parquet(*folders)
-        keys = latest(logged, ["received_date", "order_id"])
-        append_changes(_day_rows(keys), batch_id, days_path)
-
-    return write_changes(per_order, handle, checkpoint_dir, available_now, processing_time)
-
-
-def _day_rows(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("received_date").agg(
-        F.sum("rows").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_orders"),
-        F.sum("bad_price").cast("bigint").alias("bad_price_count"),
-        F.sum("bad_quantity").cast("bigint").alias("bad_quantity_count"),
-        F.sum("orphan").cast("bigint").alias("orphan_count"),
+    orders = stream.select("received_date", "order_id").dropDuplicates().groupBy("received_date").agg(
+        F.count(F.lit(1)).alias("distinct_orders")
     )
+    return [
+        write_changes(counts, lambda b, i, name=name: append_changes(b, i, f"{changes_path}/{name}"),
+                      f"{checkpoint_dir}/{name}", available_now, processing_time)
+        for name, counts in (("defects", defects), ("orders", orders))
+    ]
 
 
 def quality_monitor(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current per-day counts from the day change log."""
-    return latest(read_changes(spark, f"{changes_path}/days", DAY_SCHEMA), ["received_date"]).select(
-        "received_date", "row_count", "distinct_orders", "bad_price_count", "bad_quantity_count", "orphan_count"
+    """The current per-day counts from the change logs."""
+    defects = latest(read_changes(spark, f"{changes_path}/defects", DEFECT_SCHEMA), ["received_date"])
+    orders = latest(read_changes(spark, f"{changes_path}/orders", ORDER_SCHEMA), ["received_date"])
+    same_day = defects["received_date"].eqNullSafe(orders["received_date"])
+    return defects.join(orders, same_day).select(
+        defects["received_date"], "row_count", "distinct_orders", "bad_price_count", "bad_quantity_count",
+        "orphan_count",
     )

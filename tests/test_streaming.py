@@ -71,8 +71,8 @@ def test_hourly_and_monitor_restart(spark, tables, scratch):
         return [
             purchase_streams.hourly_counts_stream(spark, incoming + "/*", f"{out}/hourly", f"{out}/cp1",
                                                   max_files_per_trigger=1),
-            purchase_streams.quality_monitor_stream(spark, incoming + "/*", tables["accounts"], f"{out}/monitor",
-                                                    f"{out}/cp2", max_files_per_trigger=1),
+            *purchase_streams.quality_monitor_stream(spark, incoming + "/*", tables["accounts"], f"{out}/monitor",
+                                                     f"{out}/cp2", max_files_per_trigger=1),
         ]
 
     _run_in_two_halves(tables["purchases"], ["received_at", "order_id"], incoming, start)
