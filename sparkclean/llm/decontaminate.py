@@ -2,15 +2,16 @@
 
 1. Every document is reduced to the positions of those of its words that occur
    in the benchmark; document frequencies over all documents give each word its
-   inverse document frequency as weight.
+   inverse document frequency as weight. No word is without weight, so an item
+   that stands in most documents is found in all of them.
 2. A randomised singular value decomposition of weighted passages, summed over
    tasks, gives a latent space. It is fitted on a bounded sample of documents
    together with the items, and has at least one dimension per item.
-3. Every passage of every document is projected and compared with the items by
-   cosine; passages are overlapping windows as long as the longest item. Those
-   that share too little of an item's weight for any further check are passed over.
+3. Every passage of every document is projected on the items' directions. It is a
+   candidate for an item when that gives a quarter of the item's own length or
+   more. Other words in the passage, however rare, do not count against it.
 4. A candidate counts when the longest common subsequence of words covers most
-   of the item's weight (squared, as in the cosine, so frequent words hardly count). With less coverage it counts as a paraphrase only if the
+   of the item's weight (squared, as in the projection, so frequent words hardly count). With less coverage it counts as a paraphrase only if the
    item's answer is there too: column ``answer`` if the benchmark has one, else
    the item's last sentence.
 
@@ -37,9 +38,10 @@ from sparkclean.session import new_run_dir
 BLOCK_ITEMS = 256
 FIT_DOCUMENTS = 2_000
 EXTRA_DIMENSIONS = 32
-MIN_COSINE = 0.5
-#: Words in a larger share of the documents (and in more than ten) have no weight.
-FREQUENT = 0.1
+#: Weight of words that stand in nearly every document.
+LEAST_WEIGHT = 0.1
+#: Share of an item's weight, in its lightest words, that the search for candidates can do without.
+LIGHT = 0.15
 VERBATIM = 0.8
 PARAPHRASE = 0.5
 
@@ -202,13 +204,26 @@ def common_weight(item: np.ndarray, passage: np.ndarray, weights: np.ndarray) ->
     return float(best[-1])
 
 
-def _search(table: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
+def search_weights(matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``weights`` without the lightest words, as far as no item (row of ``matrix``) loses more than ``LIGHT`` of its weight."""
+    shares = matrix.T * weights[:, None]
+    left = LIGHT * shares.sum(axis=0)
+    kept = weights.copy()
+    for word in np.argsort(weights, kind="stable"):
+        if (shares[word] <= left)[shares[word] > 0].all():
+            left -= shares[word]
+            kept[word] = 0
+    return kept
+
+
+def _search(table: DataFrame, items: Items, weights: np.ndarray, searched: np.ndarray, basis: np.ndarray) -> DataFrame:
     width = items.width
     step = -(-width // 2)
     value = weights**2
-    full = [max(value[w].sum(), 1e-9) for w in items.words]
-    least = PARAPHRASE / 2 * min(full)
-    weighted = basis * weights[:, None]
+    full = [value[w].sum() for w in items.words]
+    mass_of = searched**2
+    least = PARAPHRASE / 2 * min(mass_of[w].sum() for w in items.words)
+    weighted = basis * searched[:, None]
     targets = np.stack([weighted[w].sum(axis=0) for w in items.words])
     enough = PARAPHRASE / 2 * np.linalg.norm(targets, axis=1)
     targets = _unit(targets).T
@@ -216,22 +231,20 @@ def _search(table: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarr
 
     def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            p, found = Passages.of(part, step, weights), {}
-            mass = np.bincount(p.half, value[p.ids], minlength=int(p.half.max(initial=0)) + 2)
+            p, found = Passages.of(part, step, searched), {}
+            mass = np.bincount(p.half, mass_of[p.ids], minlength=int(p.half.max(initial=0)) + 2)
             wanted = np.flatnonzero(mass[:-1] + mass[1:] >= least)
             for lo in range(0, len(wanted), 8192):
                 some = wanted[lo : lo + 8192]
                 passages = p.project(weighted, some)
                 shared = passages @ targets
                 cosine = shared / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                for x, item in zip(*np.nonzero((cosine >= MIN_COSINE) & (shared >= enough)), strict=True):
+                for x, item in zip(*np.nonzero(shared >= enough), strict=True):
                     at = np.searchsorted(p.half, some[x])
                     doc = int(np.searchsorted(p.ends, at, side="right"))
-                    begin = p.ends[doc - 1] if doc else 0
-                    places = p.places[begin : p.ends[doc]]
                     start = p.places[at] // step * step
-                    lo_at, hi_at = np.searchsorted(places, [start - width, start + 2 * step + width])
-                    near = p.ids[begin + lo_at : begin + hi_at]
+                    lo_at, hi_at = np.searchsorted(part["places"].iloc[doc], [start - width, start + 2 * step + width])
+                    near = part["ids"].iloc[doc][lo_at:hi_at]
                     words = items.words[item]
                     if value[words[np.isin(words, near)]].sum() < PARAPHRASE * full[item]:
                         continue
@@ -290,15 +303,17 @@ def _block_leaks(docs: DataFrame, items: Items, path: str) -> DataFrame:
     total = table.count()
     weights = np.full(len(items.vocabulary), np.log1p(total), dtype=np.float32)
     for word, n in table.select(F.explode(F.array_distinct("ids")).alias("w")).groupBy("w").count().collect():
-        weights[word] = np.log((total + 1) / n) if n <= max(10, FREQUENT * total) else 0
+        weights[word] = max(np.log((total + 1) / n), LEAST_WEIGHT)
     matrix = np.zeros((len(items.ids), len(weights)), dtype=np.float32)
     for row, words in zip(matrix, items.words, strict=True):
         np.add.at(row, words, weights[words])
+    searched = search_weights(matrix, weights)
+    matrix *= searched > 0
     share = min(1.0, FIT_DOCUMENTS / max(1, total))
     sample = table.sample(share, seed=1).coalesce(8)
-    basis = latent_space(sample, matrix, weights, -(-items.width // 2))
+    basis = latent_space(sample, matrix, searched, -(-items.width // 2))
     names = spark.createDataFrame(pd.DataFrame({"item": range(len(items.ids)), "item_id": items.ids}))
-    return _search(table, items, weights, basis).join(F.broadcast(names), "item").select(
+    return _search(table, items, weights, searched, basis).join(F.broadcast(names), "item").select(
         "doc_id", "item_id", "overlap", "cosine"
     )
 

@@ -126,6 +126,14 @@ def test_leaks_finds_verbatim_and_paraphrased_items_only(spark, items):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1)}
 
 
+def test_leaks_finds_items_that_many_or_all_documents_hold(spark):
+    common, shared, rare = prose(70, 30), prose(71, 30), prose(72, 200)
+    texts = [f"{prose(700 + i, 40)} {common} {' '.join(rare.split()[i : i + 20])} {shared if i % 3 == 0 else ''}" for i in range(90)]
+    items = spark.createDataFrame([(0, common), (1, shared), (2, rare)], "item_id long, text string")
+    found = decontaminate.leaks(make(spark, texts), items).collect()
+    assert sorted((r["item_id"], r["doc_id"]) for r in found) == [(0, i) for i in range(90)] + [(1, i) for i in range(0, 90, 3)]
+
+
 def test_budgets_cap_sources_and_share_the_excess():
     plan = mixing.budgets({"b": 100, "a": 10, None: 1000})
     assert plan["a"].target == 20
