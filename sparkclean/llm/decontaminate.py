@@ -15,8 +15,10 @@
    item's answer is there too: column ``answer`` if the benchmark has one, else
    the item's last sentence.
 
-Items are taken in blocks of similar length, so memory stays bounded for
-benchmarks of any size. Null and empty texts hold no item; null and empty items
+Passages are overlapping windows as long as the longest item they are compared
+with. Items are compared in groups whose lengths differ by a factor of two at most,
+so a passage fits each of them. They are read in blocks, so memory stays bounded
+for benchmarks of any size. Null and empty texts hold no item; null and empty items
 are found nowhere.
 """
 
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 from sparkclean.session import new_run_dir
 
 BLOCK_ITEMS = 256
+LEAST_WIDTH = 16
 FIT_DOCUMENTS = 2_000
 EXTRA_DIMENSIONS = 32
 #: Weight of words that stand in nearly every document.
@@ -65,7 +68,17 @@ class Items:
 
     @property
     def width(self) -> int:
-        return max(16, *(len(w) for w in self.words))
+        return max(LEAST_WIDTH, *(len(w) for w in self.words))
+
+    def by_length(self) -> list[Items]:
+        """The items in groups; a group's longest has at most twice the words of its shortest, or ``LEAST_WIDTH``."""
+        groups: list[list[int]] = []
+        for n in sorted(range(len(self.ids)), key=lambda n: len(self.words[n])):
+            if not groups or len(self.words[n]) > max(LEAST_WIDTH, 2 * len(self.words[groups[-1][0]])):
+                groups.append([])
+            groups[-1].append(n)
+        pick = lambda values, group: [values[n] for n in group]
+        return [Items(pick(self.ids, g), pick(self.words, g), pick(self.answers, g), self.vocabulary) for g in groups]
 
 
 def read_items(rows: list) -> Items:
@@ -304,15 +317,19 @@ def _block_leaks(docs: DataFrame, items: Items, path: str) -> DataFrame:
     weights = np.full(len(items.vocabulary), np.log1p(total), dtype=np.float32)
     for word, n in table.select(F.explode(F.array_distinct("ids")).alias("w")).groupBy("w").count().collect():
         weights[word] = max(np.log((total + 1) / n), LEAST_WEIGHT)
+    share = min(1.0, FIT_DOCUMENTS / max(1, total))
+    sample = table.sample(share, seed=1).coalesce(8)
+    return reduce(DataFrame.unionByName, [_group_leaks(table, sample, group, weights) for group in items.by_length()])
+
+
+def _group_leaks(table: DataFrame, sample: DataFrame, items: Items, weights: np.ndarray) -> DataFrame:
     matrix = np.zeros((len(items.ids), len(weights)), dtype=np.float32)
     for row, words in zip(matrix, items.words, strict=True):
         np.add.at(row, words, weights[words])
     searched = search_weights(matrix, weights)
     matrix *= searched > 0
-    share = min(1.0, FIT_DOCUMENTS / max(1, total))
-    sample = table.sample(share, seed=1).coalesce(8)
     basis = latent_space(sample, matrix, searched, -(-items.width // 2))
-    names = spark.createDataFrame(pd.DataFrame({"item": range(len(items.ids)), "item_id": items.ids}))
+    names = table.sparkSession.createDataFrame(pd.DataFrame({"item": range(len(items.ids)), "item_id": items.ids}))
     return _search(table, items, weights, searched, basis).join(F.broadcast(names), "item").select(
         "doc_id", "item_id", "overlap", "cosine"
     )

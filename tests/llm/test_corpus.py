@@ -134,6 +134,17 @@ def test_leaks_finds_items_that_many_or_all_documents_hold(spark):
     assert sorted((r["item_id"], r["doc_id"]) for r in found) == [(0, i) for i in range(90)] + [(1, i) for i in range(0, 90, 3)]
 
 
+def test_leaks_compares_short_items_with_short_passages_beside_a_long_item(spark):
+    short, long = prose(80, 20), prose(81, 1000)
+    parts = long.split()
+    scattered = " ".join(f"{w} {' '.join(parts[20 * i : 20 * i + 15])}" for i, w in enumerate(short.split()))
+    texts = [f"{' '.join(parts[:400])} {short} {' '.join(parts[500:900:2])}", scattered, long] + [prose(800 + i, 90) for i in range(30)]
+    items = spark.createDataFrame([(0, short), (1, long)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["cosine"] for r in decontaminate.leaks(make(spark, texts), items).collect()}
+    assert (0, 0) in found and (1, 0) not in found and (2, 1) in found
+    assert found[0, 0] > 0.9
+
+
 def test_budgets_cap_sources_and_share_the_excess():
     plan = mixing.budgets({"b": 100, "a": 10, None: 1000})
     assert plan["a"].target == 20
