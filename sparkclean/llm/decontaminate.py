@@ -5,7 +5,7 @@
    inverse document frequency as weight. No word is without weight, so an item
    that stands in most documents is found in all of them.
 2. A randomised singular value decomposition of weighted passages, summed over
-   tasks, gives a latent space. It is fitted on a bounded sample of documents
+   tasks, gives a latent space. It is fitted on the passages of all documents
    together with the items, and has at least one dimension per item.
 3. Every passage of every document is projected on the items' directions. It is a
    candidate for an item when that gives a quarter of the item's own length or
@@ -39,7 +39,6 @@ from sparkclean.session import new_run_dir
 
 BLOCK_ITEMS = 256
 LEAST_WIDTH = 16
-FIT_DOCUMENTS = 2_000
 EXTRA_DIMENSIONS = 32
 #: Weight of words that stand in nearly every document.
 LEAST_WEIGHT = 0.1
@@ -133,8 +132,9 @@ class Passages:
     def project(self, basis: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Sums of ``basis`` rows over the words of the passages that start at the half passages ``wanted``."""
         needed = np.unique(np.concatenate([wanted, wanted + 1]))
-        mine = np.isin(self.half, needed)
-        half, ids = self.half[mine], self.ids[mine]
+        part = slice(*np.searchsorted(self.half, [needed[0], needed[-1] + 1]))
+        mine = np.isin(self.half[part], needed)
+        half, ids = self.half[part][mine], self.ids[part][mine]
         sums = np.zeros((len(needed), basis.shape[1]), dtype=np.float32)
         if len(ids):
             starts = np.flatnonzero(np.diff(half, prepend=-1))
@@ -169,13 +169,13 @@ def _summed(table: DataFrame, make, shape: tuple[int, int]) -> np.ndarray:
     return total
 
 
-def latent_space(sample: DataFrame, items: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
-    """Basis (words x dimensions) of the randomised decomposition of the sample's passages and the items.
+def latent_space(table: DataFrame, items: np.ndarray, weights: np.ndarray, step: int) -> np.ndarray:
+    """Basis (words x dimensions) of the randomised decomposition of all passages and the items.
 
-    The first pass sums random combinations of passages, whose span holds the
-    leading directions; the second finds the directions within that span.
+    The first pass sums random combinations of passages, whose span together with
+    the items holds the leading directions; the second finds them within that span.
     """
-    size = len(items) + EXTRA_DIMENSIONS
+    size = 2 * EXTRA_DIMENSIONS
     words = len(weights)
 
     def rows(part: pd.DataFrame) -> tuple[Passages, np.ndarray]:
@@ -192,19 +192,22 @@ def latent_space(sample: DataFrame, items: np.ndarray, weights: np.ndarray, step
             out[p.ids[at[starts]]] += np.add.reduceat(signs[p.half[at]] + signs[p.half[at] + 1], starts, axis=0)
         return (out * weights[:, None]).T
 
-    sketch = _summed(sample, combine, (size, words))
+    sketch = _summed(table, combine, (size, words))
     span = np.linalg.qr(np.concatenate([_unit(items), _unit(sketch)]).T)[0].astype(np.float32)
     weighted = span * weights[:, None]
 
     def gram(part: pd.DataFrame) -> np.ndarray:
         p, wanted = rows(part)
-        x = _unit(p.project(weighted, wanted))
-        return x.T @ x
+        total = np.zeros((span.shape[1],) * 2, dtype=np.float32)
+        for lo in range(0, len(wanted), 8192):
+            x = _unit(p.project(weighted, wanted[lo : lo + 8192]))
+            total += x.T @ x
+        return total
 
-    inside = _summed(sample, gram, (span.shape[1],) * 2)
+    inside = _summed(table, gram, (span.shape[1],) * 2)
     own = _unit(items) @ span
     inside = inside / max(np.trace(inside), 1e-9) + own.T @ own
-    return span @ np.linalg.eigh(inside)[1][:, ::-1][:, :size].astype(np.float32)
+    return span @ np.linalg.eigh(inside)[1][:, ::-1][:, : len(items) + EXTRA_DIMENSIONS].astype(np.float32)
 
 
 def common_weight(item: np.ndarray, passage: np.ndarray, weights: np.ndarray) -> float:
@@ -317,18 +320,16 @@ def _block_leaks(docs: DataFrame, items: Items, path: str) -> DataFrame:
     weights = np.full(len(items.vocabulary), np.log1p(total), dtype=np.float32)
     for word, n in table.select(F.explode(F.array_distinct("ids")).alias("w")).groupBy("w").count().collect():
         weights[word] = max(np.log((total + 1) / n), LEAST_WEIGHT)
-    share = min(1.0, FIT_DOCUMENTS / max(1, total))
-    sample = table.sample(share, seed=1).coalesce(8)
-    return reduce(DataFrame.unionByName, [_group_leaks(table, sample, group, weights) for group in items.by_length()])
+    return reduce(DataFrame.unionByName, [_group_leaks(table, group, weights) for group in items.by_length()])
 
 
-def _group_leaks(table: DataFrame, sample: DataFrame, items: Items, weights: np.ndarray) -> DataFrame:
+def _group_leaks(table: DataFrame, items: Items, weights: np.ndarray) -> DataFrame:
     matrix = np.zeros((len(items.ids), len(weights)), dtype=np.float32)
     for row, words in zip(matrix, items.words, strict=True):
         np.add.at(row, words, weights[words])
     searched = search_weights(matrix, weights)
     matrix *= searched > 0
-    basis = latent_space(sample, matrix, searched, -(-items.width // 2))
+    basis = latent_space(table, matrix, searched, -(-items.width // 2))
     names = table.sparkSession.createDataFrame(pd.DataFrame({"item": range(len(items.ids)), "item_id": items.ids}))
     return _search(table, items, weights, searched, basis).join(F.broadcast(names), "item").select(
         "doc_id", "item_id", "overlap", "cosine"

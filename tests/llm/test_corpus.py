@@ -145,6 +145,15 @@ def test_leaks_compares_short_items_with_short_passages_beside_a_long_item(spark
     assert found[0, 0] > 0.9
 
 
+def test_latent_space_is_fitted_on_every_document(spark, items, monkeypatch):
+    seen = []
+    fit = decontaminate.latent_space
+    monkeypatch.setattr(decontaminate, "latent_space", lambda table, *rest: seen.append(table.count()) or fit(table, *rest))
+    docs = spark.range(2500).select(F.col("id").alias("doc_id"), F.lit(prose(50, 5)).alias("text"))
+    decontaminate.leaks(docs, items)
+    assert set(seen) == {2500}
+
+
 def test_budgets_cap_sources_and_share_the_excess():
     plan = mixing.budgets({"b": 100, "a": 10, None: 1000})
     assert plan["a"].target == 20
