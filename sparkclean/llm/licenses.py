@@ -1,7 +1,11 @@
 """Finds the license of every file: its own notice, or that of the nearest directory above it.
 
-Sentences that speak of a license are compared with known notices by the cosine
-of their term weights. Terms are weighted by how few of the notices have them, and a
+The header of every file, and every license file from end to end, is compared as a
+whole with license texts and common headers; paragraphs made of other words are
+left out. Where no text is near, sentences that speak of a license are compared
+with known notices, first with wrapped lines joined, then line by line.
+
+Texts are compared by the cosine of their term weights. Terms are weighted by how few of the notices have them, and a
 term that no notice has weighs most, so a long sentence that only mentions a
 license stays far from all of them. A license file (LICENSE, LICENCE, COPYING,
 NOTICE, with any ending) speaks for its directory and all below it.
@@ -15,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from importlib.resources import files as resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +51,9 @@ NOTICES: tuple[tuple[str, str], ...] = (
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 _SPEAKS = r"(?i)licen[sc]e|public license|permission is hereby"
 _SENTENCE = r"\n|(?<=[.;!?])[\x20\t]+"
+_WRAP = r"(?<!\n)\r?\n[\x20\t]*[#*/;%-]*[\x20\t]*(?=[^\s#*/;%-])"
+_PARAGRAPH = r"\n[\s#*/;%-]*\n"
+_HEADER_CHARS = 4_000
 _LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([^a-z].*)?$"
 
 
@@ -60,24 +68,66 @@ def notice_weights(notices: Sequence[tuple[str, str]]) -> tuple[list[tuple[int,
     return rows, known
 
 
-def own_licenses(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
-    """(path, license, similarity) for the files of (path, text) that hold a notice."""
-    spark = files.sparkSession
+def license_texts() -> list[tuple[str, str]]:
+    """Whole license texts and common headers as (license, text)."""
+    found = sorted((f for f in resources("sparkclean.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt").split("_")[0], f.read_text(encoding="utf-8")) for f in found]
+
+
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _compared(units: DataFrame, notices: Sequence[tuple[str, str]]) -> DataFrame:
+    """(path, level, license, similarity) for the ``units`` (path, level, unit, terms) that are near a notice."""
+    spark = units.sparkSession
     vectors, known = notice_weights(notices)
     table = spark.createDataFrame(vectors, "notice int, license string, term string, share double")
     weights = spark.createDataFrame(list(known.items()), "term string, weight double")
-    sentences = files.filter(F.col("text").rlike(_SPEAKS)).select(
-        "path", F.posexplode(F.filter(F.split("text", _SENTENCE), lambda s: s.rlike(_SPEAKS))).alias("sentence", "words")
+    unit = ["path", "level", "unit"]
+    terms = units.select(*unit, F.explode("terms").alias("term")).join(F.broadcast(weights), "term", "left")
+    weight = F.coalesce("weight", F.lit(math.log(1 + len(notices))))
+    norms = terms.groupBy(*unit).agg(F.sqrt(F.sum(weight * weight)).alias("norm"))
+    dots = terms.join(F.broadcast(table), "term").groupBy(*unit, "notice", "license").agg(F.sum(weight * F.col("share")).alias("dot"))
+    scored = dots.join(norms, unit).withColumn("similarity", F.col("dot") / F.col("norm"))
+    return scored.filter(F.col("similarity") >= MIN_COSINE).select("path", "level", "license", "similarity")
+
+
+def _wholes(files: DataFrame, texts: Sequence[tuple[str, str]]) -> DataFrame:
+    """Header of each file, or all of a license file, as one unit.
+
+    A paragraph stays if at least half of its terms are known from ``texts``.
+    """
+    known = F.lit(sorted(notice_weights(texts)[1]))
+    text = F.when(is_license_file(F.col("path")), F.col("text")).otherwise(F.substring("text", 1, _HEADER_CHARS))
+    paragraphs = F.transform(F.split(text, _PARAGRAPH), _terms)
+    near = F.filter(paragraphs, lambda p: 2 * F.size(F.array_intersect(p, known)) >= F.size(p))
+    wholes = files.select("path", F.lit(0).alias("level"), F.lit(0).alias("unit"), F.array_distinct(F.flatten(near)).alias("terms"))
+    return wholes.filter(F.size("terms") > 0)
+
+
+def _sentences(files: DataFrame) -> DataFrame:
+    """Sentences that speak of a license, with wrapped lines joined (level 1) and line by line (level 2)."""
+    speaking = files.filter(F.col("text").rlike(_SPEAKS))
+    split = lambda text: F.filter(F.split(text, _SENTENCE), lambda s: s.rlike(_SPEAKS))
+    both = F.array(split(F.regexp_replace("text", _WRAP, " ")), split(F.col("text")))
+    levels = speaking.select("path", F.posexplode(both).alias("level", "sentences"))
+    return levels.select("path", (F.col("level") + 1).alias("level"), F.posexplode("sentences").alias("unit", "words")).select(
+        "path", "level", "unit", _terms(F.col("words")).alias("terms")
     )
-    terms = sentences.select(
-        "path", "sentence", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("words"), F.lit(_TERM), F.lit(0)))).alias("term")
-    ).join(F.broadcast(weights), "term", "left")
-    unknown = math.log(1 + len(notices))
-    weight = F.coalesce("weight", F.lit(unknown))
-    norms = terms.groupBy("path", "sentence").agg(F.sqrt(F.sum(weight * weight)).alias("norm"))
-    dots = terms.join(F.broadcast(table), "term").groupBy("path", "sentence", "notice", "license").agg(F.sum(weight * F.col("share")).alias("dot"))
-    scored = dots.join(norms, ["path", "sentence"]).withColumn("similarity", F.col("dot") / F.col("norm"))
-    return _most_similar(scored.filter(F.col("similarity") >= MIN_COSINE), "path")
+
+
+def own_licenses(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
+    """(path, license, similarity) for the files of (path, text) that hold a license text, a header or a notice."""
+    texts = license_texts()
+    found = _compared(_wholes(files, texts), texts).unionByName(_compared(_sentences(files), notices))
+    first = F.min(F.struct("level", (-F.round("similarity", 9)).alias("s"), "license")).alias("best")
+    return found.groupBy("path").agg(first).select("path", F.col("best.license").alias("license"), (-F.col("best.s")).alias("similarity"))
+
+
+def is_license_file(path: Column) -> Column:
+    """Whether the file's name says that it holds a license."""
+    return F.regexp_extract(path, r"[^/]*$", 0).rlike(_LICENSE_FILE)
 
 
 def _most_similar(found: DataFrame, place: str) -> DataFrame:
@@ -108,8 +158,7 @@ def scan(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> Data
     path = new_run_dir(spark, "licenses")
     own_licenses(files, notices).write.parquet(f"{path}/own")
     own = spark.read.parquet(f"{path}/own")
-    speaks = F.regexp_extract("path", r"[^/]*$", 0).rlike(_LICENSE_FILE)
-    top = _most_similar(own.filter(speaks).withColumn("name", F.array_join(F.filter(F.split(directory(F.col("path")), "/"), lambda x: x != ""), "/")), "name")
+    top = _most_similar(own.filter(is_license_file(F.col("path"))).withColumn("name", F.array_join(F.filter(F.split(directory(F.col("path")), "/"), lambda x: x != ""), "/")), "name")
     listed = files.select("doc_id", "path", directory(F.col("path")).alias("place"))
     above = listed.select("place").distinct().select("place", F.explode(ancestors(F.col("place"))).alias("up")).select("place", "up.*")
     nearest = above.join(top, "name").groupBy("place").agg(F.max(F.struct("depth", "name", "license", "similarity")).alias("dir"))

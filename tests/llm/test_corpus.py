@@ -242,3 +242,22 @@ def test_license_of_nearest_directory(spark):
     ]
     got = {r["doc_id"]: r["license"] for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert got == {0: "MIT", 1: "Apache-2.0", 2: "Apache-2.0", 3: "CC-BY-NC-4.0", 4: "MIT", 5: None, 6: None}
+
+
+def test_license_texts_and_headers_are_compared_as_wholes(spark):
+    texts = {(name, len(text) > 2000): text for name, text in licenses.license_texts()}
+    bsd = next(t for n, t in licenses.license_texts() if n == "BSD-3-Clause").replace("The Regents of the University of California", "2020 A. Writer")
+    isc = next(t for n, t in licenses.license_texts() if n == "ISC").replace("ISC License\n", "")
+    header = next(t for n, t in licenses.license_texts() if n == "GPL-2.0" and len(t) < 2000)
+    comment = "/*\n * tool.c - does things\n *\n" + "".join(f" * {x}".rstrip() + "\n" for x in header.split("\n")) + " */\n\nint main() { return run(); }\n"
+    rows = [
+        (0, "a/LICENSE", bsd),
+        (1, "a/x/y.txt", "text"),
+        (2, "b/COPYING", isc),
+        (3, "b/z.c", comment),
+        (4, "c/COPYING", texts["GPL-2.0", True]),
+        (5, "d/x.py", "# Licensed under the GNU General Public\n# License, version 3\n\n" + prose(90, 50)),
+        (6, "d/y.py", prose(91, 80)),
+    ]
+    got = {r["doc_id"]: r["license"] for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert got == {0: "BSD-3-Clause", 1: "BSD-3-Clause", 2: "ISC", 3: "GPL-2.0", 4: "GPL-2.0", 5: "GPL-3.0", 6: None}
