@@ -4,7 +4,8 @@ Every source has a budget of words. Whole passes over the source (epochs) come
 first. What is left of the budget is filled in the order of exponential keys: a
 document with random number u and quality weight w has key -ln(u) / w, so better
 documents tend to come first and any prefix of the order is a weighted sample.
-The last document is cut where the budget ends.
+The plan counts the last document up to the word where the budget ends; the mixed
+corpus has it whole or not at all, whichever is nearer to the budget.
 
 The order is never sorted as a whole. Keys are counted into bins, the bin in
 which a source's budget ends is found from the bins' sums, and only the
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkclean.llm.rules import symbol_count
-from sparkclean.llm.text import word_count, words
+from sparkclean.llm.text import word_count
 from sparkclean.session import new_run_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -137,18 +138,11 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``.
 
-    Of a document that is cut, the last copy has its first words only, joined by
-    blanks; ``n_chars``, where there is such a column, follows.
+    Texts stay whole: the document at which a source's budget ends is taken once
+    more if at least half of its words are within the budget.
     """
     _, plan = _planned(docs)
-    rows = sized(docs).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source"))).withColumn("_taken", taken())
-    rows = rows.filter(F.col("_taken") > 0)
-    whole = F.array_repeat(F.col("_size"), F.floor(F.col("_taken") / F.col("_size")).cast("int"))
-    part = F.col("_taken") % F.col("_size")
-    rows = rows.withColumn("_copy", F.explode(F.concat(whole, F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<long>")))))
-    cut = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("_copy").cast("int")), " ")
-    text = F.when(F.col("_copy") == F.col("_size"), F.col("text")).otherwise(cut)
-    rows = rows.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    rows = sized(docs).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
+    copies = F.round(taken() / F.greatest("_size", F.lit(1))).cast("int")
+    rows = rows.withColumn("_copies", copies).filter(F.col("_copies") > 0)
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -169,7 +169,14 @@ def test_mix_meets_each_budget_and_repeats_documents(spark):
         assert rows["size"].sum() == rows["source_size"].iloc[0]
     assert (plan["taken"] <= 2 * plan["size"]).all()
     mixed = mixing.mix(docs).withColumn("n", F.size(F.split("text", " "))).groupBy("doc_id").agg(F.sum("n").alias("n"))
-    assert {r["doc_id"]: r["n"] for r in mixed.collect()} == {r.doc_id: r.taken for r in plan.itertuples() if r.taken}
+    nearest = {r.doc_id: int(r.taken / r.size + 0.5) * r.size for r in plan.itertuples()}
+    assert {r["doc_id"]: r["n"] for r in mixed.collect()} == {doc: n for doc, n in nearest.items() if n}
+
+
+def test_mix_keeps_every_text_whole(spark):
+    texts = [prose(900 + i, 20 + i).replace(" ", "\n", 3) for i in range(60)]
+    mixed = mixing.mix(make(spark, texts)).collect()
+    assert mixed and all(r["text"] == texts[r["doc_id"]] and r["n_chars"] == len(r["text"]) for r in mixed)
 
 
 def test_shards_are_even_and_gapless_with_one_text_in_a_third_of_the_rows(spark):
