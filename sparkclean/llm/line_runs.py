@@ -1,11 +1,10 @@
-"""Removes runs of lines that stand at an earlier place already, by winnowing over line hashes.
+"""Removes runs of lines that stand at an earlier place already, by hashes of whole runs.
 
 A run is a series of lines with at least ``min_words`` words in total; blank
 lines are passed over. Around every line the shortest run that starts there and
-the shortest that ends there are looked at. The smallest line hash of a run is
-its fingerprint: two copies of a run select the same one wherever they stand, so
-every repeated run is found. Places are joined on the fingerprint and the run
-around it. Together the runs found cover a repeated passage to both its ends.
+the shortest that ends there are looked at, and places are joined on the hash of
+the run. Together the runs found cover a repeated passage of whole lines to both
+its ends. A passage whose whole lines hold fewer words is not found.
 
 The first place of a run stays: the smallest doc_id, and the first line in it.
 A later copy that overlaps the first one in the same document stays too. Rows
