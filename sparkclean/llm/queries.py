@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from sparkclean.llm import (
     decontaminate,
+    lexical,
     line_runs,
     mixing,
+    nearest,
     private_data,
     ranking,
     rules,
     sharding,
     simhash,
     token_counts,
+    whitening,
 )
 
 
@@ -72,3 +75,19 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def private_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return private_data.find_private_data(table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the eight components of largest variance, each scaled to variance one."""
+    return whitening.whiten(table(spark, base_dir, "embeddings"), components=8)
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    vectors = table(spark, base_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def benchmark_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that score highest for the words of each benchmark item."""
+    return lexical.rank_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), k=50)
