@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-SHARD_ROWS = 8192
+SHARD_ROWS = 4096
 BLOCK_QUERIES = 2048
 LEAF_ROWS = 128
 #: Entries of the largest array of differences made at once.
@@ -116,7 +116,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, reach: float =
         df = df.select(F.col(key).alias("id"), F.col(column).cast("array<double>").alias("v"))
         df = df.filter(F.col("id").isNotNull() & usable(F.col("v")))
         groups = -(-df.count() // size) or 1
-        return df.select("id", "v", F.size("v").alias("width"), F.pmod(F.xxhash64("id"), F.lit(groups)).alias("part")), groups
+        return df.select("id", "v", F.size("v").alias("width"), F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part")), groups
 
     points, shards = dealt(vectors, SHARD_ROWS)
     asked, blocks = dealt(queries, BLOCK_QUERIES)

@@ -78,8 +78,12 @@ def test_nearest_equals_brute_force(spark, cloud, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 600)
     monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)
     table = vectors(spark, cloud + cloud[:3])
-    got = nearest.nearest(table, table.filter("vec_id % 50 = 0"), k=7)
-    assert sorted(map(tuple, got.collect())) == sorted(brute_nearest(cloud, 7))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = nearest.nearest(table, table.filter("vec_id % 50 = 0"), k=7).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sorted(map(tuple, got)) == sorted(brute_nearest(cloud, 7))
 
 
 def test_shorter_reach_compares_less_and_keeps_most():
