@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -215,6 +218,62 @@ def test_private_data_spans():
     assert private_data.luhn("4111111111111111") and not private_data.luhn("4111111111111112")
 
 
+def plain_base_spans(text):
+    """(kind, start, end) by the defining patterns alone."""
+    def digits(m):
+        return re.sub("[^0-9]", "", m)
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m)) <= 19 and private_data.luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
+    }
+    found = [(m.start(), n, kind, m.end()) for n, (kind, (p, ok)) in enumerate(rules.items()) for m in re.finditer(p, text) if ok(m[0])]
+    return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(found)]
+
+
+def test_private_data_columns_equal_the_defining_patterns(spark):
+    rng = random.Random(11)
+    pieces = ["@", "a", "B.c", "%d", ".", "-", " ", "1", "25", "0", "+1", "(5", ")", "é", "@x.org", "4111 1111 1111 1111", "10.0.0.2", "555-010-2000", "\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 60))) for _ in range(3000)] + [None, "", "a@b.c%d@e.f", "1.2.3.4.5.6.7.8", "0" * 30 + "1.1.1.1"]
+    for row in private_data.find_private_data(make(spark, texts)).collect():
+        want = plain_base_spans(texts[row.doc_id] or "")
+        kinds = [w.split(":")[0] for w in want]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [kinds.count(k) for k in ("email", "ip", "card", "phone")]
+        assert row.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest(), texts[row.doc_id]
+        spans = row.spans.split(",") if row.spans else []
+        assert [s for s in spans if s.split(":")[0] in ("email", "ip", "card", "phone")] == want
+        assert sorted(spans, key=lambda s: int(s.split(":")[1])) == spans
+
+
+def test_private_data_in_very_long_runs():
+    start = time.perf_counter()
+    million = 1_000_000
+    assert private_data.find_spans("7" * million) == []
+    assert private_data.find_spans("x" * million + " @ " + "x" * million) == []
+    assert private_data.find_spans("0" * 5_000 + ".1.1.1")[0][2] == 5_006
+    assert len(private_data.find_spans("a@b.c 123-45-6789 ssn " * 20_000)) == 40_000
+    assert time.perf_counter() - start < 15
+
+
+def test_secrets_are_long_values_of_a_telling_name():
+    # Made-up values for the test.
+    text = 'token = "04dbebab91ab85687d33" and password: hunter, api_key=AAAABBBBCCCCDDDD1 token of 04dbebab91ab85687d33'
+    found = [text[s:e] for s, k, e, _ in private_data.find_spans(text) if private_data.KINDS[k] == "secret"]
+    assert found == ["04dbebab91ab85687d33", "AAAABBBBCCCCDDDD1"]
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    docs = make(spark, [prose(n, 40) for n in range(60)]).withColumns(
+        {c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in ("target", "source_size", "_size", "_key", "row", "_copies", "_source")}
+    )
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns
+    given = {tuple(r) for r in docs.collect()}
+    assert mixed.count() > 60 and {tuple(r) for r in mixed.collect()} <= given
+
+
 def test_repeated_runs_go_with_the_blank_lines_inside(spark):
     shared, verse = prose(20, 60), [prose(21 + i, 12) for i in range(6)]
     texts = [
