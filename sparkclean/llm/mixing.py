@@ -14,6 +14,7 @@ the mix needs no shuffle of texts. Random numbers are hashes of doc_id: reruns
 give the same mix, and repeated rows are treated alike.
 
 Null and empty texts have no words and are never taken. Null is a source of its own.
+Repeated rows are taken alike, and columns may have any names.
 """
 
 from __future__ import annotations
@@ -39,10 +40,10 @@ def quality(text: Column, size: Column) -> Column:
 
 
 def sized(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, _size, _key): the words of each document and its place in the order of its source."""
+    """(row, doc_id, source, _size, _key): each document, its words and its place in the order of its source."""
     u = (F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.lit(-1).cast("long")), F.lit(9)), 11) + 1) / float(1 << 53)
-    counted = docs.withColumn("_size", word_count(F.col("text")))
-    return counted.withColumn("_key", -F.log(u) / quality(F.col("text"), F.col("_size")))
+    counted = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("_size"))
+    return counted.withColumn("_key", -F.log(u) / quality(F.col("row.text"), F.col("_size")))
 
 
 @dataclass(frozen=True)
@@ -145,4 +146,4 @@ def mix(docs: DataFrame) -> DataFrame:
     rows = sized(docs).join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("_source")))
     copies = F.round(taken() / F.greatest("_size", F.lit(1))).cast("int")
     rows = rows.withColumn("_copies", copies).filter(F.col("_copies") > 0)
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select("row.*")
