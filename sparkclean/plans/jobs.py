@@ -433,30 +433,17 @@ def quality_scorecard(spark, base_dir):
     Each number is a single-row aggregate; the three result rows are assembled
     from those numbers.
     """
-    people, contacts, accounts, purchases = _read(spark, base_dir, "people", "contacts", "accounts", "purchases")
-    clean_people = completeness_cleanup(spark, base_dir)
-    clean_contacts = consistency_cleanup(spark, base_dir)
+    names = ("people", "contacts", "accounts", "purchases")
+    raw = dict(zip(names, _read(spark, base_dir, *names), strict=True))
     _, _, clean_accounts, clean_purchases = _integrity_outputs(spark, base_dir)
-    before = {r.scenario: r.issues_remaining
-              for r in quality.remaining_issues(people, contacts, accounts, purchases).collect()}
-    after = {r.scenario: r.issues_remaining
-             for r in quality.remaining_issues(clean_people, clean_contacts, clean_accounts,
-                                               clean_purchases).collect()}
-    scores = {
-        "completeness": (
-            quality.completeness_score(people, people).first().total_score,
-            quality.completeness_score(people, clean_people).first().total_score,
-        ),
-        "consistency": (
-            quality.consistency_score(contacts, contacts).first().total_score,
-            quality.consistency_score(contacts, clean_contacts).first().total_score,
-        ),
-        "integrity": (
-            quality.integrity_score(accounts, purchases, accounts, purchases).first().total_score,
-            quality.integrity_score(accounts, purchases, clean_accounts, clean_purchases).first().total_score,
-        ),
+    clean = {
+        "people": completeness_cleanup(spark, base_dir), "contacts": consistency_cleanup(spark, base_dir),
+        "accounts": clean_accounts, "purchases": clean_purchases,
     }
-    rows = [(s, before[s], after[s], float(sb), float(sa)) for s, (sb, sa) in scores.items()]
+    judge, rows = quality.Judge(raw), []
+    for scenario, tables in pipeline.SCENARIO_TABLES.items():
+        (before, score_before), (after, score_after) = (judge.table(tables[0], now) for now in (raw, clean))
+        rows.append((scenario, before, after, float(score_before), float(score_after)))
     return spark.createDataFrame(
         rows, "scenario string, issues_before bigint, issues_after bigint, score_before double, score_after double"
     )

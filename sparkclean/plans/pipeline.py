@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from sparkclean.functions.currency import convert_to_usd
 from sparkclean.functions.missing import column_type
-from sparkclean.functions.prices import parse_price_strip
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers
 from sparkclean.operators.fixes import apply_fixes, apply_merge_requests
 from sparkclean.plans import quality
@@ -107,153 +107,128 @@ def write_steps(tables: Mapping[str, DataFrame], steps: Sequence[Step], path: st
     return written
 
 
-#: Operators that rewrite one column and keep every row, with the column they take by default.
-CELL_OPERATORS: dict[str, str | None] = {
-    "fill_nulls": None,
-    "normalize_dates": "join_date",
-    "normalize_phones": "phone",
-    "normalize_lower": None,
-    "normalize_upper": None,
-    "parse_prices": "price",
-    "cast_int": None,
-    "cast_float": None,
-    "cast_string": None,
+#: Operators that rewrite cells and keep every row: the arguments that name the columns, with their defaults.
+CELL_OPERATORS: dict[str, dict[str, str | tuple[str, ...] | None]] = {
+    "fill_nulls": {"column": None},
+    "fill_defaults": {"defaults": tuple(nulls.PEOPLE_DEFAULTS)},
+    "normalize_dates": {"column": "join_date"},
+    "normalize_phones": {"column": "phone"},
+    "normalize_lower": {"column": None},
+    "normalize_upper": {"column": None},
+    "parse_prices": {"column": "price"},
+    "cast_int": {"column": None},
+    "cast_float": {"column": None},
+    "cast_string": {"column": None},
+    "fix_values": {"column": None},
+    "apply_fixes": {"columns": ("age", "balance")},
+    "convert_currency": {"amount": "balance", "currency": "currency"},
 }
 
+
+def _rewritten(step: Step) -> list[str]:
+    """The columns whose cells ``step`` may change; none for an operator that removes rows."""
+    columns: list[str] = []
+    for name, default in CELL_OPERATORS.get(step.op, {}).items():
+        value = step.args.get(name, default)
+        columns += [value] if isinstance(value, str) else list(value or ())
+    return columns
+
 STEP_REPORT_SCHEMA = (
     "step_no int, table_name string, action string, success boolean, row_count bigint, affected bigint, "
     "issues_remaining bigint, score double"
 )
 
 
-def _issues_and_score(raw: Mapping[str, DataFrame], now: Mapping[str, DataFrame], name: str) -> tuple[int, float]:
-    """Remaining issues and score of the tables that are judged together with table ``name``."""
-    if name == "people":
-        counts = quality.completeness_counts(now[name]).first()
-        return sum(counts), quality.completeness_score(raw[name], now[name]).first().total_score
-    if name == "contacts":
-        c = quality.consistency_counts(now[name]).first()
-        score = quality.consistency_score(raw[name], now[name]).first().total_score
-        return c.exact_duplicates + c.bad_dates + c.bad_phones, score
-    c = quality.integrity_baseline(now["accounts"], now["purchases"]).first()
-    score = quality.integrity_score(raw["accounts"], raw["purchases"], now["accounts"], now["purchases"])
-    return c.age_outliers + c.balance_outliers + c.orphans + c.non_usd, score.first().total_score
+def _changed_cells(before: str, column: str, df: DataFrame) -> Column:
+    """Number of rows in which the two columns differ; numbers are compared by value."""
+    numbers = all(isinstance(column_type(df, c), NumericType) for c in (before, column))
+    old, new = (F.col(c).cast("double" if numbers else "string") for c in (before, column))
+    return F.count_if(~old.eqNullSafe(new))
 
 
 def audit_steps(tables: Mapping[str, DataFrame], steps: Sequence[Step],
                 path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """(report, tables): run ``steps`` in order, with one report row per step, and write every table.
 
-    ``affected`` counts the cells whose value changed for an operator that rewrites one
-    column, and the rows removed for any other. A step that names a column its table
-    lacks fails: it changes nothing, and the run goes on. Each step's table is saved below
-    the new folder ``path``, and all tables as the last step left them below ``path``/tables.
+    ``affected`` counts the cells whose value changed for an operator that rewrites cells,
+    and the rows removed for any other. A step that cannot be used fails: it names a table,
+    column or operator that does not exist, lacks an argument or gives one that does not
+    fit. It changes nothing, and the run goes on; where its table is unknown, the counts
+    after it are null. Each step's table is saved below the new folder ``path``, and all
+    tables as the last step left them below ``path``/tables.
     """
-    current, rows = dict(tables), []
+    current, rows, judge = dict(tables), [], quality.Judge(tables)
     spark = next(iter(tables.values())).sparkSession
     for no, step in enumerate(steps, 1):
-        before = current[step.table]
-        column = step.args.get("column", CELL_OPERATORS.get(step.op))
-        success = column is None or column in before.columns
-        affected = 0
-        if success:
-            cells = step.op in CELL_OPERATORS
-            source = before.withColumn("_before", F.col(column)) if cells else before
+        if step.table not in current:
+            rows.append((no, step.table, step.op, False, None, 0, None, None))
+            continue
+        before, affected = current[step.table], 0
+        columns = _rewritten(step)
+        kept = {f"_before_{c}": c for c in columns}
+        try:
+            source = before.withColumns({old: F.col(c) for old, c in kept.items()}) if kept else before
             changed = apply_steps({**current, step.table: source}, [step])[step.table]
+            success = True
+        except (AnalysisException, KeyError, TypeError, ValueError):
+            success = False
+        if success:
             changed.write.mode("errorifexists").parquet(f"{path}/step-{no}/{step.table}")
             changed = spark.read.parquet(f"{path}/step-{no}/{step.table}")
-            if cells:
-                numbers = all(isinstance(column_type(changed, c), NumericType) for c in ("_before", column))
-                old, new = (F.col(c).cast("double" if numbers else "string") for c in ("_before", column))
-                affected = changed.filter(~old.eqNullSafe(new)).count()
-                changed = changed.drop("_before")
+            if kept:
+                affected = sum(changed.agg(*[_changed_cells(old, c, changed) for old, c in kept.items()]).first())
+                changed = changed.drop(*kept)
             else:
                 affected = before.count() - changed.count()
             current[step.table] = changed
-        issues, score = _issues_and_score(tables, current, step.table)
+        issues, score = judge.table(step.table, current)
         rows.append((no, step.table, step.op, success, current[step.table].count(), affected, issues, float(score)))
     return spark.createDataFrame(rows, STEP_REPORT_SCHEMA), write_steps(current, [], f"{path}/tables")
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+#: The scripted cleaning of each scenario: steps in order, each with the name it is reported under.
+SCRIPTS: dict[str, list[tuple[str, Step]]] = {
+    "completeness": [
+        (f"fill_{c}", Step("people", "fill_nulls", {"column": c, "value": nulls.PEOPLE_DEFAULTS[c]})) for c in quality.TRACKED
+    ],
+    "consistency": [
+        (op, Step("contacts", op)) for op in ("dedup_exact", "dedup_casefold", "normalize_dates", "normalize_phones")
+    ],
+    "integrity": [
+        ("cast_age", Step("accounts", "cast_int", {"column": "age"})),
+        ("parse_prices", Step("purchases", "parse_prices")),
+        ("remove_orphans", Step("purchases", "remove_orphans", {"fk": "customer_id", "parent": "accounts", "pk": "id"})),
+        ("fix_age", Step("accounts", "apply_fixes", {"fixes": "account_fixes", "columns": ("age",), "whole": ("age",)})),
+        ("fix_balance", Step("accounts", "apply_fixes", {"fixes": "account_fixes", "columns": ("balance",)})),
+        ("convert_currency", Step("accounts", "convert_currency")),
+    ],
+}
 
+#: The tables that each scenario's score looks at.
+SCENARIO_TABLES = {"completeness": ("people",), "consistency": ("contacts",), "integrity": ("accounts", "purchases")}
 
 AUDIT_SCHEMA = (
     "scenario string, step_no int, action string, row_count bigint, issues_remaining bigint, score double"
 )
 
 
-def _completeness_audit(people: DataFrame) -> list[tuple]:
-    out = []
-    current = people
-    before_missing = _saved(quality.missing_rows(people))
-    steps = [("start", None)] + [(f"fill_{c}", c) for c in quality.TRACKED]
-    for no, (action, column) in enumerate(steps):
-        if column is not None:
-            current = _saved(nulls.fill_nulls(current, column, nulls.PEOPLE_DEFAULTS[column]))
-        counts = quality.completeness_counts(current).first()
-        rows = current.count()
-        missing = sum(counts[c] for c in quality.TRACKED)
-        score = quality.completeness_score(people, current, before_missing=before_missing).first().total_score
-        out.append(("completeness", no, action, rows, missing, score))
-    return out
-
-
-def _consistency_audit(contacts: DataFrame) -> list[tuple]:
-    steps = [
-        ("start", None),
-        ("dedup_exact", lambda df: dedup.dedup_exact(df)),
-        ("dedup_casefold", lambda df: dedup.dedup_casefold(df)),
-        ("normalize_dates", lambda df: normalize.normalize_dates(df, "join_date", "_p").drop("_p")),
-        ("normalize_phones", lambda df: normalize.normalize_phones(df)),
-    ]
-    out = []
-    current = contacts
-    before = _saved(quality.consistency_counts(contacts))
-    for no, (action, fn) in enumerate(steps):
-        if fn is not None:
-            current = _saved(fn(current))
-        c = quality.consistency_counts(current).first()
-        score = quality.consistency_score(contacts, current, before_counts=before).first().total_score
-        out.append(("consistency", no, action, c.row_count, c.exact_duplicates + c.bad_dates + c.bad_phones, score))
-    return out
-
-
-def _integrity_audit(accounts: DataFrame, purchases: DataFrame, fixes: DataFrame) -> list[tuple]:
-    def fix_only(column):
-        def run(acc, pur):
-            return apply_fixes(acc, fixes, (column,), whole=("age",)), pur
-        return run
-
-    steps = [
-        ("start", None),
-        ("cast_age", lambda acc, pur: (casts.cast_int(acc, "age"), pur)),
-        ("parse_prices", lambda acc, pur: (acc, pur.withColumn("price", parse_price_strip(F.col("price"))))),
-        ("remove_orphans", lambda acc, pur: (acc, integrity.remove_orphans(pur, "customer_id", acc, "id"))),
-        ("fix_age", fix_only("age")),
-        ("fix_balance", fix_only("balance")),
-        ("convert_currency", lambda acc, pur: (_convert_currency({}, acc), pur)),
-    ]
-    out = []
-    acc, pur = accounts, purchases
-    before = _saved(quality.integrity_baseline(accounts, purchases))
-    for no, (action, fn) in enumerate(steps):
-        if fn is not None:
-            new_acc, new_pur = fn(acc, pur)
-            acc = _saved(new_acc) if new_acc is not acc else acc
-            pur = _saved(new_pur) if new_pur is not pur else pur
-        b = quality.integrity_baseline(acc, pur).first()
-        issues = b.age_outliers + b.balance_outliers + b.orphans + b.non_usd
-        score = quality.integrity_score(accounts, purchases, acc, pur, before_counts=before).first().total_score
-        out.append(("integrity", no, action, acc.count() + pur.count(), issues, score))
-    return out
+def run_step(tables: Mapping[str, DataFrame], step: Step) -> dict[str, DataFrame]:
+    """``tables`` after ``step``, with the changed one saved."""
+    work_root(tables[step.table].sparkSession)
+    return {**tables, step.table: apply_steps(tables, [step])[step.table].checkpoint(eager=True)}
 
 
 def cleaning_audit(people: DataFrame, contacts: DataFrame, accounts: DataFrame, purchases: DataFrame,
                    fixes: DataFrame) -> DataFrame:
     """One row per (scenario, step_no): rows, remaining issues and score after each scripted step."""
-    rows = _completeness_audit(people) + _consistency_audit(contacts) + _integrity_audit(accounts, purchases, fixes)
-    rows = [(s, n, a, r, i, round(float(score), 4)) for s, n, a, r, i, score in rows]
+    raw = {"people": people, "contacts": contacts, "accounts": accounts, "purchases": purchases, "account_fixes": fixes}
+    judge, rows = quality.Judge(raw), []
+    for scenario, script in SCRIPTS.items():
+        current, names = raw, SCENARIO_TABLES[scenario]
+        for no, (action, step) in enumerate([("start", None), *script]):
+            if step is not None:
+                current = run_step(current, step)
+            issues, score = judge.table(names[0], current)
+            count = sum(current[name].count() for name in names)
+            rows.append((scenario, no, action, count, issues, round(float(score), 4)))
     return people.sparkSession.createDataFrame(rows, AUDIT_SCHEMA)

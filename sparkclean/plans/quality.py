@@ -11,7 +11,7 @@ one. Combining single-row results uses scalar subqueries, not joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from sparkclean.functions.phones import valid_phone
 from sparkclean.operators.integrity import count_orphans
 from sparkclean.operators.nulls import PEOPLE_DEFAULTS
 from sparkclean.operators.outliers import out_of_range
+from sparkclean.session import work_root
 
 TRACKED = ("age", "salary", "department", "city", "score")
 CONTACT_CONTENT = ("name", "email", "join_date", "phone", "score")
@@ -246,16 +247,21 @@ def account_issue_counts(accounts: DataFrame) -> DataFrame:
     )
 
 
+def integrity_counts(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row: outlier counts, orphaned purchases, non-USD accounts and the account count."""
+    orphans = count_orphans(purchases, "customer_id", accounts, "id").scalar()
+    return account_issue_counts(accounts).withColumn("orphans", orphans)
+
+
 def integrity_baseline(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row: wrong-type flags, outlier counts, orphaned purchases and non-USD accounts."""
     age_wrong, price_wrong = wrong_types(accounts, purchases)
-    orphans = count_orphans(purchases, "customer_id", accounts, "id").scalar()
-    return account_issue_counts(accounts).select(
+    return integrity_counts(accounts, purchases).select(
         F.lit(age_wrong).alias("age_wrong_type"),
         F.lit(price_wrong).alias("price_wrong_type"),
         "age_outliers",
         "balance_outliers",
-        orphans.alias("orphans"),
+        "orphans",
         "non_usd",
     )
 
@@ -365,14 +371,15 @@ def completeness_score(before: DataFrame, after: DataFrame, key: str = "id",
     return counts.select(F.inline(rows), F.round(mean, 4).alias("total_score"))
 
 
-def consistency_score(before: DataFrame, after: DataFrame, before_counts: DataFrame | None = None) -> DataFrame:
+def consistency_score(before: DataFrame, after: DataFrame, before_counts: DataFrame | None = None,
+                      after_counts: DataFrame | None = None) -> DataFrame:
     """One row: dedup, date and phone scores and their weighted total (0.4, 0.3, 0.3).
 
-    ``before_counts`` may pass ``consistency_counts(before)`` computed once.
+    ``before_counts`` and ``after_counts`` may pass the tables' ``consistency_counts`` computed once.
     """
     b = consistency_counts(before) if before_counts is None else before_counts
     before_dup = b.select((F.col("exact_duplicates") + F.col("near_duplicates")).alias("dup")).scalar()
-    a = consistency_counts(after)
+    a = consistency_counts(after) if after_counts is None else after_counts
     rows = F.col("row_count")
     dedup = _ratio_score(F.col("exact_duplicates") + F.col("near_duplicates"), before_dup)
     date = _share(rows - F.col("bad_dates"), rows)
@@ -400,23 +407,74 @@ def type_conformance(spark: SparkSession, accounts: DataFrame, purchases: DataFr
 
 def integrity_score(before_accounts: DataFrame, before_purchases: DataFrame,
                     after_accounts: DataFrame, after_purchases: DataFrame,
-                    before_counts: DataFrame | None = None) -> DataFrame:
+                    before_counts: DataFrame | None = None, after_counts: DataFrame | None = None) -> DataFrame:
     """One row: type, referential, outlier and currency scores and their mean.
 
-    ``before_counts`` may pass ``integrity_baseline`` of the before tables computed once.
+    ``before_counts`` and ``after_counts`` may pass the tables' ``integrity_counts`` computed once.
     """
     age_wrong, price_wrong = wrong_types(after_accounts, after_purchases)
     type_score = ((not age_wrong) + (not price_wrong)) / 2
-    b = integrity_baseline(before_accounts, before_purchases) if before_counts is None else before_counts
+    b = integrity_counts(before_accounts, before_purchases) if before_counts is None else before_counts
     b_s = b.select(F.struct("orphans", (F.col("age_outliers") + F.col("balance_outliers")).alias("outliers"))).scalar()
-    after_orphans = count_orphans(after_purchases, "customer_id", after_accounts, "id").scalar()
-    a = account_issue_counts(after_accounts)
+    a = integrity_counts(after_accounts, after_purchases) if after_counts is None else after_counts
     scored = a.select(
         F.lit(type_score).alias("type_score"),
-        _ratio_score(after_orphans, b_s["orphans"]).alias("referential_score"),
+        _ratio_score(F.col("orphans"), b_s["orphans"]).alias("referential_score"),
         _ratio_score(F.col("age_outliers") + F.col("balance_outliers"), b_s["outliers"]).alias("outlier_score"),
         _share(F.col("account_count") - F.col("non_usd"), F.col("account_count")).alias("currency_score"),
     )
     total = 0.25 * (F.col("type_score") + F.col("referential_score") + F.col("outlier_score")
                     + F.col("currency_score"))
     return scored.select("*", F.round(total, 4).alias("total_score"))
+
+
+class Judge:
+    """Remaining issues and score of cleaned tables against the raw ones.
+
+    Each method returns (issues, total score) and counts the given tables once; the raw
+    tables' own counts are taken when first needed and kept.
+    """
+
+    def __init__(self, raw: Mapping[str, DataFrame]):
+        self.raw, self._kept = raw, {}
+
+    def _before(self, scenario: str, counts: Callable[[], DataFrame]) -> DataFrame:
+        if scenario not in self._kept:
+            self._kept[scenario] = _saved(counts())
+        return self._kept[scenario]
+
+    def completeness(self, people: DataFrame) -> tuple[int, float]:
+        raw = self.raw["people"]
+        missing = self._before("completeness", lambda: missing_rows(raw))
+        score = completeness_score(raw, people, before_missing=missing).first().total_score
+        return sum(completeness_counts(people).first()), score
+
+    def consistency(self, contacts: DataFrame) -> tuple[int, float]:
+        raw = self.raw["contacts"]
+        before = self._before("consistency", lambda: consistency_counts(raw))
+        after = before if contacts is raw else _saved(consistency_counts(contacts))
+        c = after.first()
+        score = consistency_score(raw, contacts, before, after).first().total_score
+        return c.exact_duplicates + c.bad_dates + c.bad_phones, score
+
+    def integrity(self, accounts: DataFrame, purchases: DataFrame) -> tuple[int, float]:
+        raw = self.raw["accounts"], self.raw["purchases"]
+        before = self._before("integrity", lambda: integrity_counts(*raw))
+        untouched = accounts is raw[0] and purchases is raw[1]
+        after = before if untouched else _saved(integrity_counts(accounts, purchases))
+        c = after.first()
+        score = integrity_score(*raw, accounts, purchases, before, after).first().total_score
+        return c.age_outliers + c.balance_outliers + c.orphans + c.non_usd, score
+
+    def table(self, name: str, now: Mapping[str, DataFrame]) -> tuple[int, float]:
+        """The scenario that table ``name`` belongs to, judged on the tables in ``now``."""
+        if name == "people":
+            return self.completeness(now["people"])
+        if name == "contacts":
+            return self.consistency(now["contacts"])
+        return self.integrity(now["accounts"], now["purchases"])
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

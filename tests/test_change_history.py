@@ -151,3 +151,34 @@ def test_audit_reports_each_step_and_goes_on_after_a_failure(spark, contacts, re
     assert got == [(1, True, 3, 3), (2, True, 1, 2), (3, False, 1, 0), (4, True, 1, 1)]
     assert [r.name for r in spark.read.parquet(f"{scratch}/audit/tables/contacts").collect()] == ["ANN"]
     assert tables["merge_requests"].count() == 5
+
+
+def test_audit_counts_cells_of_fixes_and_conversions_and_survives_unusable_steps(spark, scratch):
+    accounts = spark.createDataFrame(
+        [(1, 999.0, "INR", 1000.0), (2, 30.0, "USD", 5.0), (3, None, "XXX", None)],
+        "id bigint, age double, currency string, balance double",
+    )
+    purchases = spark.createDataFrame([(1, 1, "$2"), (2, 9, "3")], "order_id bigint, customer_id bigint, price string")
+    fixes = spark.createDataFrame(
+        [(1, 1, "age", 41.0, day(1)), (2, 2, "age", 30.0, day(1))],
+        "fix_id bigint, account_id bigint, column_name string, new_value double, issued_at timestamp_ntz",
+    )
+    orphans = {"fk": "buyer", "parent": "accounts", "pk": "id"}
+    steps = [
+        Step("accounts", "apply_fixes", {"fixes": "account_fixes"}),
+        Step("accounts", "convert_currency"),
+        Step("purchases", "remove_orphans", orphans),
+        Step("purchases", "remove_orphans", {**orphans, "fk": "customer_id", "pk": "key"}),
+        Step("purchases", "remove_orphans", {**orphans, "fk": "customer_id", "parent": "buyers"}),
+        Step("accounts", "convert_currency", {"amount": "credit"}),
+        Step("accounts", "fill_nulls", {"column": "age", "value": "old"}),
+        Step("accounts", "fill_nulls"),
+        Step("accounts", "polish"),
+        Step("buyers", "drop_nulls_any"),
+        Step("purchases", "remove_orphans", {**orphans, "fk": "customer_id"}),
+    ]
+    tables = {"accounts": accounts, "purchases": purchases, "account_fixes": fixes}
+    report, _ = audit_steps(tables, steps, f"{scratch}/audit")
+    got = [(r.success, r.row_count, r.affected, r.issues_remaining) for r in report.orderBy("step_no").collect()]
+    unusable = [(False, 2, 0, 1)] * 3 + [(False, 3, 0, 1)] * 4 + [(False, None, 0, None)]
+    assert got == [(True, 3, 1, 3), (True, 3, 3, 1), *unusable, (True, 1, 1, 0)]
