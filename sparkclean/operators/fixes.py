@@ -185,7 +185,8 @@ def apply_merge_requests(contacts: DataFrame, requests: DataFrame) -> tuple[Data
     field is merged. Requests on a directed cycle of applicable requests are
     rejected with reason 'cycle'.
     """
-    checked = check_merge_requests(contacts, requests)
+    work_root(contacts.sparkSession)
+    checked = check_merge_requests(contacts, requests).checkpoint()
     applicable = checked.filter(F.col("reason").isNull()).drop("reason")
     cyc = edges_on_cycles(
         applicable.select(F.col("request_id").alias("edge_id"), F.col("drop_id").alias("src"),

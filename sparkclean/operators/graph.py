@@ -186,24 +186,27 @@ def _bypass_chains(edges: DataFrame) -> DataFrame:
 def _trim(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(edges still undecided, edge_id of edges found on cycles).
 
-    Chains are bypassed and edges at loose ends dropped in turn, so trees and
-    long chains or rings are decided in logarithmic rounds.
+    Edges at loose ends are dropped for as long as that halves the edges, then chains are
+    bypassed. So trees and long chains or rings are decided in logarithmic rounds.
     """
     rounds = _Rounds(edges, "trim")
-    e, found, size = rounds.save(edges), edges.select("edge_id").limit(0), -1
+    e, found, size, bypassed = rounds.save(edges), edges.select("edge_id").limit(0), math.inf, False
     while True:
-        short = rounds.save(_bypass_chains(e))
-        closed = F.col("src").isNull() | F.col("dst").isNull() | (F.col("src") == F.col("dst"))
-        found = rounds.save(found.unionByName(short.filter(closed).select("edge_id")))
-        e = short.filter(~closed)
         has_in = e.select(F.col("dst").alias("_node")).distinct()
         has_out = e.select(F.col("src").alias("_node")).distinct()
         kept = e.join(has_in, F.col("src") == F.col("_node"), "left_semi")
         kept = kept.join(has_out, F.col("dst") == F.col("_node"), "left_semi")
         e, seen = rounds.save(kept, size=F.count(F.lit(1)))
-        if seen["size"] in (0, size):
+        before, size = size, seen["size"]
+        if size == 0 or (bypassed and size == before):
             return e, found
-        size = seen["size"]
+        bypassed = 2 * size > before
+        if not bypassed:
+            continue
+        short = rounds.save(_bypass_chains(e))
+        closed = F.col("src").isNull() | F.col("dst").isNull() | (F.col("src") == F.col("dst"))
+        found = rounds.save(found.unionByName(short.filter(closed).select("edge_id")))
+        e = short.filter(~closed)
 
 
 def _backward_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
