@@ -37,18 +37,24 @@ def spelling_form(value: Column) -> Column:
     return F.regexp_replace(F.lower(value), r"[^\p{L}\p{Nd}]", "")
 
 
+def count_values(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], name: str) -> DataFrame:
+    """(table_name, column_name, ``name``, row_count) for every distinct value of ``columns`` that is not null."""
+    counted = None
+    for table, names in columns.items():
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias(name)) for c in names])
+        part = tables[table].select(F.lit(table).alias("table_name"), F.inline(cells)).filter(F.col(name).isNotNull())
+        part = part.groupBy("table_name", "column_name", name).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = part if counted is None else counted.unionByName(part)
+    return counted
+
+
 def find_spellings(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """(table_name, column_name, spelling, row_count, canonical) for every distinct value of ``columns``.
 
     The spelling with the most rows is canonical, then the first by code point. A value without
     letters and digits is its own canonical spelling. Nulls are left out.
     """
-    counted = None
-    for table, names in columns.items():
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in names])
-        part = tables[table].select(F.lit(table).alias("table_name"), F.inline(cells)).filter("spelling IS NOT NULL")
-        part = part.groupBy("table_name", "column_name", "spelling").agg(F.count(F.lit(1)).alias("row_count"))
-        counted = part if counted is None else counted.unionByName(part)
+    counted = count_values(tables, columns, "spelling")
     form = spelling_form(F.col("spelling"))
     group = F.when(form != "", form).otherwise(F.concat(F.lit("="), F.col("spelling")))
     counted = counted.withColumn("form", group)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers, profile
 from sparkclean.operators import fixes as fixes_ops
-from sparkclean.operators import history, similarity, sketches, spellings
+from sparkclean.operators import dependencies, history, separation, similarity, sketches, spellings
 from sparkclean.operators.classify import duplicate_pair_classifier as _classify_pairs
 from sparkclean.operators.classify import review_queue as _review_queue
 from sparkclean.plans import cleanup, ledger, pipeline, quality, reports
@@ -233,6 +233,20 @@ def unify_spellings(spark, base_dir):
     return found
 
 
+def dependency_violations(spark, base_dir):
+    """Records of people and accounts that break a rule between columns; writes the rules with their share of such rows."""
+    out, rules, broken = new_run_dir(spark, "dependency_violations"), [], None
+    for name in ("people", "accounts"):
+        df = _read(spark, base_dir, name)
+        found = dependencies.find_rules(df)
+        rules += [(name, ",".join(r.determinants), r.dependent, r.counted, r.lost / r.counted) for r in found]
+        part = dependencies.rule_breaks(df, found).select(F.lit(name).alias("table_name"), "*")
+        broken = part if broken is None else broken.unionByName(part)
+    kind = "table_name string, determinants string, dependent string, counted_rows bigint, lost_share double"
+    _write(spark.createDataFrame(rules, kind), f"{out}/rules")
+    return broken
+
+
 def convert_currency(spark, base_dir):
     """Account balances in US dollars at fixed rates."""
     converted = normalize.convert_currency(_read(spark, base_dir, "accounts"))
@@ -560,6 +574,11 @@ def contact_clusters(spark, base_dir):
     return fixes_ops.contact_clusters(*_read(spark, base_dir, "contacts", "merge_requests"))
 
 
+def separate_contact_clusters(spark, base_dir):
+    """Clusters of linked contacts that never hold two records declared to be different people."""
+    return separation.separate_clusters(*_read(spark, base_dir, "contacts", "merge_requests"))
+
+
 def merge_chain_survivors(spark, base_dir):
     """Where each dropped contact's chain of approved merges ends."""
     return fixes_ops.merge_chain_survivors(*_read(spark, base_dir, "contacts", "merge_requests"))

@@ -125,21 +125,25 @@ def _orders(purchases: DataFrame) -> DataFrame:
     return dedup_on_key(purchases, "order_id")
 
 
+def _price_total() -> F.Column:
+    """Sum of the readable prices, exact below 10^28; 0 if none."""
+    exact, number = parse_price_strip_decimal(F.col("price")), parse_price_strip(F.col("price"))
+    return (
+        F.coalesce(F.sum(exact), F.lit(0)).cast("double")
+        + F.coalesce(F.sum(F.when(exact.isNull(), number)), F.lit(0.0))
+    ).alias("price_total")
+
+
 def customer_order_value(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account with orders: distinct orders, unreadable prices and the sum of readable ones (exact below 10^28)."""
     orders = _orders(purchases.select("order_id", "customer_id", "price"))
     per_customer = (
         orders.filter(F.col("customer_id").isNotNull())
-        .withColumn("_amount", parse_price_strip_decimal(F.col("price")))
-        .withColumn("_number", parse_price_strip(F.col("price")))
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("order_count"),
-            F.count_if(F.col("_number").isNull()).alias("unparsed_count"),
-            (
-                F.coalesce(F.sum("_amount"), F.lit(0)).cast("double")
-                + F.coalesce(F.sum(F.when(F.col("_amount").isNull(), F.col("_number"))), F.lit(0.0))
-            ).alias("price_total"),
+            F.count_if(parse_price_strip(F.col("price")).isNull()).alias("unparsed_count"),
+            _price_total(),
         )
     )
     known = accounts.select(F.col("id").alias("_id"))
@@ -188,7 +192,7 @@ def product_sales(purchases: DataFrame) -> DataFrame:
     return orders.groupBy(key.alias("product_key")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("quantity").cast("bigint").alias("quantity_total"),
-        F.coalesce(F.sum(parse_price_strip_decimal(F.col("price"))), F.lit(0)).cast("double").alias("price_total"),
+        _price_total(),
     )
 
 
