@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers, profile
 from sparkclean.operators import fixes as fixes_ops
-from sparkclean.operators import dependencies, history, separation, similarity, sketches, spellings
+from sparkclean.operators import (
+    dependencies,
+    differences,
+    history,
+    patterns,
+    predictions,
+    separation,
+    similarity,
+    sketches,
+    spellings,
+)
 from sparkclean.operators.classify import duplicate_pair_classifier as _classify_pairs
 from sparkclean.operators.classify import review_queue as _review_queue
 from sparkclean.plans import cleanup, ledger, pipeline, quality, reports
@@ -145,6 +155,23 @@ def drop_nulls_any(spark, base_dir):
     return nulls.drop_nulls_any(_read(spark, base_dir, "people"))
 
 
+PREDICTED_COLUMNS = {
+    "people": ("age", "salary", "department", "city", "score"),
+    "accounts": ("age", "country", "currency", "balance"),
+}
+
+
+def predict_missing(spark, base_dir):
+    """Missing cells of people and accounts with values predicted from the record's other columns; writes both tables filled."""
+    out, cells = new_run_dir(spark, "predict_missing"), None
+    for name, columns in PREDICTED_COLUMNS.items():
+        predicted = _write(predictions.predict_missing(_read(spark, base_dir, name), columns), f"{out}/predicted/{name}")
+        _write(predictions.filled(predicted, columns), f"{out}/{name}")
+        part = predictions.filled_cells(predicted, columns).select(F.lit(name).alias("table_name"), "*")
+        cells = part if cells is None else cells.unionByName(part)
+    return cells
+
+
 # Deduplication
 
 
@@ -342,6 +369,12 @@ def null_pattern_counts(spark, base_dir):
     return profile.null_pattern_counts(_read(spark, base_dir, "people"), quality.TRACKED)
 
 
+def column_patterns(spark, base_dir):
+    """The patterns in which each text column of the four tables is written."""
+    names = ("people", "contacts", "accounts", "purchases")
+    return patterns.column_patterns(dict(zip(names, _read(spark, base_dir, *names), strict=True)))
+
+
 def date_style_breakdown(spark, base_dir):
     """Contacts per join-date style."""
     return profile.date_style_breakdown(_read(spark, base_dir, "contacts"), "join_date")
@@ -569,6 +602,14 @@ def account_balance_history(spark, base_dir):
     return history.balance_history(*_read(spark, base_dir, "account_versions", "account_fixes"))
 
 
+def accounts_diff(spark, base_dir):
+    """Accounts added, removed or changed between the accounts table and the latest account versions."""
+    accounts, versions = _read(spark, base_dir, "accounts", "account_versions")
+    columns = ("balance", "currency")
+    latest = differences.latest_state(versions, "account_id", ("updated_at", "version_id"), columns)
+    return differences.differences(accounts, latest.withColumnRenamed("account_id", "id"), columns)
+
+
 def contact_clusters(spark, base_dir):
     """Clusters of contacts linked by shared email or approved merges."""
     return fixes_ops.contact_clusters(*_read(spark, base_dir, "contacts", "merge_requests"))
@@ -643,6 +684,11 @@ def purchase_ledger_usd(spark, base_dir):
     return rows
 
 
+def ledger_by_month(spark, base_dir):
+    """Sales in US dollars per month and product, with the share of orders whose price or rate is unknown."""
+    return ledger.ledger_by_month(purchase_ledger_usd(spark, base_dir))
+
+
 def usd_balance_by_country(spark, base_dir):
     """Account balances in US dollars per stored country."""
     return reports.usd_balance_by_country(_read(spark, base_dir, "accounts"))

@@ -9,6 +9,7 @@ from sparkclean.functions.currency import usd_rate
 from sparkclean.functions.prices import parse_price_decimal_comma
 from sparkclean.operators.dedup import dedup_on_key
 from sparkclean.operators.integrity import flag_orphans
+from sparkclean.plans.reports import product_key
 
 PURCHASE_LEDGER_USD_SQL = """
 WITH orders AS (
@@ -30,6 +31,14 @@ LEFT JOIN (VALUES ('USD', 1.0), ('INR', 0.012), ('EUR', 1.08), ('GBP', 1.27)) AS
   ON c.currency = r.code
 """
 
+LEDGER_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month_start,
+       lower(regexp_replace(product, '^\\s+|\\s+$', '', 'g')) AS product_key, count(*) AS order_count,
+       CAST(coalesce(sum(CAST(amount_usd AS DECIMAL(30,2))), 0) AS DOUBLE) AS sales_usd,
+       count(*) FILTER (WHERE amount_usd IS NULL OR NOT known_rate) / count(*) AS unknown_share
+FROM ({PURCHASE_LEDGER_USD_SQL}) GROUP BY 1, 2
+"""
+
 
 def _in_usd(amount: Column, rate: Column) -> Column:
     """``amount`` times ``rate`` to the cent, exact below 10^16; larger amounts have no cents to round."""
@@ -62,3 +71,21 @@ def ledger_gaps(ledger: DataFrame) -> DataFrame:
         F.count_if(F.col("price_amount").isNull()).alias("unreadable_prices"),
         F.count_if(~F.col("known_rate")).alias("unknown_rates"),
     )
+
+
+def ledger_by_month(ledger: DataFrame) -> DataFrame:
+    """Per month of ordering and product code: orders, their sum in US dollars and the share without a price or rate.
+
+    Sums are exact below 10^34 dollars; larger amounts are added as doubles.
+    """
+    cents = F.col("amount_usd").try_cast("decimal(36,2)")
+    return ledger.groupBy(
+        F.trunc(F.to_date("ordered_at"), "month").alias("month_start"), product_key(F.col("product")).alias("product_key")
+    ).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        (
+            F.coalesce(F.sum(cents).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(F.when(cents.isNull(), F.col("amount_usd"))), F.lit(0.0))
+        ).alias("sales_usd"),
+        (F.count_if(F.col("amount_usd").isNull() | ~F.col("known_rate")) / F.count(F.lit(1))).alias("unknown_share"),
+    )

@@ -185,11 +185,15 @@ def orphan_rate_by_month(purchases: DataFrame, accounts: DataFrame) -> DataFrame
     ).withColumn("orphan_share", F.col("orphan_count") / F.col("order_count"))
 
 
+def product_key(product: F.Column) -> F.Column:
+    """A product code without surrounding blanks, in lower case."""
+    return F.lower(F.regexp_replace(product, _STRIP_BLANKS, ""))
+
+
 def product_sales(purchases: DataFrame) -> DataFrame:
     """Per product code (trimmed, lower-cased): distinct orders, units and the sum of readable prices."""
     orders = _orders(purchases.select("order_id", "product", "quantity", "price"))
-    key = F.lower(F.regexp_replace(F.col("product"), _STRIP_BLANKS, ""))
-    return orders.groupBy(key.alias("product_key")).agg(
+    return orders.groupBy(product_key(F.col("product")).alias("product_key")).agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("quantity").cast("bigint").alias("quantity_total"),
         _price_total(),

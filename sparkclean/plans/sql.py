@@ -10,12 +10,14 @@ from __future__ import annotations
 from sparkclean.operators import (
     casts,
     dedup,
+    differences,
     fixes,
     history,
     integrity,
     normalize,
     nulls,
     outliers,
+    patterns,
     profile,
     sketches,
     spellings,
@@ -29,6 +31,9 @@ from sparkclean.streaming import purchases as purchase_streams
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     return {
+        "accounts_diff": differences.ACCOUNTS_DIFF_SQL,
+        "column_patterns": patterns.COLUMN_PATTERNS_SQL,
+        "ledger_by_month": ledger.LEDGER_BY_MONTH_SQL,
         "account_balance_history": history.ACCOUNT_BALANCE_HISTORY_SQL,
         "decimal_comma_prices": normalize.DECIMAL_COMMA_PRICES_SQL,
         "golden_contacts": fixes.GOLDEN_CONTACTS_SQL,
