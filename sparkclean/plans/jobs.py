@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkclean.functions.prices import parse_price_decimal_comma
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers, profile
 from sparkclean.operators import fixes as fixes_ops
 from sparkclean.operators import (
     dependencies,
     differences,
+    drift,
     history,
+    linking,
     patterns,
     predictions,
     separation,
@@ -777,6 +780,19 @@ def near_duplicate_names(spark, base_dir):
     return similarity.near_duplicate_names(_read(spark, base_dir, "contacts"))
 
 
+def link_contacts(spark, base_dir):
+    """Pairs of contact records that more likely than not name one person, found without reviewed pairs."""
+    return linking.link_contacts(_read(spark, base_dir, "contacts"))
+
+
+def purchase_drift(spark, base_dir):
+    """Drift of each day's prices and quantities from the four weeks before; writes the day summaries it is computed from."""
+    orders = dedup.dedup_on_key(_read(spark, base_dir, "purchases"), "order_id")
+    measures = {"price": parse_price_decimal_comma(F.col("price")), "quantity": F.col("quantity")}
+    summaries = drift.day_summaries(orders, F.to_date("ordered_at"), measures)
+    return drift.drift(_write(summaries, f"{new_run_dir(spark, 'purchase_drift')}/days"))
+
+
 def duplicate_pair_classifier(spark, base_dir):
     """Probability that each unreviewed or held-out merge request names one person."""
     return _classify_pairs(*_read(spark, base_dir, "merge_requests", "contacts"))

@@ -25,6 +25,7 @@ from sparkclean.operators import (
 from sparkclean.plans import cleanup, jobs, ledger, quality, reports
 from sparkclean.sources import ingest, inject
 from sparkclean.streaming import contacts as contact_streams
+from sparkclean.streaming import orphans as orphan_streams
 from sparkclean.streaming import purchases as purchase_streams
 
 
@@ -109,5 +110,6 @@ def reference_sql() -> dict[str, str]:
         "stream_purchase_hourly": purchase_streams.STREAM_PURCHASE_HOURLY_SQL,
         "stream_quality_monitor": purchase_streams.STREAM_QUALITY_MONITOR_SQL,
         "stream_contact_dedup": contact_streams.STREAM_CONTACT_DEDUP_SQL,
+        "release_orphaned_orders": orphan_streams.RELEASE_ORPHANED_ORDERS_SQL,
         "stream_account_fix_upsert": fixes.APPLY_ACCOUNT_FIXES_SQL,
     }

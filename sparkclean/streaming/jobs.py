@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkclean.session import new_run_dir
 from sparkclean.sources.tables import read_table
-from sparkclean.streaming import contacts, fixes, purchases
+from sparkclean.streaming import contacts, fixes, orphans, purchases
 from sparkclean.streaming.common import file_glob, run_to_end
 
 
@@ -57,3 +57,11 @@ def stream_account_fix_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     run_to_end(fixes.account_fix_stream(spark, file_glob(base_dir, "account_fixes.parquet"), accounts,
                                         f"{out}/changes", f"{out}/rejected", f"{out}/checkpoint"))
     return fixes.store_accounts(spark, accounts, f"{out}/changes", f"{out}/accounts")
+
+
+def release_orphaned_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with its status: valid, released once its account became known, or orphan."""
+    out = new_run_dir(spark, "release_orphaned_orders")
+    sources = (file_glob(base_dir, f"{name}.parquet") for name in ("purchases", "account_versions"))
+    run_to_end(orphans.orphaned_orders_stream(spark, *sources, out))
+    return orphans.settle_orders(spark, out).select("order_id", "customer_id", "received_at", "status", "released_at")

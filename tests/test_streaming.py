@@ -14,6 +14,7 @@ from sparkclean.operators.fixes import apply_account_fixes
 from sparkclean.sources.tables import read_table
 from sparkclean.streaming import contacts as contact_streams
 from sparkclean.streaming import fixes as fix_streams
+from sparkclean.streaming import orphans as orphan_streams
 from sparkclean.streaming import purchases as purchase_streams
 from sparkclean.streaming.common import run_to_end
 
@@ -119,3 +120,28 @@ def test_account_fix_upsert_restart(spark, tables, scratch):
     want, rejected = apply_account_fixes(tables["accounts"], tables["account_fixes"])
     assert _canon(got.collect()) == _canon(want.collect())
     assert spark.read.parquet(f"{out}/rejected").count() == rejected.count()
+
+
+def test_orders_are_released_whatever_arrives_first(spark, sf0001, tables, scratch):
+    versions, orders = read_table(spark, sf0001, "account_versions"), tables["purchases"]
+    first = versions.groupBy(F.col("account_id").alias("customer_id")).agg(F.min("updated_at").alias("known"))
+    status = F.expr("CASE WHEN known IS NULL THEN 'orphan' WHEN known <= received_at THEN 'valid' ELSE 'released' END")
+    want = dedup.dedup_on_key(orders, "order_id").join(first, "customer_id", "left").select("order_id", status)
+    assert want.select(F.collect_set(want.columns[1])).first()[0].__len__() == 3
+    for name, order in (("forward", "version_id"), ("backward", F.desc("version_id"))):
+        path = os.path.join(scratch, name)
+
+        def start(path=path):
+            return orphan_streams.orphaned_orders_stream(spark, f"{path}/orders/*", f"{path}/versions/*", f"{path}/out", max_files_per_trigger=1)
+
+        late = versions.orderBy(order).coalesce(1).withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(2)))
+        late.filter("_part = 0").drop("_part").write.parquet(f"{path}/versions/1")
+        orders.filter("order_id % 2 = 0").write.parquet(f"{path}/orders/1")
+        run_to_end(start())
+        orphan_streams.settle_orders(spark, f"{path}/out")
+        orders.filter("order_id % 2 = 1 OR order_id < 100").write.parquet(f"{path}/orders/2")
+        late.filter("_part = 1").drop("_part").write.parquet(f"{path}/versions/2")
+        run_to_end(start())
+        settled = orphan_streams.settle_orders(spark, f"{path}/out")
+        assert _canon(settled.select("order_id", "status").collect()) == _canon(want.collect())
+        assert settled.filter("is_held != (status = 'orphan')").count() == 0
