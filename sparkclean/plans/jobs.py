@@ -8,9 +8,12 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkclean.functions.missing import is_missing
 from sparkclean.functions.prices import parse_price_decimal_comma
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers, profile
 from sparkclean.operators import fixes as fixes_ops
@@ -26,10 +29,11 @@ from sparkclean.operators import (
     similarity,
     sketches,
     spellings,
+    undo,
 )
 from sparkclean.operators.classify import duplicate_pair_classifier as _classify_pairs
 from sparkclean.operators.classify import review_queue as _review_queue
-from sparkclean.plans import cleanup, ledger, pipeline, quality, reports
+from sparkclean.plans import cleanup, ledger, pipeline, planning, quality, reports
 from sparkclean.session import new_run_dir, work_root
 from sparkclean.sources import inject
 from sparkclean.sources.ingest import ingest_contacts as _ingest_contacts
@@ -506,6 +510,12 @@ def cleaning_audit(spark, base_dir):
     )
 
 
+def plan_cleaning(spark, base_dir):
+    """For each scenario, a short list of the scripted steps that reaches the script's score."""
+    names = ("people", "contacts", "accounts", "purchases", "account_fixes")
+    return planning.plan_cleaning(dict(zip(names, _read(spark, base_dir, *names), strict=True)))
+
+
 AUDITED_STEPS = [
     pipeline.Step("contacts", "apply_merge_requests", {"requests": "merge_requests"}),
     pipeline.Step("contacts", "dedup_casefold"),
@@ -527,17 +537,58 @@ def audit_steps(spark, base_dir, steps=AUDITED_STEPS):
     return pipeline.audit_steps(tables, steps, new_run_dir(spark, "audit_steps"))[0]
 
 
-def cleanup_change_log(spark, base_dir):
-    """Every cell that the cleanup jobs change in people, contacts and accounts, and every record they remove."""
+def _cleaned_records(spark, base_dir):
+    """The raw and the cleaned records of people, contacts and accounts; a repeated contact counts once."""
     people, contacts, accounts, purchases, fixes = _read(
         spark, base_dir, "people", "contacts", "accounts", "purchases", "account_fixes"
     )
-    log = history.change_log("people", people, cleanup.completeness_cleanup(people))
     once = dedup.dedup_on_key(contacts, "id")
-    log = log.unionByName(history.change_log("contacts", once, cleanup.consistency_cleanup(once)))
-    cleaned = cleanup.integrity_cleanup(accounts, purchases, fixes)[0]
-    log = log.unionByName(history.change_log("accounts", accounts, cleaned))
-    return _write(log, f"{new_run_dir(spark, 'cleanup_change_log')}/changes")
+    return {
+        "people": (people, cleanup.completeness_cleanup(people)),
+        "contacts": (once, cleanup.consistency_cleanup(once)),
+        "accounts": (accounts, cleanup.integrity_cleanup(accounts, purchases, fixes)[0]),
+    }
+
+
+def _change_log(records):
+    logs = [history.change_log(name, raw, cleaned) for name, (raw, cleaned) in records.items()]
+    return reduce(DataFrame.unionByName, logs)
+
+
+def cleanup_change_log(spark, base_dir):
+    """Every cell that the cleanup jobs change in people, contacts and accounts, and every record they remove."""
+    return _write(_change_log(_cleaned_records(spark, base_dir)), f"{new_run_dir(spark, 'cleanup_change_log')}/changes")
+
+
+RECORD_COLUMNS = (
+    "name", "email", "join_date", "phone", "age", "salary", "department", "city", "country", "currency", "balance",
+    "score", "received_at", "updated_at",
+)
+
+
+def undo_cleanup(spark, base_dir):
+    """The cleaned people, contacts and accounts with the changes taken back that undo requests choose; writes each table.
+
+    The cleanup runs once, to store the cleaned tables and their change log. Requests are
+    then applied to what is stored.
+    """
+    out = new_run_dir(spark, "undo_cleanup")
+    records = {
+        name: (raw, _write(cleaned, f"{out}/cleaned/{name}")) for name, (raw, cleaned) in _cleaned_records(spark, base_dir).items()
+    }
+    log = _write(_change_log(records), f"{out}/changes")
+    requests, rows = _read(spark, base_dir, "undo_requests"), None
+    owners = {"people": "people_id", "contacts": "contact_id", "accounts": "account_id"}
+    for name, (raw, cleaned) in records.items():
+        others = [F.col(c).isNull() for c in owners.values()]
+        own = requests.filter((F.col("table_name") == name) & (F.col(owners[name]).isNotNull() | reduce(Column.__and__, others)))
+        own = own.select(F.col(owners[name]).alias("id"), "column_name")
+        restored = undo.undo_changes(raw, cleaned, log.filter(F.col("table_name") == name), own)
+        restored = _write(restored, f"{out}/{name}")
+        values = [F.when(~is_missing(restored, c), F.col(c)).cast(restored.schema[c].dataType).alias(c) for c in restored.columns]
+        part = restored.select(F.lit(name).alias("table_name"), *values)
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows.select("table_name", "id", *RECORD_COLUMNS)
 
 
 STANDARD_STEPS = [

@@ -68,6 +68,9 @@ SCHEMAS: dict[str, StructType] = {
     "account_versions": _schema(
         "version_id bigint, account_id bigint, balance double, currency string, updated_at timestamp_ntz"
     ),
+    "undo_requests": _schema(
+        "request_id bigint, table_name string, people_id bigint, contact_id bigint, account_id bigint, column_name string"
+    ),
     "customer": _schema(
         "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string"
     ),
