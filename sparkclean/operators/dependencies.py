@@ -43,16 +43,16 @@ def _text(df: DataFrame, column: str) -> Column:
 
 def _combinations(df: DataFrame, key: str, rules: Sequence[Rule]) -> DataFrame:
     """(rule, combination, value, id): each row once for each rule whose columns it has."""
-    texts = {c: _text(df, c) for r in rules for c in (*r.determinants, r.dependent)}
-    cells = df.select(F.col(key).alias("id"), *[t.alias(c) for c, t in texts.items() if c != key])
-    rows = [
-        F.struct(
-            F.lit(n).alias("rule"), F.array(*[F.col(c) for c in r.determinants]).cast("array<string>").alias("combination"),
-            F.col(r.dependent).alias("value"),
-        )
-        for n, r in enumerate(rules)
-    ]
-    rows = cells.select("id", F.inline(F.array(*rows)))
+    columns = sorted({c for r in rules for c in (*r.determinants, r.dependent)})
+    place = {c: F.lit(i) for i, c in enumerate(columns)}
+    determinants = F.array(*[F.array(*[place[c] for c in r.determinants]).cast("array<int>") for r in rules])
+    dependents = F.array(*[place[r.dependent] for r in rules])
+    cells = df.select(F.col(key).alias("id"), F.array(*[_text(df, c) for c in columns]).alias("cells"))
+    rows = cells.select("id", "cells", F.explode(F.sequence(F.lit(0), F.lit(len(rules) - 1))).alias("rule"))
+    rows = rows.select(
+        "rule", F.transform(F.get(determinants, F.col("rule")), lambda i: F.get("cells", i)).alias("combination"),
+        F.get("cells", F.get(dependents, F.col("rule"))).alias("value"), "id",
+    )
     return rows.filter(F.col("value").isNotNull() & ~F.exists("combination", lambda c: c.isNull()))
 
 

@@ -96,9 +96,7 @@ def separate_clusters(contacts: DataFrame, requests: DataFrame, match_col: str =
     clusters = free.select("id", F.col("cluster_id").alias("cluster"), F.lit(False).alias("single"))
     clusters = tables.save(clusters.unionByName(single.select("id", F.col("id").alias("cluster"), F.lit(True).alias("single"))))
     links = tables.save(_links(contacts, requests, clusters, match_col))
-    joined = links.select("cluster").distinct().withColumn("now", F.col("cluster"))
-
-    round_no = 0
+    placed, round_no = clusters.select("id", "cluster"), 0
     while True:
         open_links = links.groupBy("link").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         links = links.join(open_links, "link")
@@ -119,10 +117,9 @@ def separate_clusters(contacts: DataFrame, requests: DataFrame, match_col: str =
         moves = tables.save(_moves(links, barred, round_no, tables))
         links = _moved(links.select("link", "cluster"), "cluster", moves).distinct()
         barred = tables.save(_moved(_moved(barred, "a", moves), "b", moves).distinct())
-        joined = tables.save(_moved(joined, "now", moves))
+        placed = _moved(placed, "cluster", moves)
         round_no += 1
 
-    placed = clusters.select("id", "cluster").join(joined, "cluster", "left")
-    placed = placed.select("id", F.coalesce("now", "cluster").alias("cluster"))
+    placed = tables.save(placed)
     names = placed.groupBy("cluster").agg(F.min("id").alias("cluster_id"))
     return placed.join(names, "cluster").select("id", "cluster_id")
