@@ -1,13 +1,13 @@
 """Finds the license of every file: its own notice, or that of the nearest directory above it.
 
-The header of every file, and every license file from end to end, is compared as a
-whole with license texts and common headers; paragraphs made of other words are
-left out. Where no text is near, sentences that speak of a license are compared
+Every file is read from end to end. Neighbouring paragraphs made of words that license
+texts use are compared as a whole with license texts and common headers, wherever they
+stand. Where none is near, sentences that speak of a license are compared
 with known notices, first with wrapped lines joined, then line by line.
 
-Texts are compared by the cosine of their term weights. Terms are weighted by how few of the notices have them, and a
-term that no notice has weighs most, so a long sentence that only mentions a
-license stays far from all of them. A license file (LICENSE, LICENCE, COPYING,
+Texts are compared by the cosine of their term weights. A term weighs more the more often
+a text has it and the fewer of the notices have it. One that no notice has weighs most,
+so a long sentence that only mentions a license stays far from all of them. A license file (LICENSE, LICENCE, COPYING,
 NOTICE, with any ending) speaks for its directory and all below it.
 
 Files without text, or without a notice anywhere above, get a null license. Of
@@ -18,18 +18,21 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from importlib.resources import files as resources
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkclean.llm.text import let
 from sparkclean.session import new_run_dir
 
 MIN_COSINE = 0.6
 
 #: License names and the wordings of their notices.
 NOTICES: tuple[tuple[str, str], ...] = (
+    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
@@ -53,29 +56,37 @@ _SPEAKS = r"(?i)licen[sc]e|public license|permission is hereby"
 _SENTENCE = r"\n|(?<=[.;!?])[\x20\t]+"
 _WRAP = r"(?<!\n)\r?\n[\x20\t]*[#*/;%-]*[\x20\t]*(?=[^\s#*/;%-])"
 _PARAGRAPH = r"\n[\s#*/;%-]*\n"
-_HEADER_CHARS = 4_000
+#: Every license text and header has one of these words.
+_LEGAL = r"(?i)licen[sc]e|permission|warrant|copyright|redistribut"
+#: The first line of the AGPL-3.0, whose text is otherwise nearly that of the GPL-3.0.
+_AFFERO = r"(?i)\A[\s#*/;%-]*(gnu )?affero general public license"
 _LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([^a-z].*)?$"
 
 
 def notice_weights(notices: Sequence[tuple[str, str]]) -> tuple[list[tuple[int, str, str, float]], dict[str, float]]:
     """Unit term vectors of the notices as (number, license, term, weight), and the weight of each known term."""
-    terms = [set(re.findall(_TERM, text.lower())) for _, text in notices]
+    terms = [Counter(re.findall(_TERM, text.lower())) for _, text in notices]
     known = {t: math.log((1 + len(notices)) / sum(t in x for x in terms)) for t in set().union(*terms)}
     rows = []
     for number, ((name, _), own) in enumerate(zip(notices, terms, strict=True)):
-        norm = math.sqrt(sum(known[t] ** 2 for t in own))
-        rows.extend((number, name, t, known[t] / norm) for t in sorted(own))
+        weights = {t: (1 + math.log(n)) * known[t] for t, n in own.items()}
+        norm = math.sqrt(sum(w**2 for w in weights.values()))
+        rows.extend((number, name, t, weights[t] / norm) for t in sorted(own))
     return rows, known
 
 
 def license_texts() -> list[tuple[str, str]]:
     """Whole license texts and common headers as (license, text)."""
     found = sorted((f for f in resources("sparkclean.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
-    return [(f.name.removesuffix(".txt").split("_")[0], f.read_text(encoding="utf-8")) for f in found]
+    texts = [(f.name.removesuffix(".txt").split("_")[0], f.read_text(encoding="utf-8")) for f in found]
+    # The AGPL-3.0 is the GPL-3.0 under its own name but for one section.
+    gpl = max((text for name, text in texts if name == "GPL-3.0"), key=len)
+    affero = re.sub("GNU (General Public License)", r"GNU Affero \1", gpl, flags=re.IGNORECASE)
+    return [*texts, ("AGPL-3.0", affero)]
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
 def _compared(units: DataFrame, notices: Sequence[tuple[str, str]]) -> DataFrame:
@@ -84,26 +95,29 @@ def _compared(units: DataFrame, notices: Sequence[tuple[str, str]]) -> DataFrame
     vectors, known = notice_weights(notices)
     table = spark.createDataFrame(vectors, "notice int, license string, term string, share double")
     weights = spark.createDataFrame(list(known.items()), "term string, weight double")
-    unit = ["path", "level", "unit"]
-    terms = units.select(*unit, F.explode("terms").alias("term")).join(F.broadcast(weights), "term", "left")
-    weight = F.coalesce("weight", F.lit(math.log(1 + len(notices))))
+    unit = ["path", "level", "unit", "affero"]
+    terms = units.select(*unit, F.explode("terms").alias("term")).groupBy(*unit, "term").agg(F.count(F.lit(1)).alias("n"))
+    terms = terms.join(F.broadcast(weights), "term", "left")
+    weight = (1 + F.log("n")) * F.coalesce("weight", F.lit(math.log(1 + len(notices))))
     norms = terms.groupBy(*unit).agg(F.sqrt(F.sum(weight * weight)).alias("norm"))
     dots = terms.join(F.broadcast(table), "term").groupBy(*unit, "notice", "license").agg(F.sum(weight * F.col("share")).alias("dot"))
     scored = dots.join(norms, unit).withColumn("similarity", F.col("dot") / F.col("norm"))
-    return scored.filter(F.col("similarity") >= MIN_COSINE).select("path", "level", "license", "similarity")
+    license = F.when(F.col("affero") & (F.col("license") == "GPL-3.0"), "AGPL-3.0").otherwise(F.col("license"))
+    return scored.filter(F.col("similarity") >= MIN_COSINE).select("path", "level", license.alias("license"), "similarity")
 
 
 def _wholes(files: DataFrame, texts: Sequence[tuple[str, str]]) -> DataFrame:
-    """Header of each file, or all of a license file, as one unit.
-
-    A paragraph stays if at least half of its terms are known from ``texts``.
-    """
+    """Each run of neighbouring paragraphs of which at least half of the terms are known from ``texts``."""
     known = F.lit(sorted(notice_weights(texts)[1]))
-    text = F.when(is_license_file(F.col("path")), F.col("text")).otherwise(F.substring("text", 1, _HEADER_CHARS))
-    paragraphs = F.transform(F.split(text, _PARAGRAPH), _terms)
-    near = F.filter(paragraphs, lambda p: 2 * F.size(F.array_intersect(p, known)) >= F.size(p))
-    wholes = files.select("path", F.lit(0).alias("level"), F.lit(0).alias("unit"), F.array_distinct(F.flatten(near)).alias("terms"))
-    return wholes.filter(F.size("terms") > 0)
+
+    def near(paragraph: Column) -> Column:
+        return let(F.array_distinct(_terms(paragraph)), lambda p: 2 * F.size(F.array_intersect(p, known)) >= F.size(p))
+
+    paragraphs = F.transform(F.split("text", _PARAGRAPH), lambda p: F.when(near(p), p).otherwise("\0"))
+    runs = F.split(F.array_join(paragraphs, "\n\n"), "\0")
+    legal = files.filter(F.col("text").rlike(_LEGAL)).select("path", F.lit(0).alias("level"), F.posexplode(runs).alias("unit", "words"))
+    legal = legal.filter(F.col("words").rlike(_LEGAL))
+    return legal.select("path", "level", "unit", F.trim("words").rlike(_AFFERO).alias("affero"), _terms(F.col("words")).alias("terms"))
 
 
 def _sentences(files: DataFrame) -> DataFrame:
@@ -113,7 +127,7 @@ def _sentences(files: DataFrame) -> DataFrame:
     both = F.array(split(F.regexp_replace("text", _WRAP, " ")), split(F.col("text")))
     levels = speaking.select("path", F.posexplode(both).alias("level", "sentences"))
     return levels.select("path", (F.col("level") + 1).alias("level"), F.posexplode("sentences").alias("unit", "words")).select(
-        "path", "level", "unit", _terms(F.col("words")).alias("terms")
+        "path", "level", "unit", F.lit(False).alias("affero"), _terms(F.col("words")).alias("terms")
     )
 
 

@@ -327,3 +327,19 @@ def test_license_texts_and_headers_are_compared_as_wholes(spark):
     ]
     got = {r["doc_id"]: r["license"] for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert got == {0: "BSD-3-Clause", 1: "BSD-3-Clause", 2: "ISC", 3: "GPL-2.0", 4: "GPL-2.0", 5: "GPL-3.0", 6: None}
+
+
+def test_license_texts_are_found_anywhere_and_told_apart(spark):
+    texts = {(name, len(text) > 900): text for name, text in licenses.license_texts()}
+    code = "\n\n".join(f"def f{i}(x):\n    return {prose(i, 9)}" for i in range(200))
+    gpl, affero = texts["GPL-3.0", True], texts["AGPL-3.0", True]
+    retitled = gpl.replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    cases = [
+        ("a/LICENSE", gpl, "GPL-3.0"), ("b/LICENSE", affero, "AGPL-3.0"), ("c/COPYING", retitled, "AGPL-3.0"),
+        ("d/x.py", f"{code}\n\n{texts['BSD-3-Clause', True]}\n\n{code}", "BSD-3-Clause"),
+        ("e/x.py", f"{code}\n\n{texts['MIT', True]}", "MIT"), ("f/x.py", f"{code}\n\n{texts['AGPL-3.0', False]}\n\n{code}", "AGPL-3.0"),
+        ("g/x.py", code + " copyright of nobody", None),
+    ]
+    df = spark.createDataFrame([(i, path, text) for i, (path, text, _) in enumerate(cases)], "doc_id long, path string, text string")
+    got = {r.doc_id: r.license for r in licenses.scan(df).collect()}
+    assert got == {i: name for i, (_, _, name) in enumerate(cases)}
