@@ -35,6 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkclean.llm.text import without_ids
 from sparkclean.session import new_run_dir
 
 BLOCK_ITEMS = 256
@@ -338,4 +339,5 @@ def _group_leaks(table: DataFrame, items: Items, weights: np.ndarray) -> DataFra
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` in which no benchmark item was found; columns as they came."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = leaks(docs, benchmark).select("doc_id").distinct()
+    return without_ids(docs, found, new_run_dir(docs.sparkSession, "leaks"))

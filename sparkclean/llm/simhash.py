@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkclean.llm.text import without_ids
 from sparkclean.operators.graph import connected_components
 from sparkclean.session import new_run_dir
 
@@ -162,8 +163,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     distinct = spark.read.parquet(f"{path}/distinct")
     groups = connected_components(distinct.select(F.col("fp").alias("id")), links(distinct, radius))
     named = distinct.join(groups, F.col("fp") == F.col("id")).select("fp", "head", "component")
-    heads = named.groupBy("component").agg(F.min("head").alias("component_id"))
-    named.join(heads, "component").select("fp", "component_id").write.parquet(f"{path}/groups")
+    # Written first, so that Spark knows their size and can split a large component in the join.
+    named.groupBy("component").agg(F.min("head").alias("component_id")).write.parquet(f"{path}/heads")
+    named.join(spark.read.parquet(f"{path}/heads"), "component").select("fp", "component_id").write.parquet(f"{path}/groups")
     digits = F.lpad(F.lower(F.hex("fp")), 16, "0")
     return table.join(spark.read.parquet(f"{path}/groups"), "fp").select(
         "doc_id", digits.alias("fingerprint"), "component_id"
@@ -174,4 +176,4 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> D
     """The rows of ``docs`` without those that have a near-duplicate of smaller doc_id; columns as they came."""
     groups = near_duplicates(docs, shingle, radius)
     extra = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, extra, new_run_dir(docs.sparkSession, "simhash"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
@@ -43,3 +43,13 @@ def share_of(text: Column, pattern: str) -> Column:
     """Share of the code points of ``text`` that match the one-character ``pattern``; 0 for an empty text."""
     total = F.length(text)
     return F.when(total > 0, 1 - F.length(F.regexp_replace(text, pattern, "")) / total).otherwise(0.0)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, path: str) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``ids``; columns as they came.
+
+    The ids are written to the new folder ``path`` first. Spark then knows their size and, where they are
+    few, sends them to the documents instead of shuffling all texts.
+    """
+    ids.write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
