@@ -5,14 +5,14 @@ Two fingerprints are linked when they differ in at most ``radius`` bits;
 documents are near-duplicates when links connect them, directly or through
 others.
 
-Equal fingerprints are merged first, so a group of copies counts once. The
-distinct fingerprints are dealt into tiles by the number of set bits in each
-half. Two fingerprints differ in at least as many bits as these counts differ,
-so tile pairs whose counts differ by more than the radius are skipped without
-loss. All other pairs of tiles are compared with exclusive-or and bit counts,
-again in blocks that are skipped by the bit counts of their bytes. A tile pair
-yields at most one link per fingerprint (to the smallest of its local group),
-never all pairs.
+Equal fingerprints are merged first, so a group of copies counts once. The bits
+are cut into one band more than the radius. Two fingerprints within the radius
+are equal in at least one band, so only those with an equal band meet. What meets
+is a tile, compared with exclusive-or and bit counts in blocks; blocks whose counts
+of set bits differ by more than the radius are skipped without loss. Where many
+fingerprints share a band, they are dealt into several tiles by their number of set
+bits, and pairs of tiles are skipped in the same way. A tile pair yields at most one
+link per fingerprint (to the smallest of its local group), never all pairs.
 
 Texts without words (null, empty or blank) have fingerprint zero and are linked
 like any other.
@@ -38,8 +38,8 @@ SEED = 42
 #: Most fingerprints in a tile, and in a block within it.
 TILE = 16_384
 BLOCK = 256
-#: Counts of set bits in a half are clipped to this range, which keeps sparse tiles together.
-LOW, HIGH = 11, 21
+#: Most groups that the values of a band are dealt into.
+BAND_GROUPS = 8_192
 
 
 def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
@@ -112,33 +112,44 @@ def tile_links(left: np.ndarray, right: np.ndarray | None, radius: int) -> tuple
     return both[linked], both[labels[linked]]
 
 
+def band_groups(fp: Column, radius: int, groups: int) -> Column:
+    """One number per band of ``fp``; fingerprints within ``radius`` bits have at least one in common."""
+    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
+    bands = []
+    for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False)):
+        value = F.shiftrightunsigned(fp, low).bitwiseAND((1 << high - low) - 1 if high - low < 64 else -1)
+        bands.append(F.pmod(F.xxhash64(value), F.lit(groups)) + i * groups)
+    return F.array(*bands)
+
+
 def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     """(src, dst) links that connect the distinct fingerprints of column ``fp`` as all pairs within ``radius`` do."""
-    spark = distinct.sparkSession
-    half = lambda x: F.least(F.greatest(F.bit_count(x), F.lit(LOW)), F.lit(HIGH)).cast("int")
-    low = half(F.col("fp").bitwiseAND(0xFFFFFFFF))
-    cell = half(F.shiftrightunsigned("fp", 32)) * 100 + low
-    cells = distinct.select("fp", cell.alias("cell"))
-    tiles = {r["cell"]: -(-r["n"] // TILE) for r in cells.groupBy("cell").agg(F.count("*").alias("n")).collect()}
-    if not tiles:
-        return spark.createDataFrame([], "src long, dst long")
-    partners = {
-        c: [d for d in tiles if abs(c // 100 - d // 100) + abs(c % 100 - d % 100) <= radius] for c in tiles
-    }
-    lookup = spark.createDataFrame(
-        [(c, tiles[c], [(d, tiles[d]) for d in partners[c]]) for c in tiles],
-        "cell int, parts long, partners array<struct<cell: int, parts: long>>",
+    groups = min(BAND_GROUPS, 2 * distinct.count() // TILE + 1)
+    banded = distinct.select("fp", F.bit_count("fp").alias("bits"), F.explode(band_groups(F.col("fp"), radius, groups)).alias("band"))
+    cell = F.struct("bits", F.ceil(F.col("count") / TILE).alias("parts"))
+    whole = F.array(F.struct(F.lit(0).alias("bits"), F.lit(1).cast("long").alias("parts")))
+    # At most (radius + 1) * BAND_GROUPS rows of up to 65 cells.
+    lookup = (
+        banded.groupBy("band", "bits")
+        .count()
+        .groupBy("band")
+        .agg((F.sum("count") > TILE).alias("split"), F.collect_list(cell).alias("cells"))
+        .select("band", "split", F.when(F.col("split"), F.col("cells")).otherwise(whole).alias("cells"))
     )
-    own = F.col("cell") * F.lit(1 << 32) + F.col("part")
-    other = F.col("partner.cell") * F.lit(1 << 32) + F.col("other")
+    code = lambda bits, part: bits * F.lit(1 << 32) + part
     shipped = (
-        cells.join(F.broadcast(lookup), "cell")
+        banded.join(F.broadcast(lookup), "band")
+        .withColumn("bits", F.when(F.col("split"), F.col("bits")).otherwise(0))
+        .withColumn("near", F.filter("cells", lambda c: F.abs(c["bits"] - F.col("bits")) <= radius))
+        .withColumn("parts", F.filter("near", lambda c: c["bits"] == F.col("bits"))[0]["parts"])
         .withColumn("part", F.pmod(F.xxhash64("fp"), F.col("parts")))
-        .groupBy("cell", "part")
-        .agg(F.collect_list("fp").alias("fps"), F.first("partners").alias("partners"))
-        .withColumn("partner", F.explode("partners"))
+        .groupBy("band", "bits", "part")
+        .agg(F.collect_list("fp").alias("fps"), F.first("near").alias("near"))
+        .withColumn("own", code(F.col("bits"), F.col("part")))
+        .withColumn("partner", F.explode("near"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("partner.parts") - 1)))
-        .select(F.least(own, other).alias("one"), F.greatest(own, other).alias("two"), "fps")
+        .withColumn("other", code(F.col("partner.bits"), F.col("other")))
+        .select("band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "fps")
     )
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
@@ -146,7 +157,7 @@ def links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
         src, dst = tile_links(sides[0], sides[1] if len(sides) > 1 else None, radius)
         return pd.DataFrame({"src": src.view(np.int64), "dst": dst.view(np.int64)})
 
-    return shipped.groupBy("one", "two").applyInPandas(compare, "src long, dst long")
+    return shipped.groupBy("band", "one", "two").applyInPandas(compare, "src long, dst long").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:

@@ -120,6 +120,27 @@ def test_tile_links_connect_what_all_pairs_connect():
             assert top(int(v)) == top(int(near))
 
 
+@pytest.mark.parametrize("tile", [8, 16_384])
+def test_banded_links_connect_what_all_pairs_connect(spark, monkeypatch, tile):
+    monkeypatch.setattr(simhash, "TILE", tile)
+    rng = np.random.default_rng(2)
+    values = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+    for _ in range(3):
+        flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (5, len(values)), dtype=np.uint64))
+        values = np.unique(np.concatenate([values, values ^ flips, values[:9] ^ np.uint64(1 << 63)]))
+    found = simhash.links(spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fp long")).collect()
+    near = np.bitwise_count(values[:, None] ^ values) <= 4
+    place = {int(v): i for i, v in enumerate(values.view(np.int64))}
+    linked = np.eye(len(values), dtype=bool)
+    for r in found:
+        a, b = place[r["src"]], place[r["dst"]]
+        linked[a, b] = linked[b, a] = True
+    for matrix in (near, linked):
+        for _ in range(10):
+            matrix |= matrix.astype(np.float32) @ matrix.astype(np.float32) > 0
+    assert (near == linked).all() and 60 < near.sum() < near.size / 2
+
+
 def test_leaks_finds_verbatim_and_paraphrased_items_only(spark, items):
     first, second = items.orderBy("item_id").limit(2).toPandas()["text"]
     words = second.split()
