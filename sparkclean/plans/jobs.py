@@ -23,6 +23,7 @@ from sparkclean.operators import (
     drift,
     history,
     linking,
+    oddities,
     patterns,
     predictions,
     separation,
@@ -179,6 +180,18 @@ def predict_missing(spark, base_dir):
     return cells
 
 
+ODD_COLUMNS = ("age", "salary", "score")
+
+
+def odd_people(spark, base_dir, share=0.01):
+    """The people whose age, salary and score are least likely to belong together, with the value that fits worst."""
+    out, people = new_run_dir(spark, "odd_people"), _read(spark, base_dir, "people")
+    scored = _write(oddities.oddness(people, ODD_COLUMNS), f"{out}/scored")
+    # Written first, so that Spark knows how few they are and need not shuffle all people.
+    found = _write(oddities.oddest(scored, share), f"{out}/odd")
+    return found.join(people.select("id", *ODD_COLUMNS), "id")
+
+
 # Deduplication
 
 
