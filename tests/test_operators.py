@@ -313,6 +313,18 @@ def test_near_duplicate_names_match_brute_force(spark):
         assert abs(s - _jaccard(grams[a], grams[b])) < 1e-12
 
 
+def test_names_that_share_grams_but_are_not_similar_are_dropped_in_the_join(spark, scratch):
+    from sparkclean.operators.similarity import _candidates, _gram_sets, _similar_sets
+
+    rng = random.Random(5)
+    syll = ["ka", "zen", "mi", "lo", "ran", "vo", "shi", "ba"]
+    word = lambda: "".join(rng.choice(syll) for _ in range(rng.randint(2, 3)))
+    keys = spark.createDataFrame([(k,) for k in {f"{word()} {word()}" for _ in range(1500)}], "key string")
+    sets = _gram_sets(keys, 3, f"{scratch}/sets")
+    similar = _similar_sets(sets, 0.8).count()
+    assert 0 < similar <= _candidates(sets, 4, 5).count() <= 2 * similar
+
+
 def test_ingest_contacts_checks_schema_and_quarantines(spark, scratch):
     from sparkclean.sources.ingest import ingest_contacts
     from sparkclean.sources.snapshots import current_snapshot
