@@ -2,9 +2,9 @@
 
 Records that nobody was told apart from another ("free" ones) can be clustered by
 their links alone. Only the others are then placed one by one, in rounds. In each
-round, the clusters that share a link elect a pivot, the one with the fewest
-clusters it must stay apart from; others that may join it do, except where two
-of them must stay apart. Rounds end when all clusters that share a link must stay
+round, the clusters that share a link elect a pivot, in turn one with many links and
+one with few clusters it must stay apart from; others that may join it do, except
+where two of them must stay apart. Rounds end when all clusters that share a link must stay
 apart, so no two of them could be joined any more.
 
 The rounds work on the records told apart and their links, not on all records.
@@ -12,7 +12,7 @@ The rounds work on the records told apart and their links, not on all records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkclean.operators.fixes import check_merge_requests, contact_clusters
@@ -54,25 +54,39 @@ def _links(contacts: DataFrame, requests: DataFrame, clusters: DataFrame, match_
     return emails.unionByName(ends).distinct()
 
 
-def _rank(column: str, round_no: int) -> Column:
-    """A new random order of the clusters in every round."""
-    return F.struct(F.xxhash64(column, F.lit(round_no)), F.col(column))
+def _order(links: DataFrame, round_no: int) -> DataFrame:
+    """``links`` with the ``rank`` of each cluster in this round and what its link elects a pivot by, both low first.
+
+    Ranks are random and new in every round. In every other round clusters with many
+    links come first, so that all their neighbours can join a hub at once. In the rounds
+    between, those come first that must stay apart from the fewest others in the link.
+    """
+    hubs = round_no % 2 == 0
+    size = -F.floor(F.log2("links")) if hubs else F.lit(0).cast("bigint")
+    rank = F.struct(size.alias("size"), F.xxhash64("cluster", F.lit(round_no)).alias("random"), F.col("cluster"))
+    first = F.lit(0).cast("bigint") if hubs else F.col("apart")
+    return links.select("link", "cluster", rank.alias("rank"), F.struct(first.alias("apart"), rank.alias("rank")).alias("vote"))
 
 
 def _moves(links: DataFrame, barred: DataFrame, round_no: int, tables: _Tables) -> DataFrame:
-    """(cluster, pivot): clusters to merge into others; ``links`` has the barred clusters of each link in ``apart``.
+    """(cluster, pivot): clusters to merge into others.
 
+    ``links`` has each cluster's barred clusters in that link (``apart``) and its number of ``links``.
     A cluster only moves to a pivot that comes before it in the round's order and stays itself.
     """
-    pivots = links.groupBy("link").agg(F.min(F.struct("apart", _rank("cluster", round_no), "cluster"))["cluster"].alias("pivot"))
-    offers = links.join(pivots, "link").filter(_rank("cluster", round_no) > _rank("pivot", round_no)).select("cluster", "pivot")
-    offers = offers.join(barred, (F.col("a") == F.col("cluster")) & (F.col("b") == F.col("pivot")), "left_anti")
-    chosen = tables.save(offers.groupBy("cluster").agg(F.min_by("pivot", _rank("pivot", round_no)).alias("pivot")))
+    links = _order(links, round_no)
+    pivots = links.groupBy("link").agg(F.min("vote")["rank"].alias("to"))
+    offers = links.join(pivots, "link").filter(F.col("rank") > F.col("to")).select("cluster", "rank", "to")
+    offers = offers.join(barred, (F.col("a") == F.col("cluster")) & (F.col("b") == F.col("to")["cluster"]), "left_anti")
+    chosen = offers.groupBy("cluster").agg(F.min("rank").alias("rank"), F.min("to")["cluster"].alias("pivot"))
+    chosen = tables.save(chosen)
     chosen = chosen.join(chosen.select(F.col("cluster").alias("_moving")), F.col("pivot") == F.col("_moving"), "left_anti")
-    first, second = (chosen.select(F.col("cluster").alias(end), F.col("pivot").alias(f"_{end}")) for end in ("a", "b"))
+    first, second = (
+        chosen.select(F.col("cluster").alias(end), F.col("pivot").alias(f"_{end}"), F.col("rank").alias(f"_rank_{end}")) for end in ("a", "b")
+    )
     clash = barred.join(first, "a").join(second, "b").filter(F.col("_a") == F.col("_b"))
-    later = clash.filter(_rank("a", round_no) > _rank("b", round_no)).select(F.col("a").alias("cluster"))
-    return chosen.join(later, "cluster", "left_anti")
+    later = clash.filter(F.col("_rank_a") > F.col("_rank_b")).select(F.col("a").alias("cluster"))
+    return chosen.join(later, "cluster", "left_anti").select("cluster", "pivot")
 
 
 def _moved(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -111,7 +125,7 @@ def separate_clusters(contacts: DataFrame, requests: DataFrame, match_col: str =
         apart = both.select("link", F.explode(F.array("a", "b")).alias("cluster")).groupBy("link", "cluster")
         links = links.join(apart.agg(F.count(F.lit(1)).alias("apart")), ["link", "cluster"], "left").fillna(0, ["apart"])
         undecided = links.filter(F.col("apart") < F.col("size") - 1).select("link").distinct()
-        links = tables.save(links.join(undecided, "link", "left_semi"))
+        links = tables.save(links.join(undecided, "link", "left_semi").join(sizes, "cluster"))
         if links.isEmpty():
             break
         moves = tables.save(_moves(links, barred, round_no, tables))

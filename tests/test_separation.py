@@ -52,6 +52,21 @@ def test_clusters_keep_their_laws(spark, seed, people, requests):
     laws(contacts, asked, {r.id: r.cluster_id for r in separate_clusters(df, merges).collect()})
 
 
+def test_all_neighbours_of_a_hub_join_it_in_few_rounds(spark, monkeypatch):
+    from sparkclean.operators import separation
+
+    rounds, moves = [], separation._moves
+    monkeypatch.setattr(separation, "_moves", lambda *args: rounds.append(1) or moves(*args))
+    leaves, others = range(1, 41), 100
+    # Every leaf is linked with record 0 and told apart from a record that has no links.
+    asked = [(0, i, "approved") for i in leaves] + [(i, i + others, "rejected") for i in range(41)]
+    contacts = [(i, None) for i in [*range(41), *range(others, others + 41)]]
+    merges = spark.createDataFrame([(n, k, d, None, v) for n, (k, d, v) in enumerate(asked)], REQUEST)
+    found = separate_clusters(spark.createDataFrame(contacts, "id bigint, email string"), merges)
+    laws(contacts, asked, {r.id: r.cluster_id for r in found.collect()})
+    assert len(rounds) <= 3
+
+
 def test_clusters_without_rejections_are_plain_clusters(spark, sf0001):
     contacts, requests = jobs._read(spark, sf0001, "contacts", "merge_requests")
     requests = requests.filter("verdict = 'approved'")
