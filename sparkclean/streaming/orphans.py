@@ -1,8 +1,9 @@
 """Orders that wait for their account: held back while it is unknown, released when it arrives.
 
-One query keeps the earliest time at which each account is known, the other stores each
-order once. Neither drops anything for being late. ``settle_orders`` brings the orders
-table up to date with both. Its result depends only on what has arrived, so the order of
+One query stores since when each account is known, the other stores the orders as they
+come. Neither drops anything for being late, and neither keeps state: all orders and
+accounts ever seen would not fit into memory. ``settle_orders`` drops the copies of
+re-delivered orders and brings the orders table up to date with both. Its result depends only on what has arrived, so the order of
 arrival does not matter, and both queries go on from their checkpoints after a stop.
 """
 
@@ -17,7 +18,6 @@ from sparkclean.sources.tables import SCHEMAS
 from sparkclean.streaming.common import (
     append_changes,
     append_to_files,
-    latest,
     read_changes,
     read_stream,
     write_changes,
@@ -35,15 +35,19 @@ FROM o LEFT JOIN known ON customer_id = account_id
 """
 
 
+def _known(rows: DataFrame, column: str) -> DataFrame:
+    """(account_id, known_at): the earliest ``column`` of each account."""
+    return rows.groupBy("account_id").agg(F.min(column).alias("known_at"))
+
+
 def orphaned_orders_stream(spark: SparkSession, orders_source: str, accounts_source: str, path: str, available_now: bool = True,
                            processing_time: str | None = None, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Start both queries; arrived orders, known accounts and checkpoints go below ``path``."""
     versions = read_stream(spark, accounts_source, SCHEMAS["account_versions"], max_files_per_trigger)
-    known = versions.groupBy("account_id").agg(F.min("updated_at").alias("known_at"))
-    orders = read_stream(spark, orders_source, SCHEMAS["purchases"], max_files_per_trigger).dropDuplicates(["order_id"])
+    orders = read_stream(spark, orders_source, SCHEMAS["purchases"], max_files_per_trigger)
     return [
-        write_changes(known, lambda b, i: append_changes(b, i, f"{path}/known"), f"{path}/checkpoint/known",
-                      available_now, processing_time),
+        write_changes(versions, lambda b, i: append_changes(_known(b, "updated_at"), i, f"{path}/known"),
+                      f"{path}/checkpoint/known", available_now, processing_time),
         append_to_files(orders, f"{path}/arrived", f"{path}/checkpoint/arrived", available_now, processing_time),
     ]
 
@@ -55,8 +59,12 @@ def settle_orders(spark: SparkSession, path: str) -> DataFrame:
     known at ``released_at``, 'orphan' if it is still unknown. Orphans are kept in a partition
     of their own (``is_held``), which is the quarantine; the other one is the clean table.
     """
-    known = latest(read_changes(spark, f"{path}/known", KNOWN_SCHEMA), ["account_id"])
-    orders = spark.read.schema(SCHEMAS["purchases"]).parquet(f"{path}/arrived")
+    known = _known(read_changes(spark, f"{path}/known", KNOWN_SCHEMA), "known_at")
+    arrived = spark.read.schema(SCHEMAS["purchases"]).parquet(f"{path}/arrived")
+    # The copy that arrived first, whatever order the files were read in.
+    others = [c for c in arrived.columns if c not in ("order_id", "received_at")]
+    orders = arrived.groupBy("order_id").agg(F.min(F.struct("received_at", *others)).alias("_first")).select("order_id", "_first.*")
+    orders = orders.select(*arrived.columns)
     settled = orders.join(known, F.col("customer_id") == F.col("account_id"), "left")
     late = F.col("known_at") > F.col("received_at")
     status = F.when(F.col("known_at").isNull(), "orphan").when(late, "released").otherwise("valid")

@@ -145,3 +145,10 @@ def test_orders_are_released_whatever_arrives_first(spark, sf0001, tables, scrat
         settled = orphan_streams.settle_orders(spark, f"{path}/out")
         assert _canon(settled.select("order_id", "status").collect()) == _canon(want.collect())
         assert settled.filter("is_held != (status = 'orphan')").count() == 0
+
+
+def test_waiting_orders_take_no_memory(spark, sf0001, scratch):
+    sources = (f"{sf0001}/{{{name}.parquet}}" for name in ("purchases", "account_versions"))
+    queries = orphan_streams.orphaned_orders_stream(spark, *sources, f"{scratch}/out")
+    run_to_end(queries)
+    assert [p["stateOperators"] for q in queries for p in q.recentProgress if p["numInputRows"]] == [[], []]
