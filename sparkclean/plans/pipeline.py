@@ -1,7 +1,7 @@
 """Ordered cleaning steps over named tables, and a per-step audit of issues and scores.
 
 ``apply_steps`` chains operators into one lazy plan per table; nothing runs
-until a result is written or counted. ``cleaning_audit`` checkpoints each
+until a result is written or counted. ``cleaning_audit`` saves each
 step's tables, so measuring step n reads step n's saved table and never
 recomputes the steps before it; each step is measured by a few single-row
 aggregates, and only those numbers (three per step) reach the driver.
@@ -22,7 +22,7 @@ from sparkclean.functions.missing import column_type
 from sparkclean.operators import casts, dedup, integrity, normalize, nulls, outliers
 from sparkclean.operators.fixes import apply_fixes, apply_merge_requests
 from sparkclean.plans import quality
-from sparkclean.session import work_root
+from sparkclean.session import new_run_dir
 
 
 @dataclass(frozen=True)
@@ -213,9 +213,11 @@ AUDIT_SCHEMA = (
 
 
 def run_step(tables: Mapping[str, DataFrame], step: Step) -> dict[str, DataFrame]:
-    """``tables`` after ``step``, with the changed one saved."""
-    work_root(tables[step.table].sparkSession)
-    return {**tables, step.table: apply_steps(tables, [step])[step.table].checkpoint(eager=True)}
+    """``tables`` after ``step``, with the changed one saved by columns, since most readers need few of them."""
+    changed = apply_steps(tables, [step])[step.table]
+    path = new_run_dir(changed.sparkSession, "run_step")
+    changed.write.parquet(path)
+    return {**tables, step.table: changed.sparkSession.read.schema(changed.schema).parquet(path)}
 
 
 def cleaning_audit(people: DataFrame, contacts: DataFrame, accounts: DataFrame, purchases: DataFrame,

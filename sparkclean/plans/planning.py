@@ -25,24 +25,29 @@ def plan_cleaning(tables: Mapping[str, DataFrame]) -> DataFrame:
     for scenario, script in SCRIPTS.items():
         table = SCENARIO_TABLES[scenario][0]
 
-        def final_score(plan: list[int], script=script, table=table) -> float:
-            return round(judge.table(table, apply_steps(tables, [script[i][1] for i in plan]))[1], 4)
+        saved = {(): tables}
+
+        def after(steps: tuple[int, ...], script=script, saved=saved) -> Mapping[str, DataFrame]:
+            """The tables after ``steps``, which are run once however often they are asked for."""
+            if steps not in saved:
+                saved[steps] = run_step(after(steps[:-1]), script[steps[-1]][1])
+            return saved[steps]
+
+        def final_score(done: list[int], rest: list[int], script=script, table=table, after=after) -> float:
+            return round(judge.table(table, apply_steps(after(tuple(done)), [script[i][1] for i in rest]))[1], 4)
 
         plan = list(range(len(script)))
-        goal, tried = final_score(plan), 0
+        goal, tried = final_score([], plan), 0
         # A step that was needed once may not be after others have gone, so it is tried again.
         position = 0
         while tried < len(plan):
             position %= len(plan)
-            rest = plan[:position] + plan[position + 1 :]
-            if final_score(rest) >= goal:
-                plan, tried = rest, 0
+            done, rest = plan[:position], plan[position + 1 :]
+            if final_score(done, rest) >= goal:
+                plan, tried = done + rest, 0
             else:
                 position, tried = position + 1, tried + 1
-        current = tables
-        rows.append((scenario, 0, 0, "start", round(float(judge.table(table, current)[1]), 4)))
+        rows.append((scenario, 0, 0, "start", final_score([], [])))
         for number, i in enumerate(plan, 1):
-            action, step = script[i]
-            current = run_step(current, step)
-            rows.append((scenario, number, i + 1, action, round(float(judge.table(table, current)[1]), 4)))
+            rows.append((scenario, number, i + 1, script[i][0], final_score(plan[:number], [])))
     return next(iter(tables.values())).sparkSession.createDataFrame(rows, PLAN_SCHEMA)

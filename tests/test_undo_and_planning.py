@@ -64,3 +64,31 @@ def test_plans_reach_the_scripted_score_and_need_each_step(spark, sf0001):
         for left_out in range(len(steps)):
             rest = [s for i, (_, s) in enumerate(steps) if i != left_out]
             assert round(judge.table(table, pipeline.apply_steps(tables, rest))[1], 4) < plan[-1].score
+
+
+def test_steps_that_stay_in_a_plan_are_run_once(spark, monkeypatch):
+    from sparkclean.plans import planning
+
+    tried, run = [], []
+
+    class Count:
+        """Scores a scenario by the number of steps run, so that every step is needed."""
+
+        def __init__(self, raw):
+            pass
+
+        def table(self, name, now):
+            return 0, float(len(now["ran"]))
+
+    def ran(tables, steps, log):
+        log.extend(steps)
+        return {**tables, "ran": [*tables["ran"], *steps]}
+
+    monkeypatch.setattr(planning.quality, "Judge", Count)
+    monkeypatch.setattr(planning, "apply_steps", lambda tables, steps: ran(tables, steps, tried))
+    monkeypatch.setattr(planning, "run_step", lambda tables, step: ran(tables, [step], run))
+    sizes = [len(script) for script in planning.SCRIPTS.values()]
+    plan = planning.plan_cleaning({"people": spark.range(1), "ran": []})
+    assert plan.count() == sum(sizes) + len(sizes)
+    assert len(run) == sum(sizes)
+    assert len(tried) == sum(n + n * (n - 1) // 2 for n in sizes)
